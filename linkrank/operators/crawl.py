@@ -198,6 +198,11 @@ def daily_activity(log: DataFrame) -> DataFrame:
 
 
 def late_fetches(log: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Late fetches of a log; see :func:`late_fetches_of`."""
+    return late_fetches_of(fetches(log).select("crawl_id", "src_url", "fetched_at"), partitions)
+
+
+def late_fetches_of(fetch_rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Fetches logged after fetches that happened more than an hour later.
 
     ``crawl_id`` order is arrival order.  ``prior`` is the greatest
@@ -209,9 +214,9 @@ def late_fetches(log: DataFrame, partitions: int | None = None) -> DataFrame:
     maximum is combined across blocks with a window over one row per block,
     and the within-block running maximum is a window over one block.
     """
-    spark = log.sparkSession
+    spark = fetch_rows.sparkSession
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    f = fetches(log).select("crawl_id", "src_url", "fetched_at")
+    f = fetch_rows.select("crawl_id", "src_url", "fetched_at")
     blocked = f.repartitionByRange(p, "crawl_id").withColumn("block", F.spark_partition_id())
     block_max = blocked.groupBy("block").agg(F.max("fetched_at").alias("block_max"))
     before_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

@@ -9,6 +9,7 @@ from linkrank.functions.urls import url_host
 from linkrank.operators import crawl
 from linkrank.operators.pagerank import pagerank
 from linkrank.operators.stats import DISTINCT_RSD
+from linkrank.plans.sql import ranks_sql
 from linkrank.sources.tables import table
 from linkrank.workspace import scratch_path
 
@@ -84,6 +85,11 @@ def crawl_current_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pagerank(edges, CRAWL_ROUNDS)
 
 
+CRAWL_CURRENT_PAGERANK_SQL = ranks_sql(
+    f"WITH {_FETCHES_SQL} SELECT src_url AS src, dst_url AS dst FROM cur", CRAWL_ROUNDS
+)
+
+
 def crawl_host_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host-to-host link counts over the current links."""
     return crawl.host_links(crawl.current_links(_log(spark, tables_dir)))
@@ -102,6 +108,13 @@ def crawl_host_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pagerank(crawl.host_edges(crawl.current_links(_log(spark, tables_dir))), CRAWL_ROUNDS)
 
 
+CRAWL_HOST_PAGERANK_SQL = ranks_sql(
+    f"WITH {_FETCHES_SQL} SELECT * FROM (SELECT {_host_sql('src_url')} AS src, "
+    f"{_host_sql('dst_url')} AS dst FROM cur) WHERE src <> dst",
+    CRAWL_ROUNDS,
+)
+
+
 def crawl_log_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten-round ranks over every logged link row, repeats counted."""
     edges = _log(spark, tables_dir).select(
@@ -110,6 +123,11 @@ def crawl_log_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pagerank(edges, CRAWL_ROUNDS)
 
 
+CRAWL_LOG_PAGERANK_SQL = ranks_sql(
+    "SELECT src_url AS src, dst_url AS dst FROM crawl_edges WHERE dst_url IS NOT NULL", CRAWL_ROUNDS
+)
+
+
 def crawl_late_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late-arriving fetches, quarantined to a side table for review."""
     return _store(spark, crawl.late_fetches(_log(spark, tables_dir)), "crawl_late_fetches")
