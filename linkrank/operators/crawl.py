@@ -35,14 +35,26 @@ def link_rows(log: DataFrame) -> DataFrame:
 
 
 def fetches(log: DataFrame) -> DataFrame:
-    """One row per fetch: ``crawl_id, src_url, fetched_at, status``."""
+    """One row per ``crawl_id``: ``crawl_id, src_url, fetched_at``.
+
+    All rows of a fetch share page and time; should an id carry several, the
+    least of each is taken, so the result never depends on row order.
+    """
     return log.groupBy("crawl_id").agg(
         F.min("src_url").alias("src_url"),
         F.min("fetched_at").alias("fetched_at"),
-        F.min("status").alias("status"),
     )
 
 
+def page_fetches(log: DataFrame) -> DataFrame:
+    """One row per fetch of a page: ``src_url, crawl_id, fetched_at``.
+
+    Per-page logic keys a fetch by page and id, so an id that shows up under
+    several pages is a separate fetch of each.
+    """
+    return log.groupBy("src_url", "crawl_id").agg(F.max("fetched_at").alias("fetched_at"))
+
+
 def _newest(prefix: str = "") -> Column:
     return F.max(F.struct("fetched_at", "crawl_id")).alias(f"{prefix}newest")
 
@@ -54,10 +66,12 @@ def latest_fetches(fetch_rows: DataFrame) -> DataFrame:
     )
 
 
-def links_of(log: DataFrame, fetch_ids: DataFrame) -> DataFrame:
-    """Distinct ``src_url, dst_url`` pairs of the given fetches (``crawl_id`` column)."""
+def links_of(log: DataFrame, page_fetch_rows: DataFrame) -> DataFrame:
+    """Distinct link pairs of the given page fetches (``src_url, crawl_id`` columns)."""
     links = log.where(F.col("dst_url").isNotNull()).select("crawl_id", "src_url", "dst_url")
-    return links.join(fetch_ids, "crawl_id").dropDuplicates(["crawl_id", "src_url", "dst_url"])
+    return links.join(page_fetch_rows, ["src_url", "crawl_id"]).dropDuplicates(
+        ["crawl_id", "src_url", "dst_url"]
+    )
 
 
 def current_links(log: DataFrame) -> DataFrame:
@@ -66,7 +80,7 @@ def current_links(log: DataFrame) -> DataFrame:
     A page whose latest fetch found no links has no rows, whatever older
     fetches listed.
     """
-    latest = latest_fetches(fetches(log)).select("crawl_id", "fetched_at")
+    latest = latest_fetches(page_fetches(log))
     return links_of(log, latest).select("src_url", "dst_url", "crawl_id", "fetched_at")
 
 
@@ -82,7 +96,7 @@ def merge_current_links(
     same fetch, and left alone for an older (late) fetch.  Returns the new
     ``(pages, links)``.
     """
-    batch_latest = latest_fetches(fetches(batch)).select(
+    batch_latest = latest_fetches(page_fetches(batch)).select(
         "src_url", "crawl_id", "fetched_at"
     )
     if pages is None:
@@ -98,12 +112,12 @@ def merge_current_links(
                 F.col("newest.fetched_at").alias("fetched_at"),
             )
         )
-    batch_links = links_of(batch, new_pages.select("crawl_id", "fetched_at")).select(
+    batch_links = links_of(batch, new_pages).select(
         "src_url", "dst_url", "crawl_id", "fetched_at"
     )
     if links is None:
         return new_pages, batch_links
-    kept = links.join(new_pages.select("crawl_id"), "crawl_id", "left_semi")
+    kept = links.join(new_pages.select("src_url", "crawl_id"), ["src_url", "crawl_id"], "left_semi")
     new_links = kept.unionByName(batch_links).dropDuplicates(["src_url", "dst_url"])
     return new_pages, new_links
 
@@ -114,7 +128,7 @@ def removed_links(log: DataFrame) -> DataFrame:
     ``src_url, dst_url, removed_at`` with ``removed_at`` the latest fetch time.
     Pages with a single fetch have no rows.
     """
-    f = fetches(log).select("src_url", "crawl_id", "fetched_at")
+    f = page_fetches(log)
     latest = f.groupBy("src_url").agg(_newest("last_"))
     earlier = f.join(latest, "src_url").where(
         F.struct("fetched_at", "crawl_id") < F.col("last_newest")
@@ -127,8 +141,10 @@ def removed_links(log: DataFrame) -> DataFrame:
         F.col("prev_newest.crawl_id").alias("prev_id"),
     )
     links = log.where(F.col("dst_url").isNotNull()).select("crawl_id", "src_url", "dst_url")
-    before = links.join(pair.select(F.col("prev_id").alias("crawl_id"), "removed_at"), "crawl_id")
-    after = links.join(pair.select(F.col("last_id").alias("crawl_id")), "crawl_id")
+    before = links.join(
+        pair.select("src_url", F.col("prev_id").alias("crawl_id"), "removed_at"), ["src_url", "crawl_id"]
+    )
+    after = links.join(pair.select("src_url", F.col("last_id").alias("crawl_id")), ["src_url", "crawl_id"])
     return (
         before.select("src_url", "dst_url", "removed_at")
         .join(after.select("src_url", "dst_url"), ["src_url", "dst_url"], "left_anti")
@@ -154,8 +170,15 @@ def host_edges(current: DataFrame) -> DataFrame:
 
 
 def fetch_status_by_host(log: DataFrame) -> DataFrame:
-    """Per host of a fetched page: fetches by outcome and distinct pages."""
-    f = fetches(log).select(url_host("src_url").alias("host"), "src_url", "status")
+    """Per host of a fetched page: fetches by outcome and distinct pages.
+
+    A fetch is a distinct ``crawl_id`` with its page and status.
+    """
+    f = (
+        log.select("crawl_id", "src_url", "status")
+        .dropDuplicates()
+        .select(url_host("src_url").alias("host"), "src_url", "status")
+    )
 
     def n_status(*codes: int) -> Column:
         return F.sum(F.col("status").isin(*codes).cast("bigint"))

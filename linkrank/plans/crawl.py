@@ -28,12 +28,11 @@ def _store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 # DuckDB: one row per fetch, and each page's latest fetch
 _FETCHES_SQL = """
-f AS (SELECT crawl_id, min(src_url) AS src_url, min(fetched_at) AS fetched_at, min(status) AS status
-      FROM crawl_edges GROUP BY crawl_id),
+f AS (SELECT src_url, crawl_id, max(fetched_at) AS fetched_at FROM crawl_edges GROUP BY ALL),
 latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY src_url
                                   ORDER BY fetched_at DESC, crawl_id DESC) AS rn FROM f) WHERE rn = 1),
 cur AS (SELECT DISTINCT c.src_url, c.dst_url, l.crawl_id, l.fetched_at
-        FROM crawl_edges c JOIN latest l USING (crawl_id) WHERE c.dst_url IS NOT NULL)
+        FROM crawl_edges c JOIN latest l USING (src_url, crawl_id) WHERE c.dst_url IS NOT NULL)
 """
 
 
@@ -162,16 +161,17 @@ def crawl_removed_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 CRAWL_REMOVED_LINKS_SQL = """
-WITH f AS (SELECT crawl_id, min(src_url) AS src_url, min(fetched_at) AS fetched_at
-           FROM crawl_edges GROUP BY crawl_id),
+WITH f AS (SELECT src_url, crawl_id, max(fetched_at) AS fetched_at FROM crawl_edges GROUP BY ALL),
 o AS (SELECT *, row_number() OVER (PARTITION BY src_url ORDER BY fetched_at DESC, crawl_id DESC) AS rn FROM f),
 last AS (SELECT src_url, crawl_id, fetched_at FROM o WHERE rn = 1),
 prev AS (SELECT src_url, crawl_id FROM o WHERE rn = 2)
 SELECT DISTINCT c.src_url, c.dst_url, last.fetched_at AS removed_at
-FROM crawl_edges c JOIN prev ON c.crawl_id = prev.crawl_id JOIN last ON last.src_url = prev.src_url
+FROM crawl_edges c JOIN prev ON c.crawl_id = prev.crawl_id AND c.src_url = prev.src_url
+JOIN last ON last.src_url = prev.src_url
 WHERE c.dst_url IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM crawl_edges c2
-                  WHERE c2.crawl_id = last.crawl_id AND c2.dst_url = c.dst_url)
+                  WHERE c2.crawl_id = last.crawl_id AND c2.src_url = last.src_url
+                    AND c2.dst_url = c.dst_url)
 """
 
 
@@ -181,8 +181,7 @@ def crawl_fetch_status_by_host(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 CRAWL_FETCH_STATUS_BY_HOST_SQL = f"""
-WITH f AS (SELECT crawl_id, min(src_url) AS src_url, min(status) AS status
-           FROM crawl_edges GROUP BY crawl_id)
+WITH f AS (SELECT DISTINCT crawl_id, src_url, status FROM crawl_edges)
 SELECT {_host_sql('src_url')} AS host, count(*) AS n_fetches,
        count(*) FILTER (WHERE status = 200) AS n_ok,
        count(*) FILTER (WHERE status = 301) AS n_redirect,

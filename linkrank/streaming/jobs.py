@@ -399,7 +399,7 @@ def crawl_hourly_links_stream(
         fetch_windows = with_window.select("crawl_id", "window_start").distinct()
         earlier = seen.read_before(spark, batch_id)
         if earlier is not None:
-            fetch_windows = fetch_windows.join(earlier.select("crawl_id"), "crawl_id", "left_anti")
+            fetch_windows = fetch_windows.join(earlier, ["crawl_id", "window_start"], "left_anti")
         seen.write(fetch_windows, batch_id)
         new_fetches = (
             spark.read.schema(FETCH_WINDOW_SCHEMA)
@@ -484,17 +484,18 @@ def crawl_late_fetches_stream(
     quarantine = VersionedTable(f"{table_dir}/late", LATE_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new = crawl.fetches(batch).select("crawl_id", "src_url", "fetched_at")
+        # distinct (id, page, time) triples; an id's fetch is resolved over all of them
+        new = batch.select("crawl_id", "src_url", "fetched_at").distinct()
         earlier = fetch_table.read_before(spark, batch_id)
         if earlier is not None:
-            new = new.join(earlier.select("crawl_id"), "crawl_id", "left_anti")
+            new = new.join(earlier, ["crawl_id", "src_url", "fetched_at"], "left_anti")
         fetch_table.write(new, batch_id)
-        so_far = (
+        so_far = crawl.fetches(
             spark.read.schema(FETCH_SCHEMA)
             .parquet(f"{table_dir}/_fetches")
             .where(F.col("batch") <= batch_id)
             .select(*FETCH_SCHEMA.names)
-        )
+        ).select("crawl_id", "src_url", "fetched_at")
         quarantine.write(crawl.late_fetches_of(so_far), batch_id)
 
     rows = stream_files(
