@@ -2,10 +2,11 @@
 
 The JVM prints ``0.001 <= |x| < 1e7`` in plain notation with at least one
 fractional digit (``1.0``, ``0.15000000000000002``) and everything else as
-``d.dddE<exp>`` (``1.2345E7``, ``1.0E-4``).  Older JDKs sometimes print more
-digits than needed (``8.409999999999999E21``), so the digits come from
-Python's shortest round-trip ``repr`` inside an Arrow-batched pandas UDF and
-only the layout follows the JVM.
+``d.dddE<exp>`` (``1.2345E7``, ``1.0E-4``).  Some JDKs print more digits
+than needed (``8.409999999999999E21`` for ``8.41E21``), so the digits are
+chosen here: the value is formatted in scientific notation with 1 to 17
+significant digits and the first rendering that reads back as the same
+double wins.  Everything is a built-in expression evaluated in the JVM.
 """
 
 from __future__ import annotations
@@ -13,14 +14,14 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+
+MAX_DIGITS = 17
 
 
 def format_jvm_double(x: float) -> str:
-    """One double in JVM layout with the shortest digits that read back as ``x``."""
+    """Python counterpart of :func:`with_jvm_double_text`, for checks and small tools."""
     if math.isnan(x):
         return "NaN"
     if math.isinf(x):
@@ -29,7 +30,6 @@ def format_jvm_double(x: float) -> str:
         return "-0.0" if math.copysign(1.0, x) < 0 else "0.0"
     sign, digits, exponent = Decimal(repr(x)).as_tuple()
     text = "".join(str(d) for d in digits).rstrip("0") or "0"
-    # position of the decimal point relative to the first digit
     point = len(digits) + exponent
     prefix = "-" if sign else ""
     if 1e-3 <= abs(x) < 1e7:
@@ -38,23 +38,65 @@ def format_jvm_double(x: float) -> str:
         whole = text[:point].ljust(point, "0")
         frac = text[point:] or "0"
         return f"{prefix}{whole}.{frac}"
-    mantissa_frac = text[1:] or "0"
-    return f"{prefix}{text[0]}.{mantissa_frac}E{point - 1}"
+    return f"{prefix}{text[0]}.{text[1:] or '0'}E{point - 1}"
+
 
+def _shortest_scientific(x: Column) -> Column:
+    candidates = [F.format_string(f"%.{p}e", x) for p in range(MAX_DIGITS)]
+    return F.coalesce(*[F.when(c.cast("double") == x, c) for c in candidates])
 
-@F.pandas_udf(StringType())
-def _jvm_double_text(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: format_jvm_double(float(v)))
 
+def with_jvm_double_text(df: DataFrame, source: str, target: str) -> DataFrame:
+    """Add ``target``: the text of DOUBLE column ``source`` as the JVM prints it.
 
-def jvm_double_text(rank: Column | str) -> Column:
-    """Text of a DOUBLE column as the JVM prints it, shortest digits."""
-    col = (F.col(rank) if isinstance(rank, str) else rank).cast("double")
-    # Arrow hands nulls to pandas as NaN, so nulls are kept on the JVM side
-    return F.when(col.isNotNull(), _jvm_double_text(col))
+    Built in three projections so that the shortest-digits search runs once
+    per row: Catalyst does not merge a projection into the next when that
+    would repeat an expensive expression.
+    """
+    x = F.col(source).cast("double")
+    staged = df.withColumn("_lr_sci", _shortest_scientific(F.abs(x)))
+    staged = staged.withColumn(
+        "_lr_exp", F.substring_index("_lr_sci", "e", -1).try_cast("int")
+    ).withColumn(
+        "_lr_digits",
+        F.regexp_replace(
+            F.regexp_replace(F.substring_index("_lr_sci", "e", 1), r"\.", ""), "0+$", ""
+        ),
+    )
+    exponent = F.col("_lr_exp")
+    digits = F.when(F.col("_lr_digits") == "", F.lit("0")).otherwise(F.col("_lr_digits"))
+    n = F.length(digits)
+    # plain layout, exponent in [-3, 6]
+    whole = F.rpad(digits.substr(F.lit(1), exponent + 1), exponent + 1, "0")
+    frac_rest = digits.substr(exponent + 2, F.greatest(n - exponent - 1, F.lit(0)))
+    frac = F.when(frac_rest == "", F.lit("0")).otherwise(frac_rest)
+    plain = F.when(exponent >= 0, F.concat(whole, F.lit("."), frac)).otherwise(
+        F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    )
+    tail = digits.substr(F.lit(2), F.greatest(n - 1, F.lit(0)))
+    scientific = F.concat(
+        digits.substr(F.lit(1), F.lit(1)),
+        F.lit("."),
+        F.when(tail == "", F.lit("0")).otherwise(tail),
+        F.lit("E"),
+        exponent.cast("string"),
+    )
+    a = F.abs(x)
+    body = F.when((a >= F.lit(1e-3)) & (a < F.lit(1e7)), plain).otherwise(scientific)
+    signed = F.when(x < 0, F.concat(F.lit("-"), body)).otherwise(body)
+    text = (
+        F.when(x.isNull(), F.lit(None).cast("string"))
+        .when(F.isnan(x), F.lit("NaN"))
+        .when(x == F.lit(float("inf")), F.lit("Infinity"))
+        .when(x == F.lit(float("-inf")), F.lit("-Infinity"))
+        .when(x == 0, x.cast("string"))
+        .otherwise(signed)
+    )
+    return staged.withColumn(target, text).drop("_lr_sci", "_lr_exp", "_lr_digits")
 
 
-def rank_text_line(node: Column | str, rank: Column | str) -> Column:
-    """The unquoted ``(node,rank)`` line written for one ranked node."""
-    node_col = F.col(node) if isinstance(node, str) else node
-    return F.concat(F.lit("("), node_col, F.lit(","), jvm_double_text(rank), F.lit(")"))
+def with_rank_text_line(df: DataFrame, target: str = "value") -> DataFrame:
+    """Add ``target``: the unquoted ``(node,rank)`` line of each ranked node."""
+    texted = with_jvm_double_text(df, "rank", "_lr_rank_text")
+    line = F.concat(F.lit("("), F.col("node"), F.lit(","), F.col("_lr_rank_text"), F.lit(")"))
+    return texted.withColumn(target, line).drop("_lr_rank_text")

@@ -196,21 +196,40 @@ def run_rounds(
     checkpoint_every: int | None = CHECKPOINT_EVERY,
     on_round: Callable[[int, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Apply ``rounds`` rounds to ``ranks``; checkpoint every few rounds.
+    """Apply ``rounds`` rounds to ``ranks``.
 
     ``on_round(k, ranks_k)`` sees every round's ranks (``k`` from 1) and may
-    return a replacement, for example a checkpointed copy.
+    return a replacement, for example a checkpointed copy.  Otherwise the
+    ranks are checkpointed every ``checkpoint_every`` rounds, and when the
+    links are persisted each round's ranks are persisted too (the previous
+    round's copy is dropped once the next is computed), so every round plans
+    and runs against a short lineage.  The last round's copy is released with
+    the links.
     """
     if rounds < 0:
         raise ValueError("rounds must be non-negative")
     if checkpoint_every:
         checkpoint_root(ranks.sparkSession)
+    level = StorageLevel.MEMORY_AND_DISK_DESER if links.persisted else None
+    held: DataFrame | None = None
     for k in range(1, rounds + 1):
         ranks = rank_step(links, ranks, base, damping)
         if on_round is not None:
             ranks = on_round(k, ranks)
         elif checkpoint_every and k % checkpoint_every == 0 and k < rounds:
             ranks = ranks.checkpoint(eager=True)
+        elif level is not None and k < rounds:
+            ranks = ranks.persist(level)
+            ranks.count()
+        else:
+            continue
+        if held is not None:
+            held.unpersist()
+            links.persisted.remove(held)
+            held = None
+        if ranks.is_cached:
+            held = ranks
+            links.persisted.append(ranks)
     return ranks
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.functions.numbers import rank_text_line
+from linkrank.functions.numbers import with_rank_text_line
 from linkrank.jobs import WIKI_ROUNDS, read_written_ranks
 from linkrank.operators import cleaning, graph
 from linkrank.operators.pagerank import prepare_links, rank_step, run_rounds
@@ -79,7 +79,7 @@ FROM s a JOIN s b ON a.node = b.node AND a.round = 2 AND b.round = 3
 def format_saved_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved ranks rendered back to ``(node,rank)`` text."""
     saved = _saved(spark, tables_dir)
-    return saved.select("round", "node", "rank", rank_text_line("node", "rank").alias("value"))
+    return with_rank_text_line(saved.select("round", "node", "rank"))
 
 
 def saved_ranked_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.hashing import shard_of
-from linkrank.functions.numbers import rank_text_line
+from linkrank.functions.numbers import with_rank_text_line
 
 RANK_LINE_PATTERN = r"^\((.*),([^,]*)\)$"
 ROUND_PATTERN = r"round=(\d+)"
@@ -20,7 +20,7 @@ ROUND_PATTERN = r"round=(\d+)"
 
 def format_ranks(ranks: DataFrame) -> DataFrame:
     """One ``value`` line ``(node,rank)`` per ranked node."""
-    return ranks.select(rank_text_line("node", "rank").alias("value"))
+    return with_rank_text_line(ranks.select("node", "rank")).select("value")
 
 
 def write_ranks(ranks: DataFrame, path: str) -> None:
