@@ -23,6 +23,12 @@ WEB_ROUNDS = 10
 WIKI_ROUNDS = 5
 
 
+def _link_storage(cached: bool) -> str:
+    # links are always kept for the rounds; "cached" keeps them in memory,
+    # otherwise they stay on local disk like shuffle output would
+    return "memory_and_disk" if cached else "disk"
+
+
 def read_lines(spark: SparkSession, location: str, input_format: str = "text") -> DataFrame:
     """Line table from text files (path, glob or folder) or a Parquet line table."""
     if input_format == "text":
@@ -49,12 +55,12 @@ def web_pagerank_job(
     """Rank a commented web-graph export and save ``(node,rank)`` text.
 
     Comment lines are dropped anywhere in a file; a non-comment line with fewer
-    than two fields fails the job before anything is written.  With
-    ``cached`` the placed links are kept in memory for all rounds and released
-    once the ranks are complete.
+    than two fields fails the job before anything is written.  The placed
+    links are kept for all rounds, on local disk, or in memory with
+    ``cached``, and released once the ranks are complete.
     """
     edges = web_edges(read_lines(spark, input_location, input_format))
-    ranks = pagerank(edges, rounds, storage="memory_and_disk" if cached else None)
+    ranks = pagerank(edges, rounds, storage=_link_storage(cached))
     write_ranks(ranks, output_dir)
     return read_written_ranks(spark, output_dir)
 
@@ -84,7 +90,7 @@ def wiki_pagerank_job(
         edges,
         rounds,
         partitions=partitions,
-        storage="memory_and_disk" if cached else None,
+        storage=_link_storage(cached),
     )
     if output_dir is None:
         return ranks

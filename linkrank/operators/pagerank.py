@@ -22,12 +22,12 @@ Physical design, built for graphs far larger than one machine:
   node in the same partition count, so the join moves no link rows.  The only
   per-round shuffle is the contribution sum, which aggregates map-side first,
   so a target receiving a large share of all links costs one row per task.
-* A source whose out-degree exceeds half an average partition would overload
-  the partition holding it.  Such *hot* sources are split off: their link
-  rows stay spread over the cluster and are joined against a broadcast of
-  their shares.  Because hot sources each hold more than ``E / (2P)`` links,
-  there are at most ``2P`` of them, which bounds the broadcast by the
-  partition count, not by the graph.
+* A source whose out-degree exceeds half an average partition (``E / 2P``)
+  would overload the partition holding it.  Such *hot* sources are salted:
+  their link rows are spread over ``ceil(deg / (E / 2P))`` buckets by a hash
+  of the target, and each round repeats their share row once per bucket, so
+  no task holds more than half an average partition of any one source.  The
+  repeated rows number at most ``4P`` beyond the node count.
 * Lineage is cut by reliable checkpoints (in ``spark.checkpoint.dir``) every
   ``checkpoint_every`` rounds, so long runs keep a bounded plan and survive
   lost executors without replaying every round.
@@ -49,7 +49,7 @@ BASE = 0.15
 DAMPING = 0.85
 CHECKPOINT_EVERY = 10
 # An explicit hot-degree threshold is raised until at most this many sources
-# are hot, which keeps the broadcast of their shares small.
+# are hot, which keeps the one-off broadcast that tags their rows small.
 MAX_HOT_SOURCES = 1_000_000
 
 STORAGE_LEVELS = {
@@ -73,21 +73,22 @@ def storage_level(storage: str | StorageLevel | None) -> StorageLevel | None:
 class LinkTable:
     """The loop-invariant side of the ranking: degrees and placed link rows.
 
-    ``out``: ``src, deg, hot`` hash-placed by ``src``.
-    ``cold``: ``src, dst, n`` of ordinary sources, hash-placed by ``src``.
-    ``hot``: ``src, dst, n`` of hot sources, or ``None`` when there are none.
+    ``out``: ``src, deg, buckets`` hash-placed by ``src``.
+    ``links``: ``src, dst, n`` hash-placed by ``src`` when no source is hot;
+    otherwise ``src, bucket, dst, n`` hash-placed by ``(src, bucket)``, where a
+    hot source's rows are spread over ``buckets`` buckets by target.
     """
 
     out: DataFrame
-    cold: DataFrame
-    hot: DataFrame | None
+    links: DataFrame
+    salted: bool
     partitions: int
     hot_degree: int
     total_edges: int
     persisted: list[DataFrame] = field(default_factory=list)
 
     def release(self) -> None:
-        """Drop the persisted link rows."""
+        """Drop everything persisted for the rounds."""
         for df in self.persisted:
             df.unpersist()
         self.persisted.clear()
@@ -109,7 +110,7 @@ def prepare_links(
     ``partitions`` is the number of node-hash partitions the links and ranks
     are placed in (default: ``spark.sql.shuffle.partitions``).  ``storage``
     persists the link rows for all rounds.  ``hot_degree`` overrides the
-    out-degree above which a source is treated as hot.
+    out-degree above which a source is split into buckets.
 
     Runs one small job to total the degrees.
     """
@@ -129,30 +130,33 @@ def prepare_links(
     total, max_deg = out.agg(F.sum("deg"), F.max("deg")).first()
     total = int(total or 0)
     max_deg = int(max_deg or 0)
-    # hot sources each hold more than total / (2p) links, so there are at most 2p
+    # each bucket holds at most half an average partition of link rows
     threshold = hot_degree if hot_degree is not None else max(1, -(-total // (2 * p)))
     if total > threshold * MAX_HOT_SOURCES:
         threshold = -(-total // MAX_HOT_SOURCES)
-
-    out = out.withColumn("hot", F.col("deg") > F.lit(threshold))
-    if max_deg > threshold:
-        hot_srcs = F.broadcast(out.where("hot").select("src"))
-        cold = pairs.join(hot_srcs, "src", "left_anti").repartition(p, "src")
-        hot = pairs.join(hot_srcs, "src", "left_semi")
+    out = out.withColumn("buckets", F.ceil(F.col("deg") / F.lit(threshold)).cast("int"))
+
+    salted = max_deg > threshold
+    if salted:
+        # at most total / threshold <= 2p sources are hot: a proven bound on
+        # this one-off broadcast, which tags their rows without moving them
+        hot = F.broadcast(out.where(F.col("buckets") > 1).select("src", "buckets"))
+        tagged = pairs.join(hot, "src", "left")
+        bucket = F.when(
+            F.col("buckets").isNull(), F.lit(0)
+        ).otherwise(F.pmod(F.xxhash64("dst"), F.col("buckets")).cast("int"))
+        links = tagged.select("src", bucket.alias("bucket"), "dst", "n").repartition(
+            p, "src", "bucket"
+        )
     else:
-        cold = pairs.repartition(p, "src")
-        hot = None
+        links = pairs.repartition(p, "src")
     if level is not None:
         # materialise now: a cached repartition advertises its hash placement to
         # later joins only once it has been computed, and the rounds rely on it
-        cold = cold.persist(level)
-        persisted.append(cold)
-        cold.count()
-        if hot is not None:
-            hot = hot.persist(level)
-            persisted.append(hot)
-            hot.count()
-    return LinkTable(out, cold, hot, p, threshold, total, persisted)
+        links = links.persist(level)
+        persisted.append(links)
+        links.count()
+    return LinkTable(out, links, salted, p, threshold, total, persisted)
 
 
 def seed_ranks(links: LinkTable, value: float = 1.0) -> DataFrame:
@@ -163,25 +167,31 @@ def seed_ranks(links: LinkTable, value: float = 1.0) -> DataFrame:
 def rank_step(
     links: LinkTable, ranks: DataFrame, base: float = BASE, damping: float = DAMPING
 ) -> DataFrame:
-    """One synchronous round: shares, contributions, sum, damping."""
+    """One synchronous round: shares, contributions, sum, damping.
+
+    Without hot sources the shares meet the links where they lie, and the
+    contribution sum is the round's only shuffle.  With hot sources each
+    share row is repeated once per bucket of its source and shuffled to the
+    buckets (a second, node-sized shuffle), so no task holds more than a
+    bucket of any source's links.
+    """
     if links.partitions != _default_partitions(ranks):
         # the previous round's sum is placed in the session's partition count;
         # move the (node-sized) ranks next to the links, never the links
         ranks = ranks.repartition(links.partitions, "node")
     shares = links.out.join(ranks.hint("shuffle_hash"), links.out.src == ranks.node).select(
-        "src", (F.col("rank") / F.col("deg")).alias("share"), "hot"
-    )
-    cold_shares = shares.where(~F.col("hot")).select("src", "share")
-    contribs = links.cold.join(cold_shares.hint("shuffle_hash"), "src").select(
-        F.col("dst").alias("node"), (F.col("share") * F.col("n")).alias("c")
+        "src", (F.col("rank") / F.col("deg")).alias("share"), "buckets"
     )
-    if links.hot is not None:
-        hot_shares = F.broadcast(shares.where(F.col("hot")).select("src", "share"))
-        contribs = contribs.unionByName(
-            links.hot.join(hot_shares, "src").select(
-                F.col("dst").alias("node"), (F.col("share") * F.col("n")).alias("c")
-            )
+    if links.salted:
+        spread = shares.select(
+            "src",
+            F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("bucket"),
+            "share",
         )
+        joined = links.links.join(spread.hint("shuffle_hash"), ["src", "bucket"])
+    else:
+        joined = links.links.join(shares.select("src", "share").hint("shuffle_hash"), "src")
+    contribs = joined.select(F.col("dst").alias("node"), (F.col("share") * F.col("n")).alias("c"))
     summed = contribs.groupBy("node").agg(F.sum("c").alias("total"))
     return summed.select("node", (F.lit(base) + F.lit(damping) * F.col("total")).alias("rank"))
 
@@ -198,36 +208,35 @@ def run_rounds(
 ) -> DataFrame:
     """Apply ``rounds`` rounds to ``ranks``.
 
-    ``on_round(k, ranks_k)`` sees every round's ranks (``k`` from 1) and may
-    return a replacement, for example a checkpointed copy.  Otherwise the
-    ranks are checkpointed every ``checkpoint_every`` rounds, and when the
-    links are persisted each round's ranks are persisted too (the previous
-    round's copy is dropped once the next is computed), so every round plans
-    and runs against a short lineage.  The last round's copy is released with
-    the links.
+    Every round but the last is materialised before the next is planned, so
+    each round plans and runs against a short lineage: the ranks are
+    persisted (the previous round's copy is dropped once the next one is
+    computed) and, every ``checkpoint_every`` rounds, checkpointed to reliable
+    storage instead, which bounds what a lost executor can force to be
+    recomputed.  ``on_round(k, ranks_k)`` replaces this with its own
+    materialisation, for example a checkpoint of every round.  The last
+    persisted copy is released with the links.
     """
     if rounds < 0:
         raise ValueError("rounds must be non-negative")
     if checkpoint_every:
         checkpoint_root(ranks.sparkSession)
-    level = StorageLevel.MEMORY_AND_DISK_DESER if links.persisted else None
     held: DataFrame | None = None
     for k in range(1, rounds + 1):
         ranks = rank_step(links, ranks, base, damping)
         if on_round is not None:
             ranks = on_round(k, ranks)
-        elif checkpoint_every and k % checkpoint_every == 0 and k < rounds:
-            ranks = ranks.checkpoint(eager=True)
-        elif level is not None and k < rounds:
-            ranks = ranks.persist(level)
-            ranks.count()
-        else:
-            continue
-        if held is not None:
+        elif k < rounds:
+            if checkpoint_every and k % checkpoint_every == 0:
+                ranks = ranks.checkpoint(eager=True)
+            else:
+                ranks = ranks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+                ranks.count()
+        if held is not None and k < rounds:
             held.unpersist()
             links.persisted.remove(held)
             held = None
-        if ranks.is_cached:
+        if k < rounds and ranks.is_cached:
             held = ranks
             links.persisted.append(ranks)
     return ranks
@@ -240,15 +249,17 @@ def pagerank(
     base: float = BASE,
     damping: float = DAMPING,
     partitions: int | None = None,
-    storage: str | StorageLevel | None = None,
+    storage: str | StorageLevel | None = "memory_and_disk",
     hot_degree: int | None = None,
     checkpoint_every: int | None = CHECKPOINT_EVERY,
 ) -> DataFrame:
     """Ranks ``node, rank`` after ``rounds`` rounds over ``edges`` (``src, dst``).
 
-    With ``storage`` set, the link rows are persisted for all rounds, and the
-    final ranks are checkpointed before the cache is released, so the returned
-    DataFrame is complete and independent of the cache.
+    ``storage`` keeps the placed link rows for all rounds (``memory_and_disk``
+    by default, ``memory`` or ``disk``); ``None`` re-derives them from the
+    edges in every round.  Whatever was persisted is released only after the
+    final ranks are checkpointed, so the returned DataFrame is complete and
+    independent of any cache.
     """
     links = prepare_links(edges, partitions=partitions, storage=storage, hot_degree=hot_degree)
     try:
