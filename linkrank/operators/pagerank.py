@@ -28,9 +28,10 @@ Physical design, built for graphs far larger than one machine:
   of the target, and each round repeats their share row once per bucket, so
   no task holds more than half an average partition of any one source.  The
   repeated rows number at most ``4P`` beyond the node count.
-* Lineage is cut by reliable checkpoints (in ``spark.checkpoint.dir``) every
-  ``checkpoint_every`` rounds, so long runs keep a bounded plan and survive
-  lost executors without replaying every round.
+* Lineage is cut by reliable checkpoints of the (node-sized) ranks in
+  ``spark.checkpoint.dir``, by default after every round, so every round
+  plans against a short plan, long runs never grow it, and a lost executor
+  costs at most one round of recomputation.
 """
 
 from __future__ import annotations
@@ -47,7 +48,10 @@ from linkrank.workspace import checkpoint_root
 
 BASE = 0.15
 DAMPING = 0.85
-CHECKPOINT_EVERY = 10
+# Each round's ranks (node-sized) are checkpointed by default: the next round
+# then plans against a leaf instead of every round before it, and a lost
+# executor costs at most one round of recomputation.
+CHECKPOINT_EVERY = 1
 # An explicit hot-degree threshold is raised until at most this many sources
 # are hot, which keeps the one-off broadcast that tags their rows small.
 MAX_HOT_SOURCES = 1_000_000
