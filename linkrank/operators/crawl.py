@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.urls import url_host
+from linkrank.workspace import checkpoint_root
 
 LOG_COLUMNS = ("crawl_id", "src_url", "dst_url", "fetched_at", "status", "anchor")
 FAILED_STATUSES = (404, 500)
@@ -234,13 +235,22 @@ def late_fetches_of(fetch_rows: DataFrame, partitions: int | None = None) -> Dat
 
     A running maximum over the whole log is computed without a single-task
     window: fetches are range-partitioned by id into blocks, each block's
-    maximum is combined across blocks with a window over one row per block,
-    and the within-block running maximum is a window over one block.
+    maximum is combined across blocks with a window over one row per block
+    (a broadcast of at most ``partitions`` rows), and the within-block running
+    maximum is a window over one block.
     """
     spark = fetch_rows.sparkSession
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     f = fetch_rows.select("crawl_id", "src_url", "fetched_at")
-    blocked = f.repartitionByRange(p, "crawl_id").withColumn("block", F.spark_partition_id())
+    # range bounds come from a sample whose rows depend on arrival order, so the
+    # block of each fetch is fixed once, in a reliable checkpoint, and every
+    # later use (and any retried task) reads the same blocks
+    checkpoint_root(spark)
+    blocked = (
+        f.repartitionByRange(p, "crawl_id")
+        .withColumn("block", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
     block_max = blocked.groupBy("block").agg(F.max("fetched_at").alias("block_max"))
     before_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = block_max.select("block", F.max("block_max").over(before_blocks).alias("carry"))
