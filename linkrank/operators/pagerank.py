@@ -17,11 +17,10 @@ Physical design, built for graphs far larger than one machine:
 * Duplicate edges are collapsed once into ``(src, dst, n)`` rows, so repeated
   links cost nothing per round.
 * The link rows are hash-placed by source into the session's shuffle
-  partition count and (optionally) persisted.  Each round joins the ranks,
-  which come out of the previous round's aggregation already hash-placed by
-  node in the same partition count, so the join moves no link rows.  The only
-  per-round shuffle is the contribution sum, which aggregates map-side first,
-  so a target receiving a large share of all links costs one row per task.
+  partition count and persisted.  Each round places the (node-sized) ranks
+  next to them, so the join moves no link rows; the only link-sized shuffle
+  is the contribution sum, which aggregates map-side first, so a target
+  receiving a large share of all links costs one row per task.
 * A source whose out-degree exceeds half an average partition (``E / 2P``)
   would overload the partition holding it.  Such *hot* sources are salted:
   their link rows are spread over ``ceil(deg / (E / 2P))`` buckets by a hash
