@@ -464,3 +464,36 @@ WIKI_RANK_SHARDS_SQL = ranks_sql(WIKI_EDGES_BODY, WIKI_ROUNDS).replace(
     f"\nSELECT node, rank FROM r{WIKI_ROUNDS}",
     f"\nSELECT node, rank, {shard_sql('node', 30)} AS shard FROM r{WIKI_ROUNDS}",
 )
+
+
+def wiki_rank_changes_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each node's rank in rounds 1..5 beside its rank in the round before.
+
+    ``prev_rank`` is null when the node had no rank in the previous round (it
+    is newly reached); ``change`` is then null too.  Shows where ranks settle
+    and where mass appears or drains round by round.
+    """
+    history = rank_history(_edges(spark, tables_dir), WIKI_ROUNDS)
+    before = history.select(
+        (F.col("round") + 1).alias("round"), "node", F.col("rank").alias("prev_rank")
+    )
+    return (
+        history.where(F.col("round") >= 1)
+        .join(before, ["round", "node"], "left")
+        .select(
+            F.col("round").cast("int").alias("round"),
+            "node",
+            "rank",
+            "prev_rank",
+            (F.col("rank") - F.col("prev_rank")).alias("change"),
+        )
+    )
+
+
+WIKI_RANK_CHANGES_BY_ROUND_SQL = (
+    history_sql(WIKI_EDGES_BODY, WIKI_ROUNDS)
+    + """
+SELECT CAST(a.round AS INTEGER) AS round, a.node, a.rank, b.rank AS prev_rank, a.rank - b.rank AS change
+FROM h a LEFT JOIN h b ON b.node = a.node AND b.round = a.round - 1
+WHERE a.round >= 1"""
+)
