@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 
 from linkrank.operators import cleaning
 
+# made-up dump and export lines, deliberately malformed where the case needs it:
 # (line, commented-dialect edge or "error" or None for dropped, wiki-dialect edge or None)
 LINES = [
     ("a\tb", ("a", "b"), ("a", "b")),
