@@ -43,6 +43,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import valid_edges
+from linkrank.operators.layout import cache_links, copartition, storage_level
 from linkrank.workspace import checkpoint_root
 
 BASE = 0.15
@@ -55,23 +56,6 @@ CHECKPOINT_EVERY = 1
 # are hot, which keeps the one-off broadcast that tags their rows small.
 MAX_HOT_SOURCES = 1_000_000
 
-STORAGE_LEVELS = {
-    "memory_and_disk": StorageLevel.MEMORY_AND_DISK_DESER,
-    "memory": StorageLevel.MEMORY_ONLY,
-    "disk": StorageLevel.DISK_ONLY,
-}
-
-
-def storage_level(storage: str | StorageLevel | None) -> StorageLevel | None:
-    """A storage level from its name (``memory_and_disk``, ``memory``, ``disk``)."""
-    if storage is None or isinstance(storage, StorageLevel):
-        return storage
-    try:
-        return STORAGE_LEVELS[storage]
-    except KeyError:
-        raise ValueError(f"unknown storage {storage!r}; use one of {sorted(STORAGE_LEVELS)}") from None
-
-
 @dataclass
 class LinkTable:
     """The loop-invariant side of the ranking: degrees and placed link rows.
@@ -125,7 +109,7 @@ def prepare_links(
     pairs = valid_edges(edges).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
     out = pairs.groupBy("src").agg(F.sum("n").alias("deg"))
     if p != default_p:
-        out = out.repartition(p, "src")
+        out = copartition(out, "src", partitions=p)
     if level is not None:
         out = out.persist(level)
         persisted.append(out)
@@ -148,17 +132,14 @@ def prepare_links(
         bucket = F.when(
             F.col("buckets").isNull(), F.lit(0)
         ).otherwise(F.pmod(F.xxhash64("dst"), F.col("buckets")).cast("int"))
-        links = tagged.select("src", bucket.alias("bucket"), "dst", "n").repartition(
-            p, "src", "bucket"
+        links = copartition(
+            tagged.select("src", bucket.alias("bucket"), "dst", "n"), "src", "bucket", partitions=p
         )
     else:
-        links = pairs.repartition(p, "src")
+        links = copartition(pairs, "src", partitions=p)
     if level is not None:
-        # materialise now: a cached repartition advertises its hash placement to
-        # later joins only once it has been computed, and the rounds rely on it
-        links = links.persist(level)
+        links = cache_links(links, level)
         persisted.append(links)
-        links.count()
     return LinkTable(out, links, salted, p, threshold, total, persisted)
 
 
@@ -181,7 +162,7 @@ def rank_step(
     if links.partitions != _default_partitions(ranks):
         # the previous round's sum is placed in the session's partition count;
         # move the (node-sized) ranks next to the links, never the links
-        ranks = ranks.repartition(links.partitions, "node")
+        ranks = copartition(ranks, "node", partitions=links.partitions)
     shares = links.out.join(ranks.hint("shuffle_hash"), links.out.src == ranks.node).select(
         "src", (F.col("rank") / F.col("deg")).alias("share"), "buckets"
     )

@@ -13,6 +13,7 @@ from linkrank.functions.hashing import shard_of
 from linkrank.functions.text import tab_fields
 from linkrank.jobs import WIKI_ROUNDS, wiki_pagerank_job
 from linkrank.operators import cleaning, graph, stats
+from linkrank.operators.layout import shard_by_key
 from linkrank.operators.pagerank import pagerank, rank_history
 from linkrank.plans.sql import (
     WIKI_EDGES_BODY,
@@ -454,7 +455,7 @@ FROM ({WIKI_EDGES_BODY}) GROUP BY 1
 def wiki_rank_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-round ranks labelled with their shard of 30, stored one folder per shard."""
     ranks = pagerank(_edges(spark, tables_dir), WIKI_ROUNDS)
-    labelled = ranks.select("node", "rank", shard_of("node", 30).alias("shard"))
+    labelled = shard_by_key(ranks.select("node", "rank"), "node", 30)
     path = scratch_path(spark, "wiki_rank_shards")
     labelled.write.mode("errorifexists").partitionBy("shard").parquet(path)
     return spark.read.parquet(path).select("node", "rank", F.col("shard").cast("int"))
