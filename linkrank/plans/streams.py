@@ -30,7 +30,7 @@ def web_lines_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export lines streamed into an appended edge table."""
     out, ckpt = _folders(spark, "web_lines_stream_ingest")
     jobs.ingest_web_lines(spark, tables_dir, out, ckpt, file_glob="web_lines.parquet")
-    return jobs.read_parquet_sink(spark, out, jobs.EDGE_LINE_SCHEMA)
+    return jobs.read_web_edges(spark, out)
 
 
 def wiki_lines_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

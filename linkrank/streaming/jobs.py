@@ -26,6 +26,7 @@ from pyspark.sql.types import (
 
 from linkrank.operators import cleaning, crawl
 from linkrank.operators.pagerank import pagerank
+from linkrank.sources.lines import number_lines, text_scan_columns
 from linkrank.streaming.tables import BatchTable, VersionedTable
 
 LINE_SCHEMA = StructType(
@@ -146,6 +147,48 @@ def stream_files(
     return reader.parquet(folder)
 
 
+def stream_text_files(
+    spark: SparkSession,
+    folder: str,
+    *,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream raw text files arriving in ``folder``: ``file_name, block_start, value``.
+
+    A file is never split across micro-batches, so each batch numbers its
+    files' lines exactly with :func:`linkrank.sources.lines.number_lines`.
+    """
+    reader = spark.readStream
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(folder).select(*text_scan_columns())
+
+
+def _line_stream(
+    spark: SparkSession,
+    source: str,
+    input_format: str,
+    file_glob: str | None,
+    max_files_per_trigger: int | None,
+) -> DataFrame:
+    if input_format == "parquet":
+        return stream_files(
+            spark, source, LINE_SCHEMA, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
+        )
+    if input_format == "text":
+        return stream_text_files(
+            spark, source, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
+        )
+    raise ValueError(f"unknown input format {input_format!r}; use 'parquet' or 'text'")
+
+
+def _as_lines(batch: DataFrame, input_format: str) -> DataFrame:
+    return number_lines(batch) if input_format == "text" else batch
+
+
 def _run(
     writer: DataStreamWriter, checkpoint: str, processing_time: str | None
 ) -> StreamingQuery:
@@ -182,21 +225,36 @@ def ingest_web_lines(
     edges_dir: str,
     checkpoint: str,
     *,
+    input_format: str = "parquet",
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Append ``file_name, line_no, src, dst`` for each arriving export line.
 
-    Comment lines are skipped; a non-comment line with fewer than two fields
-    stops the stream with an error, and nothing of that batch is committed.
+    Arriving files are Parquet line tables, or raw text with
+    ``input_format="text"`` (lines numbered per file).  Comment lines are
+    skipped; a non-comment line with fewer than two fields stops the stream
+    with an error, and nothing of that batch is committed.  Parquet input
+    goes to Spark's file sink; text input, which needs its lines numbered per
+    batch, to one folder per batch (read both with :func:`read_web_edges`).
     """
-    lines = stream_files(
-        spark, source, LINE_SCHEMA, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
-    )
-    edges = cleaning.web_edges(lines, keep=("file_name", "line_no"))
-    writer = edges.writeStream.format("parquet").option("path", edges_dir).outputMode("append")
-    return _run(writer, checkpoint, processing_time)
+    lines = _line_stream(spark, source, input_format, file_glob, max_files_per_trigger)
+    if input_format == "parquet":
+        edges = cleaning.web_edges(lines, keep=("file_name", "line_no"))
+        writer = edges.writeStream.format("parquet").option("path", edges_dir).outputMode("append")
+        return _run(writer, checkpoint, processing_time)
+    table = BatchTable(edges_dir, EDGE_LINE_SCHEMA)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.write(cleaning.web_edges(number_lines(batch), keep=("file_name", "line_no")), batch_id)
+
+    return _run(lines.writeStream.foreachBatch(_each_batch(merge)), checkpoint, processing_time)
+
+
+def read_web_edges(spark: SparkSession, edges_dir: str) -> DataFrame:
+    """Edges appended by :func:`ingest_web_lines`, whichever input it read."""
+    return spark.read.schema(EDGE_LINE_SCHEMA).parquet(edges_dir).select(*EDGE_LINE_SCHEMA.names)
 
 
 def read_parquet_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -211,21 +269,28 @@ def ingest_wiki_lines(
     quarantine_dir: str,
     checkpoint: str,
     *,
+    input_format: str = "parquet",
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Append cleaned wiki edges; set lines that are not two fields aside."""
+    """Append cleaned wiki edges; set lines that are not two fields aside.
+
+    Arriving files are Parquet line tables, or raw dump text with
+    ``input_format="text"`` (lines numbered per file).
+    """
     edges = BatchTable(edges_dir, EDGE_LINE_SCHEMA)
     quarantine = BatchTable(quarantine_dir, MALFORMED_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        edges.write(cleaning.wiki_edges(batch, keep=("file_name", "line_no")), batch_id)
-        quarantine.write(cleaning.malformed_lines(batch), batch_id)
+        lines = _as_lines(batch, input_format).persist()
+        try:
+            edges.write(cleaning.wiki_edges(lines, keep=("file_name", "line_no")), batch_id)
+            quarantine.write(cleaning.malformed_lines(lines), batch_id)
+        finally:
+            lines.unpersist()
 
-    lines = stream_files(
-        spark, source, LINE_SCHEMA, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
-    )
+    lines = _line_stream(spark, source, input_format, file_glob, max_files_per_trigger)
     return _run(lines.writeStream.foreachBatch(_each_batch(merge)), checkpoint, processing_time)
 
 

@@ -87,3 +87,44 @@ def test_crawl_streams_match_batch_in_any_batching(spark, data_dir, scratch):
     want_hours = log.dropDuplicates().groupBy(F.window("fetched_at", "1 hour").start.alias("window_start")).agg(
         F.countDistinct("crawl_id").alias("n_fetches"), F.count("dst_url").alias("n_links"))
     assert rows(hours) == rows(want_hours)
+
+
+def test_text_dump_files_stream_with_line_numbers(spark, scratch):
+    from linkrank.sources.lines import read_text_lines
+
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    # made-up dump files, some lines malformed on purpose
+    files = {
+        "dump-1.tsv": "Alpha\tBeta\nAlpha\tCategory:X\nbad line\nAlpha\tgamma\t\n",
+        "dump-2.tsv": "Beta\tAlpha\n\nBeta\tb\tc\n",
+        "dump-3.tsv": "Gamma\tALPHA\n",
+    }
+    for i, name in enumerate(sorted(files)):
+        with open(f"{inbox}/{name}", "w") as f:
+            f.write(files[name])
+        jobs.ingest_wiki_lines(spark, inbox, f"{scratch}/edges", f"{scratch}/bad", f"{scratch}/ck",
+                               input_format="text", max_files_per_trigger=1)
+    got = sorted(tuple(r) for r in BatchTable(f"{scratch}/edges", jobs.EDGE_LINE_SCHEMA).read(spark).collect())
+    want = sorted(tuple(r) for r in cleaning.wiki_edges(read_text_lines(spark, inbox), keep=("file_name", "line_no")).collect())
+    assert got == want
+    assert [(os.path.basename(f), n) for f, n, _, _ in got] == [
+        ("dump-1.tsv", 1), ("dump-1.tsv", 4), ("dump-2.tsv", 1), ("dump-3.tsv", 1)]
+    bad = BatchTable(f"{scratch}/bad", jobs.MALFORMED_SCHEMA).read(spark).count()
+    assert bad == 3
+
+
+def test_text_export_files_stream_and_fail_on_short_lines(spark, scratch):
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    # made-up export files
+    with open(f"{inbox}/edges-1.txt", "w") as f:
+        f.write("# export\n1\t2\n2\t01\textra\n")
+    jobs.ingest_web_lines(spark, inbox, f"{scratch}/edges", f"{scratch}/ck", input_format="text")
+    rows = sorted((os.path.basename(r.file_name), r.line_no, r.src, r.dst)
+                  for r in jobs.read_web_edges(spark, f"{scratch}/edges").collect())
+    assert rows == [("edges-1.txt", 2, "1", "2"), ("edges-1.txt", 3, "2", "01")]
+    with open(f"{inbox}/edges-2.txt", "w") as f:
+        f.write("3\t1\nlonely\n")
+    with pytest.raises(Exception):
+        jobs.ingest_web_lines(spark, inbox, f"{scratch}/edges", f"{scratch}/ck", input_format="text")
