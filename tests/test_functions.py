@@ -4,7 +4,6 @@ import random
 import struct
 
 import pytest
-from pyspark.sql import functions as F
 
 from linkrank.functions.hashing import jvm_string_hash, shard_of
 from linkrank.functions.numbers import format_jvm_double, with_jvm_double_text
