@@ -104,11 +104,16 @@ def namespace_filter(keep_prefixes: Sequence[str] = ()) -> Column:
     return keep
 
 
+def filter_namespaces(edges: DataFrame, keep_prefixes: Sequence[str] = ()) -> DataFrame:
+    """Edges whose target has no ``:``, or starts with an allowed prefix."""
+    return edges.where(namespace_filter(keep_prefixes))
+
+
 def wiki_edges(
     lines: DataFrame, keep_prefixes: Sequence[str] = (), keep: Sequence[str] = ()
 ) -> DataFrame:
     """Edges of the wiki dialect: lower-case, two fields, namespaced targets dropped."""
-    return two_field_split(lines, keep).where(namespace_filter(keep_prefixes))
+    return filter_namespaces(two_field_split(lines, keep), keep_prefixes)
 
 
 def namespaced_links(lines: DataFrame) -> DataFrame:

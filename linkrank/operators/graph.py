@@ -75,10 +75,18 @@ def apply_damping(sums: DataFrame, base: float = 0.15, damping: float = 0.85) ->
     return sums.select("node", (F.lit(base) + F.lit(damping) * F.col("total")).alias("rank"))
 
 
+def join_ranks(adj: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``src, dsts, rank``: an adjacency joined one-to-one with ranks on node id.
+
+    An inner join, as one ranking round does: unranked sources and ranked
+    nodes without out-links drop out.
+    """
+    return adj.join(ranks, adj.src == ranks.node).select("src", "dsts", "rank")
+
+
 def ranked_adjacency(edges: DataFrame, ranks: DataFrame) -> DataFrame:
     """``src, dsts, rank`` for sources that have both links and a rank."""
-    adj = adjacency(edges)
-    return adj.join(ranks, adj.src == ranks.node).select("src", "dsts", "rank")
+    return join_ranks(adjacency(edges), ranks)
 
 
 def node_ids(edges: DataFrame) -> DataFrame:

@@ -161,3 +161,10 @@ def test_degree_and_contributions(spark):
     )
     inn = {r.node: (r.n_links, r.n_sources) for r in graph.in_degree(edges).collect()}
     assert inn == {"b": (2, 1), "c": (1, 1), "a": (1, 1)}
+
+
+def test_join_ranks_is_inner(spark):
+    adj = graph.adjacency(_edges(spark, "ab ac ba cb"))
+    ranks = spark.createDataFrame([("a", 2.0), ("z", 1.0)], "node string, rank double")
+    rows = graph.join_ranks(adj, ranks).collect()
+    assert [(r.src, sorted(r.dsts), r.rank) for r in rows] == [("a", ["b", "c"], 2.0)]
