@@ -56,6 +56,7 @@ CHECKPOINT_EVERY = 1
 # are hot, which keeps the one-off broadcast that tags their rows small.
 MAX_HOT_SOURCES = 1_000_000
 
+
 @dataclass
 class LinkTable:
     """The loop-invariant side of the ranking: degrees and placed link rows.
