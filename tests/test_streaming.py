@@ -128,3 +128,41 @@ def test_text_export_files_stream_and_fail_on_short_lines(spark, scratch):
         f.write("3\t1\nlonely\n")
     with pytest.raises(Exception):
         jobs.ingest_web_lines(spark, inbox, f"{scratch}/edges", f"{scratch}/ck", input_format="text")
+
+
+def test_watermarked_hours_drop_late_rows_and_emit_closed_windows(spark, scratch):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
+
+    def rows(spec):
+        # made-up crawl rows: (crawl_id, minutes after t0, has a link)
+        return spark.createDataFrame(
+            [(cid, "https://a.example/", "https://b.example/" if link else None,
+              t0 + dt.timedelta(minutes=m), 200, None) for cid, m, link in spec],
+            "crawl_id bigint, src_url string, dst_url string, fetched_at timestamp, status int, anchor string",
+        )
+
+    inbox, out, ckpt = f"{scratch}/inbox", f"{scratch}/out", f"{scratch}/ck"
+    first = [(1, 5, True), (1, 5, True), (2, 70, True), (3, 130, False), (4, 200, True), (5, 300, True)]
+    rows(first).coalesce(1).write.mode("append").parquet(inbox)
+    jobs.crawl_hourly_links_watermarked(spark, inbox, out, ckpt)
+    # after the first batch the watermark is 300 - 60 minutes: a row at minute 100 is too late
+    second = [(6, 100, True), (7, 280, True), (8, 500, True)]
+    rows(second).coalesce(1).write.mode("append").parquet(inbox)
+    jobs.crawl_hourly_links_watermarked(spark, inbox, out, ckpt)
+
+    kept = first + [r for r in second if r[1] >= 240]
+    final_watermark = max(m for _, m, _ in kept) - 60
+    want = {}
+    for cid, m, link in kept:
+        start = m // 60 * 60
+        if start + 60 <= final_watermark:
+            fetches, links = want.setdefault(start, (set(), 0))
+            fetches.add(cid)
+            want[start] = (fetches, links + (1 if link else 0))
+    got = {
+        int((r.window_start - t0.replace(tzinfo=None)).total_seconds() // 60): (r.n_fetches, r.n_links)
+        for r in jobs.read_parquet_sink(spark, out, jobs.HOURLY_SCHEMA).collect()
+    }
+    assert got == {start: (len(f), n) for start, (f, n) in want.items()}
