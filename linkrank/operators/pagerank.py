@@ -16,15 +16,16 @@ Physical design, built for graphs far larger than one machine:
 
 * Duplicate edges are collapsed once into ``(src, dst, n)`` rows, so repeated
   links cost nothing per round.
-* The link rows are hash-placed by source into the session's shuffle
-  partition count and persisted.  Each round places the (node-sized) ranks
-  next to them, so the join moves no link rows; the only link-sized shuffle
-  is the contribution sum, which aggregates map-side first, so a target
-  receiving a large share of all links costs one row per task.
+* The link rows carry their weight ``n / deg(src)`` and are hash-placed by
+  source into the session's shuffle partition count and persisted.  Each
+  round places the (node-sized) ranks next to them and joins once, so no
+  link row moves; the only link-sized shuffle is the contribution sum, which
+  aggregates map-side first, so a target receiving a large share of all
+  links costs one row per task.
 * A source whose out-degree exceeds half an average partition (``E / 2P``)
   would overload the partition holding it.  Such *hot* sources are salted:
   their link rows are spread over ``ceil(deg / (E / 2P))`` buckets by a hash
-  of the target, and each round repeats their share row once per bucket, so
+  of the target, and each round repeats their rank row once per bucket, so
   no task holds more than half an average partition of any one source.  The
   repeated rows number at most ``4P`` beyond the node count.
 * Lineage is cut by reliable checkpoints of the (node-sized) ranks in
@@ -62,19 +63,26 @@ class LinkTable:
     """The loop-invariant side of the ranking: degrees and placed link rows.
 
     ``out``: ``src, deg, buckets`` hash-placed by ``src``.
-    ``links``: ``src, dst, n`` hash-placed by ``src`` when no source is hot;
-    otherwise ``src, bucket, dst, n`` hash-placed by ``(src, bucket)``, where a
-    hot source's rows are spread over ``buckets`` buckets by target.
+    ``links``: ``src, dst, w`` with ``w = n / deg(src)``, hash-placed by
+    ``src`` when no source is hot; otherwise ``src, bucket, dst, w``
+    hash-placed by ``(src, bucket)``, where a hot source's rows are spread over
+    its buckets by target.
+    ``hot``: ``src, buckets`` of the hot sources (at most ``2P`` rows), or
+    ``None``.
     """
 
     out: DataFrame
     links: DataFrame
-    salted: bool
+    hot: DataFrame | None
     partitions: int
     hot_degree: int
     total_edges: int
     persisted: list[DataFrame] = field(default_factory=list)
 
+    @property
+    def salted(self) -> bool:
+        return self.hot is not None
+
     def release(self) -> None:
         """Drop everything persisted for the rounds."""
         for df in self.persisted:
@@ -93,14 +101,15 @@ def prepare_links(
     storage: str | StorageLevel | None = None,
     hot_degree: int | None = None,
 ) -> LinkTable:
-    """Collapse, measure and place the edges for the ranking loop.
+    """Collapse, measure, weigh and place the edges for the ranking loop.
 
     ``partitions`` is the number of node-hash partitions the links and ranks
     are placed in (default: ``spark.sql.shuffle.partitions``).  ``storage``
     persists the link rows for all rounds.  ``hot_degree`` overrides the
     out-degree above which a source is split into buckets.
 
-    Runs one small job to total the degrees.
+    Each link row carries its weight ``n / deg(src)``, so a round needs a
+    single join of ranks to links.  Runs one small job to total the degrees.
     """
     level = storage_level(storage)
     default_p = _default_partitions(edges)
@@ -123,25 +132,39 @@ def prepare_links(
     if total > threshold * MAX_HOT_SOURCES:
         threshold = -(-total // MAX_HOT_SOURCES)
     out = out.withColumn("buckets", F.ceil(F.col("deg") / F.lit(threshold)).cast("int"))
+    weight = (F.col("n") / F.col("deg")).alias("w")
 
-    salted = max_deg > threshold
-    if salted:
+    hot = None
+    if max_deg > threshold:
         # at most total / threshold <= 2p sources are hot: a proven bound on
-        # this one-off broadcast, which tags their rows without moving them
-        hot = F.broadcast(out.where(F.col("buckets") > 1).select("src", "buckets"))
-        tagged = pairs.join(hot, "src", "left")
-        bucket = F.when(
-            F.col("buckets").isNull(), F.lit(0)
-        ).otherwise(F.pmod(F.xxhash64("dst"), F.col("buckets")).cast("int"))
-        links = copartition(
-            tagged.select("src", bucket.alias("bucket"), "dst", "n"), "src", "bucket", partitions=p
+        # this broadcast, which tags and weighs their rows without moving them
+        hot = out.where(F.col("buckets") > 1).select("src", "buckets", "deg")
+        if level is not None:
+            hot = hot.persist(level)
+            persisted.append(hot)
+        tagged = pairs.join(F.broadcast(hot), "src", "left")
+        hot_rows = tagged.where(F.col("buckets").isNotNull()).select(
+            "src",
+            F.pmod(F.xxhash64("dst"), F.col("buckets")).cast("int").alias("bucket"),
+            "dst",
+            weight,
+        )
+        # ordinary sources are shuffled by source for their degree: bounded per task
+        cold_rows = (
+            tagged.where(F.col("buckets").isNull())
+            .select("src", "dst", "n")
+            .join(out.select("src", "deg"), "src")
+            .select("src", F.lit(0).alias("bucket"), "dst", weight)
         )
+        links = copartition(cold_rows.unionByName(hot_rows), "src", "bucket", partitions=p)
+        hot = hot.select("src", "buckets")
     else:
         links = copartition(pairs, "src", partitions=p)
+        links = links.join(out.select("src", "deg"), "src").select("src", "dst", weight)
     if level is not None:
         links = cache_links(links, level)
         persisted.append(links)
-    return LinkTable(out, links, salted, p, threshold, total, persisted)
+    return LinkTable(out, links, hot, p, threshold, total, persisted)
 
 
 def seed_ranks(links: LinkTable, value: float = 1.0) -> DataFrame:
@@ -152,31 +175,32 @@ def seed_ranks(links: LinkTable, value: float = 1.0) -> DataFrame:
 def rank_step(
     links: LinkTable, ranks: DataFrame, base: float = BASE, damping: float = DAMPING
 ) -> DataFrame:
-    """One synchronous round: shares, contributions, sum, damping.
-
-    Without hot sources the shares meet the links where they lie, and the
-    contribution sum is the round's only shuffle.  With hot sources each
-    share row is repeated once per bucket of its source and shuffled to the
-    buckets (a second, node-sized shuffle), so no task holds more than a
-    bucket of any source's links.
+    """One synchronous round: contributions ``rank * n / deg``, sum, damping.
+
+    Without hot sources the ranks meet the links where they lie, and the
+    contribution sum is the round's only link-sized shuffle.  With hot
+    sources each rank row of a hot source is repeated once per bucket (the
+    bucket counts come from a broadcast of at most ``2P`` rows) and shuffled
+    to the buckets, so no task holds more than a bucket of any source's
+    links.
     """
-    if links.partitions != _default_partitions(ranks):
-        # the previous round's sum is placed in the session's partition count;
-        # move the (node-sized) ranks next to the links, never the links
-        ranks = copartition(ranks, "node", partitions=links.partitions)
-    shares = links.out.join(ranks.hint("shuffle_hash"), links.out.src == ranks.node).select(
-        "src", (F.col("rank") / F.col("deg")).alias("share"), "buckets"
-    )
     if links.salted:
-        spread = shares.select(
-            "src",
-            F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("bucket"),
-            "share",
+        spread = ranks.join(F.broadcast(links.hot), ranks.node == links.hot.src, "left").select(
+            F.col("node").alias("src"),
+            F.explode(
+                F.sequence(F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - 1)
+            ).alias("bucket"),
+            "rank",
         )
         joined = links.links.join(spread.hint("shuffle_hash"), ["src", "bucket"])
     else:
-        joined = links.links.join(shares.select("src", "share").hint("shuffle_hash"), "src")
-    contribs = joined.select(F.col("dst").alias("node"), (F.col("share") * F.col("n")).alias("c"))
+        if links.partitions != _default_partitions(ranks):
+            # the previous round's sum is placed in the session's partition count;
+            # move the (node-sized) ranks next to the links, never the links
+            ranks = copartition(ranks, "node", partitions=links.partitions)
+        placed = ranks.select(F.col("node").alias("src"), "rank")
+        joined = links.links.join(placed.hint("shuffle_hash"), "src")
+    contribs = joined.select(F.col("dst").alias("node"), (F.col("rank") * F.col("w")).alias("c"))
     summed = contribs.groupBy("node").agg(F.sum("c").alias("total"))
     return summed.select("node", (F.lit(base) + F.lit(damping) * F.col("total")).alias("rank"))
 
