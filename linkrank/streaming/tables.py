@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,7 +38,11 @@ class BatchTable:
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.root).select(*self.schema.names)
+        """All rows written so far; empty before the first batch."""
+        try:
+            return spark.read.schema(self.schema).parquet(self.root).select(*self.schema.names)
+        except AnalysisException:
+            return spark.createDataFrame([], self.schema)
 
 
 class VersionedTable:
@@ -60,7 +65,10 @@ class VersionedTable:
         df.select(*self.schema.names).write.mode("overwrite").parquet(self._path(batch_id))
 
     def latest(self, spark: SparkSession) -> DataFrame:
-        """The newest version."""
-        versions = spark.read.schema(self.schema).parquet(self.root)
+        """The newest version; empty before the first batch."""
+        try:
+            versions = spark.read.schema(self.schema).parquet(self.root)
+        except AnalysisException:
+            return spark.createDataFrame([], self.schema)
         newest = versions.agg(F.max("version")).first()[0]
         return versions.where(F.col("version") == newest).select(*self.schema.names)

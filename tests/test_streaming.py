@@ -166,3 +166,8 @@ def test_watermarked_hours_drop_late_rows_and_emit_closed_windows(spark, scratch
         for r in jobs.read_parquet_sink(spark, out, jobs.HOURLY_SCHEMA).collect()
     }
     assert got == {start: (len(f), n) for start, (f, n) in want.items()}
+
+
+def test_tables_read_empty_before_the_first_batch(spark, scratch):
+    assert VersionedTable(f"{scratch}/none", jobs.NODE_COUNT_SCHEMA).latest(spark).count() == 0
+    assert BatchTable(f"{scratch}/none", jobs.EDGE_LINE_SCHEMA).read(spark).count() == 0
