@@ -15,6 +15,11 @@ from linkrank.workspace import checkpoint_root
 
 #: What stands for a null source, language or topic.
 MISSING = "(none)"
+DIMENSIONS = ["source", "lang", "topic"]
+#: By default, large sources and languages weigh less and topics keep their shares.
+FLATTENING = {"source": 0.7, "lang": 0.7, "topic": 1.0}
+#: Up to so many cells, their weights are sent to every task (a few MB).
+BROADCAST_CELLS = 50_000
 #: Rounds of raking between two checks of the targets.
 ROUNDS_AT_ONCE = 4
 
@@ -82,19 +87,47 @@ def raked_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: fl
     return cells.join(weights, list(targets), "left").fillna(0.0, ["weight"]).select(*targets, "words", "weight")
 
 
+def _decided(documents: DataFrame, targets: dict[str, DataFrame] | None, topic: Column | None, powers: dict[str, float], seed: int) -> DataFrame:
+    """Every row whole in ``document``, beside its cell, words, weight, probability and lot."""
+    checkpoint_root(documents.sparkSession)
+    kind = text_kind(F.coalesce("text", F.lit(""))) if topic is None else topic
+    labelled = documents.select(
+        F.struct("*").alias("document"),
+        F.coalesce("source", F.lit(MISSING)).alias("source"),
+        F.coalesce("lang", F.lit(MISSING)).alias("lang"),
+        F.coalesce(kind, F.lit(MISSING)).alias("topic"),
+        n_words(F.col("text")).cast("long").alias("words"),
+    )
+    cells = labelled.groupBy(*DIMENSIONS).agg(F.sum("words").alias("words")).checkpoint()
+    goals = {d: (targets or {}).get(d) for d in DIMENSIONS}
+    goals = {d: tempered_targets(cells, d, powers[d]) if g is None else g for d, g in goals.items()}
+    weights = raked_weights(cells, goals).drop("words")
+    weights = weights.join(weights.agg(F.max("weight").alias("most")).hint("broadcast"))
+    probability = F.when(F.col("most") > 0, F.col("weight") / F.col("most")).otherwise(0.0)
+    weights = weights.select(*DIMENSIONS, "weight", probability.alias("probability")).checkpoint()
+    if weights.count() <= BROADCAST_CELLS:  # then documents need no shuffle
+        weights = weights.hint("broadcast")
+    draw = F.pmod(F.xxhash64("document.doc_id", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    return (
+        labelled.join(weights, DIMENSIONS, "left")
+        .fillna(0.0, ["weight", "probability"])
+        .withColumn("chosen", draw < F.col("probability"))
+    )
+
+
 def mix_sources(
     documents: DataFrame,
     targets: dict[str, DataFrame] | None = None,
     topic: Column | None = None,
-    power: float = 0.7,
+    powers: dict[str, float] = FLATTENING,
     seed: int = 0,
 ) -> DataFrame:
     """Choose documents so that their words meet targets by source, language and topic.
 
     ``documents`` has ``doc_id, text, lang, source``; ``topic`` defaults to
     :func:`text_kind`.  ``targets`` may map ``source``, ``lang`` and ``topic``
-    to wanted shares (``value, share``); a dimension without one is flattened
-    to its present shares to the ``power``.  The greatest weight keeps all of
+    to wanted shares (``value, share``); a dimension without one gets its
+    present shares to its power in ``powers`` (1 holds them, below 1 flattens).  The greatest weight keeps all of
     its documents and the others are kept in proportion, so the mix is met in
     expectation and no document comes twice.
 
@@ -105,26 +138,16 @@ def mix_sources(
     with its source, language and topic if other texts there have words, else
     left out.  Rows that repeat an id share its lot within a cell.
     """
-    spark = documents.sparkSession
-    dimensions = ["source", "lang", "topic"]
-    kind = text_kind(F.coalesce("text", F.lit(""))) if topic is None else topic
-    labelled = documents.select(
-        "doc_id",
-        F.coalesce("source", F.lit(MISSING)).alias("source"),
-        F.coalesce("lang", F.lit(MISSING)).alias("lang"),
-        F.coalesce(kind, F.lit(MISSING)).alias("topic"),
-        n_words(F.col("text")).cast("long").alias("words"),
-    )
-    checkpoint_root(spark)
-    cells = labelled.groupBy(*dimensions).agg(F.sum("words").alias("words")).checkpoint()
-    goals = {d: (targets or {}).get(d) for d in dimensions}
-    goals = {d: tempered_targets(cells, d, power) if g is None else g for d, g in goals.items()}
-    weights = raked_weights(cells, goals).drop("words")
-    weights = weights.join(weights.agg(F.max("weight").alias("most")).hint("broadcast"))
-    weights = weights.select(*dimensions, "weight", F.when(F.col("most") > 0, F.col("weight") / F.col("most")).otherwise(0.0).alias("probability"))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    return (
-        labelled.join(weights, dimensions, "left")
-        .fillna(0.0, ["weight", "probability"])
-        .select("doc_id", *dimensions, "words", "weight", "probability", (draw < F.col("probability")).alias("chosen"))
-    )
+    decided = _decided(documents, targets, topic, powers, seed)
+    return decided.select("document.doc_id", *DIMENSIONS, "words", "weight", "probability", "chosen")
+
+
+def chosen_documents(
+    documents: DataFrame,
+    targets: dict[str, DataFrame] | None = None,
+    topic: Column | None = None,
+    powers: dict[str, float] = FLATTENING,
+    seed: int = 0,
+) -> DataFrame:
+    """The rows of ``documents`` that :func:`mix_sources` chooses, as they are."""
+    return _decided(documents, targets, topic, powers, seed).where("chosen").select("document.*")
