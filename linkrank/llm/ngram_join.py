@@ -32,6 +32,8 @@ from linkrank.workspace import scratch_path
 
 #: Members of a cluster verified against each other at once.
 BLOCK_SETS = 128
+#: Up to so many ids are sent to every task (some 16 MB).
+BROADCAST_IDS = 1_000_000
 
 
 def _written(frame: DataFrame, name: str) -> DataFrame:
@@ -176,6 +178,8 @@ def ngram_join(documents: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     open_sets = _written(open_sets, "open-sets")
     wanted = open_sets.select(F.col("doc_id").alias("wanted")).distinct()
+    if open_sets.count() <= BROADCAST_IDS:  # then texts need no shuffle
+        wanted = wanted.hint("broadcast")
     texts = documents.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
     whole = shingled(texts, width).drop("doc_id").dropDuplicates(["set_id"]).join(open_sets.select("set_id", "copies"), "set_id")
     whole = _written(whole, "whole-sets")
