@@ -223,7 +223,7 @@ def _pooled(net: Network, column: pa.Array) -> np.ndarray:
         some = order[at : at + SEGMENTS_AT_ONCE]
         steps = np.arange(int(lengths[some].max()))[:, None]
         real = steps < lengths[some]
-        codes = np.where(real, data[np.minimum(starts[some] + steps, len(data) - 1)], PAD)
+        codes = np.where(real, data[np.minimum(starts[some] + steps, len(data) - 1)].astype(np.int64), PAD)
         np.add.at(sums, row[some], (net.probabilities(codes) * real[:, None]).sum(0).T)
     return sums / np.maximum(sizes, 1)[:, None]
 

@@ -15,6 +15,7 @@ from linkrank.llm.bpe import decode_bpe, encode_bpe
 from linkrank.llm.exact_dedup import exact_duplicates
 from linkrank.llm.html_extract import extract_main_text
 from linkrank.llm.language_id import identify_languages, in_part, learn_languages
+from linkrank.llm.neural_lm import score_documents
 from linkrank.llm.ngram_join import ngram_join
 from linkrank.llm.source_mix import mix_sources
 from linkrank.llm.topk_search import top_k, whole_weights
@@ -73,3 +74,8 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def text_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log-probability, by a model that never saw the held-out tenth."""
+    return score_documents(table(spark, tables_dir, "documents"), in_part(F.col("doc_id"), 10, 0))
