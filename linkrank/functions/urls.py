@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 
 def url_host(url: Column | str) -> Column:
-    """Lower-cased text between ``://`` and the next ``/`` (or the end).
+    """Lower-cased text between the first ``://`` and the next ``/`` (or the end).
 
     URLs are taken as written: a port, query or fragment before the first
     ``/`` stays part of the host.
     """
     col = F.col(url) if isinstance(url, str) else url
-    after_scheme = F.substring_index(col, "://", -1)
+    scheme_end = F.instr(col, F.lit("://"))
+    after_scheme = F.when(scheme_end > 0, F.substring(col, scheme_end + 3, F.length(col))).otherwise(col)
     return F.lower(F.substring_index(after_scheme, "/", 1))

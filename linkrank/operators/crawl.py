@@ -36,15 +36,12 @@ def link_rows(log: DataFrame) -> DataFrame:
 
 
 def fetches(log: DataFrame) -> DataFrame:
-    """One row per ``crawl_id``: ``crawl_id, src_url, fetched_at``.
+    """The distinct fetches of a log: ``crawl_id, src_url, fetched_at``.
 
-    All rows of a fetch share page and time; should an id carry several, the
-    least of each is taken, so the result never depends on row order.
+    Pages or times that share an id are fetches of their own, so every row
+    stands together in the log.
     """
-    return log.groupBy("crawl_id").agg(
-        F.min("src_url").alias("src_url"),
-        F.min("fetched_at").alias("fetched_at"),
-    )
+    return log.select("crawl_id", "src_url", "fetched_at").distinct()
 
 
 def page_fetches(log: DataFrame) -> DataFrame:
@@ -254,7 +251,7 @@ def late_fetches_of(fetch_rows: DataFrame, partitions: int | None = None) -> Dat
     block_max = blocked.groupBy("block").agg(F.max("fetched_at").alias("block_max"))
     before_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = block_max.select("block", F.max("block_max").over(before_blocks).alias("carry"))
-    within = Window.partitionBy("block").orderBy("crawl_id").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("block").orderBy("crawl_id").rangeBetween(Window.unboundedPreceding, -1)
     prior = F.greatest(F.max("fetched_at").over(within), F.col("carry"))
     with_prior = blocked.join(F.broadcast(carried), "block").select(
         "crawl_id", "src_url", "fetched_at", prior.alias("prior")

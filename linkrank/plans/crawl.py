@@ -133,9 +133,8 @@ def crawl_late_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 CRAWL_LATE_FETCHES_SQL = """
-WITH f AS (SELECT crawl_id, min(src_url) AS src_url, min(fetched_at) AS fetched_at
-           FROM crawl_edges GROUP BY crawl_id),
-p AS (SELECT *, max(fetched_at) OVER (ORDER BY crawl_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM f)
+WITH f AS (SELECT DISTINCT crawl_id, src_url, fetched_at FROM crawl_edges),
+p AS (SELECT *, max(fetched_at) OVER (ORDER BY crawl_id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM f)
 SELECT crawl_id, src_url, fetched_at,
        CAST(floor((epoch_us(prior) - epoch_us(fetched_at)) / 1000000) AS BIGINT) AS lag_seconds
 FROM p WHERE epoch_us(prior) - epoch_us(fetched_at) > 3600000000

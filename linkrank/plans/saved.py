@@ -120,17 +120,33 @@ def _resume_sql(rounds_left: int) -> str:
 SAVED_PAGERANK_STEP_SQL = _resume_sql(1)
 
 
+def last_complete_round(lines: DataFrame) -> int | None:
+    """The greatest round whose part files are all there, judged by their numbers."""
+    numbers = lines.select(
+        F.regexp_extract("file_name", r"round=(\d+)", 1).try_cast("int").alias("round"),
+        F.regexp_extract("file_name", r"part-(\d+)", 1).try_cast("int").alias("part"),
+    ).dropna()
+    rounds = numbers.groupBy("round").agg(F.count_distinct("part").alias("parts"), F.max("part").alias("last")).orderBy("round").collect()
+    most, complete = 0, None
+    for r in rounds:  # one row per round
+        if r.parts == r["last"] + 1 and r.parts >= most:
+            complete = r["round"]
+        most = max(most, r["last"] + 1)
+    return complete
+
+
 def wiki_pagerank_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finish a stopped five-round wiki ranking from its last saved round.
 
-    The last saved round is the greatest ``round=R`` with readable lines; the
-    remaining rounds run over the wiki edges and the final ranks are written
+    The last saved round is the greatest ``round=R`` that is complete: its part
+    files are numbered without a gap and are no fewer than those of the round
+    before.  The remaining rounds run over the wiki edges and the final ranks are written
     as ``(node,rank)`` text to a new folder and read back.
     """
     saved = _saved(spark, tables_dir)
-    last = saved.agg(F.max("round")).first()[0]
+    last = last_complete_round(table(spark, tables_dir, "rank_lines"))
     if last is None:
-        raise ValueError("no readable saved ranks to resume from")
+        raise ValueError("no complete round of saved ranks to resume from")
     start = saved.where(F.col("round") == last).select("node", "rank")
     links = prepare_links(_wiki_edges(spark, tables_dir), storage="memory_and_disk")
     try:

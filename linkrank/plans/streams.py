@@ -1,8 +1,8 @@
 """Streaming queries run to completion over a folder of tables.
 
-Each query streams one table file of ``tables_dir`` (a file stream over the
-folder, filtered to that file), processes everything that has arrived
-(``availableNow``), and returns the job's output table.  Checkpoints and
+Each query streams one table of ``tables_dir`` (a file, or a folder of part
+files), processes everything that has arrived (``availableNow``), and returns
+the job's output table.  Checkpoints and
 outputs go to new folders under the session's checkpoint directory.
 """
 
@@ -16,6 +16,7 @@ from linkrank.plans.crawl import (
     CRAWL_LINK_MERGE_SQL,
 )
 from linkrank.plans.sql import WIKI_EDGES_BODY, ranks_sql
+from linkrank.sources.tables import table, table_path
 from linkrank.streaming import jobs
 from linkrank.streaming.tables import BatchTable, VersionedTable
 from linkrank.workspace import scratch_path
@@ -26,10 +27,21 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{base}/out", f"{base}/checkpoint"
 
 
+def _arrived(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Location of a table to stream; fails if there is none.
+
+    It is given as a pattern, which a file stream takes for a file as well as
+    for a folder.
+    """
+    table(spark, tables_dir, name)  # a stream would wait for a missing folder
+    path = table_path(tables_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def web_lines_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export lines streamed into an appended edge table."""
     out, ckpt = _folders(spark, "web_lines_stream_ingest")
-    jobs.ingest_web_lines(spark, tables_dir, out, ckpt, file_glob="web_lines.parquet")
+    jobs.ingest_web_lines(spark, _arrived(spark, tables_dir, "web_lines"), out, ckpt)
     return jobs.read_web_edges(spark, out)
 
 
@@ -37,7 +49,7 @@ def wiki_lines_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dump lines streamed into an edge table, malformed lines quarantined."""
     out, ckpt = _folders(spark, "wiki_lines_stream_ingest")
     jobs.ingest_wiki_lines(
-        spark, tables_dir, f"{out}/edges", f"{out}/quarantine", ckpt, file_glob="wiki_lines.parquet"
+        spark, _arrived(spark, tables_dir, "wiki_lines"), f"{out}/edges", f"{out}/quarantine", ckpt
     )
     return BatchTable(f"{out}/edges", jobs.EDGE_LINE_SCHEMA).read(spark)
 
@@ -45,56 +57,56 @@ def wiki_lines_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wiki_in_degree_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running in-link counts per wiki node."""
     out, ckpt = _folders(spark, "wiki_in_degree_stream")
-    jobs.wiki_in_degree_stream(spark, tables_dir, out, ckpt, file_glob="wiki_lines.parquet")
+    jobs.wiki_in_degree_stream(spark, _arrived(spark, tables_dir, "wiki_lines"), out, ckpt)
     return VersionedTable(out, jobs.NODE_COUNT_SCHEMA).latest(spark)
 
 
 def wiki_pagerank_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranks re-published after each batch of dump lines; the final version."""
     out, ckpt = _folders(spark, "wiki_pagerank_incremental")
-    jobs.wiki_pagerank_incremental(spark, tables_dir, out, ckpt, file_glob="wiki_lines.parquet")
+    jobs.wiki_pagerank_incremental(spark, _arrived(spark, tables_dir, "wiki_lines"), out, ckpt)
     return VersionedTable(f"{out}/ranks", jobs.RANK_SCHEMA).latest(spark)
 
 
 def crawl_in_degree_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running link and page counts per linked URL."""
     out, ckpt = _folders(spark, "crawl_in_degree_stream")
-    jobs.crawl_in_degree_stream(spark, tables_dir, out, ckpt, file_glob="crawl_edges.parquet")
+    jobs.crawl_in_degree_stream(spark, _arrived(spark, tables_dir, "crawl_edges"), out, ckpt)
     return VersionedTable(f"{out}/counts", jobs.URL_COUNT_SCHEMA).latest(spark)
 
 
 def crawl_link_merge_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first/last-seen link table, upserted batch by batch."""
     out, ckpt = _folders(spark, "crawl_link_merge_stream")
-    jobs.crawl_link_merge_stream(spark, tables_dir, out, ckpt, file_glob="crawl_edges.parquet")
+    jobs.crawl_link_merge_stream(spark, _arrived(spark, tables_dir, "crawl_edges"), out, ckpt)
     return VersionedTable(f"{out}/links", jobs.LINK_TABLE_SCHEMA).latest(spark)
 
 
 def crawl_current_links_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each page's current links, kept up to date as fetches stream in."""
     out, ckpt = _folders(spark, "crawl_current_links_stream")
-    jobs.crawl_current_links_stream(spark, tables_dir, out, ckpt, file_glob="crawl_edges.parquet")
+    jobs.crawl_current_links_stream(spark, _arrived(spark, tables_dir, "crawl_edges"), out, ckpt)
     return VersionedTable(f"{out}/links", jobs.CURRENT_LINK_SCHEMA).latest(spark)
 
 
 def crawl_hourly_links_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and fetches per hour of fetch time, late rows included."""
     out, ckpt = _folders(spark, "crawl_hourly_links_stream")
-    jobs.crawl_hourly_links_stream(spark, tables_dir, out, ckpt, file_glob="crawl_edges.parquet")
+    jobs.crawl_hourly_links_stream(spark, _arrived(spark, tables_dir, "crawl_edges"), out, ckpt)
     return VersionedTable(f"{out}/hours", jobs.HOURLY_SCHEMA).latest(spark)
 
 
 def crawl_hourly_links_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly counts of windows closed by a one-hour watermark."""
     out, ckpt = _folders(spark, "crawl_hourly_links_watermarked")
-    jobs.crawl_hourly_links_watermarked(spark, tables_dir, out, ckpt, file_glob="crawl_edges.parquet")
+    jobs.crawl_hourly_links_watermarked(spark, _arrived(spark, tables_dir, "crawl_edges"), out, ckpt)
     return jobs.read_parquet_sink(spark, out, jobs.HOURLY_SCHEMA)
 
 
 def crawl_late_fetches_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late fetches routed to a quarantine table as the log streams in."""
     out, ckpt = _folders(spark, "crawl_late_fetches_stream")
-    jobs.crawl_late_fetches_stream(spark, tables_dir, out, ckpt, file_glob="crawl_edges.parquet")
+    jobs.crawl_late_fetches_stream(spark, _arrived(spark, tables_dir, "crawl_edges"), out, ckpt)
     return VersionedTable(f"{out}/late", jobs.LATE_SCHEMA).latest(spark)
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from linkrank.functions.hashing import shard_of
 from linkrank.functions.numbers import with_rank_text_line
 
-RANK_LINE_PATTERN = r"^\((.*),([^,]*)\)$"
+# a node may hold any character, Unicode line separators too
+RANK_LINE_PATTERN = r"(?s)\A\((.*),([^,]*)\)\z"
 ROUND_PATTERN = r"round=(\d+)"
 
 
@@ -29,11 +30,11 @@ def write_ranks(ranks: DataFrame, path: str) -> None:
 
 
 def write_ranks_by_shard(ranks: DataFrame, path: str, shards: int) -> None:
-    """Write ``(node,rank)`` text into exactly ``shards`` part files.
+    """Write ``(node,rank)`` text into one part file per shard that holds a node.
 
     Part file ``i`` holds the nodes whose JVM-hash shard is ``i``.  The rows are
-    placed with ``repartitionById``, a direct partition-id shuffle, so no part
-    file is skipped or merged and the placement is the hash's, not Spark's.
+    placed with ``repartitionById``, a direct partition-id shuffle, so no two
+    shards share a file; Spark writes no file for an empty shard.
     """
     placed = ranks.select(
         "node", "rank", shard_of("node", shards).alias("shard")

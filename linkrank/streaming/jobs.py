@@ -27,7 +27,7 @@ from pyspark.sql.types import (
 from linkrank.operators import cleaning, crawl
 from linkrank.operators.pagerank import pagerank
 from linkrank.sources.lines import number_lines, text_scan_columns
-from linkrank.streaming.tables import BatchTable, VersionedTable
+from linkrank.streaming.tables import BatchTable, SeenRows, VersionedTable
 
 LINE_SCHEMA = StructType(
     [
@@ -124,9 +124,6 @@ FETCH_SCHEMA = StructType(
 LATE_SCHEMA = StructType(FETCH_SCHEMA.fields + [StructField("lag_seconds", LongType())])
 RANK_SCHEMA = StructType([StructField("node", StringType()), StructField("rank", DoubleType())])
 
-# Fetches arrive up to three days out of fetch-time order; the de-duplication
-# state keeps a margin beyond that before it forgets a row.
-LATE_TOLERANCE = "4 days"
 WIKI_ROUNDS = 5
 
 
@@ -211,11 +208,6 @@ def _each_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, in
     return run
 
 
-def _distinct_crawl_rows(rows: DataFrame) -> DataFrame:
-    """Streaming de-duplication of identical log rows, state bounded by fetch time."""
-    return rows.withWatermark("fetched_at", LATE_TOLERANCE).dropDuplicates(list(crawl.LOG_COLUMNS))
-
-
 # ------------------------------------------------------------------ ingest
 
 
@@ -345,14 +337,16 @@ def crawl_in_degree_stream(
 ) -> StreamingQuery:
     """Running ``n_links`` and ``n_pages`` per linked URL.
 
-    Identical rows count once (streaming de-duplication).  Per batch the
+    Identical rows count once, however late a copy arrives.  Per batch the
     link counts per ``(dst_url, src_url)`` pair are added into a pair table,
     and the per-URL table is derived from it.
     """
     pairs = VersionedTable(f"{table_dir}/_pairs", URL_PAIR_SCHEMA)
     counts = VersionedTable(table_dir + "/counts", URL_COUNT_SCHEMA)
+    rows_seen = SeenRows(f"{table_dir}/_rows", "fetched_at")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = rows_seen.new(batch.select(*crawl.LOG_COLUMNS), batch_id)
         delta = (
             batch.where(F.col("dst_url").isNotNull())
             .groupBy("dst_url", "src_url")
@@ -370,10 +364,8 @@ def crawl_in_degree_stream(
             batch_id,
         )
 
-    rows = _distinct_crawl_rows(
-        stream_files(
-            spark, source, CRAWL_SCHEMA, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
-        )
+    rows = stream_files(
+        spark, source, CRAWL_SCHEMA, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
     )
     return _run(rows.writeStream.foreachBatch(_each_batch(merge)), checkpoint, processing_time)
 
@@ -458,8 +450,10 @@ def crawl_hourly_links_stream(
     """
     seen = BatchTable(f"{table_dir}/_fetches", FETCH_WINDOW_SCHEMA)
     hourly = VersionedTable(f"{table_dir}/hours", HOURLY_SCHEMA)
+    rows_seen = SeenRows(f"{table_dir}/_rows", "fetched_at")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = rows_seen.new(batch.select(*crawl.LOG_COLUMNS), batch_id)
         with_window = batch.withColumn("window_start", F.window("fetched_at", "1 hour").start)
         fetch_windows = with_window.select("crawl_id", "window_start").distinct()
         earlier = seen.read_before(spark, batch_id)
@@ -487,10 +481,8 @@ def crawl_hourly_links_stream(
             batch_id,
         )
 
-    rows = _distinct_crawl_rows(
-        stream_files(
-            spark, source, CRAWL_SCHEMA, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
-        )
+    rows = stream_files(
+        spark, source, CRAWL_SCHEMA, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
     )
     return _run(rows.writeStream.foreachBatch(_each_batch(merge)), checkpoint, processing_time)
 

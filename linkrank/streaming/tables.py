@@ -62,13 +62,46 @@ class VersionedTable:
         return spark.read.schema(self.schema).parquet(self._path(batch_id - 1))
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        """Write a version whole, then note it as finished."""
         df.select(*self.schema.names).write.mode("overwrite").parquet(self._path(batch_id))
+        noted = df.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("finished"))
+        noted.write.mode("overwrite").parquet(f"{self.root}/_finished/batch={batch_id}")
 
     def latest(self, spark: SparkSession) -> DataFrame:
-        """The newest version; empty before the first batch."""
+        """The newest finished version, empty or not; empty before the first batch."""
         try:
-            versions = spark.read.schema(self.schema).parquet(self.root)
+            finished = spark.read.schema("finished long").parquet(f"{self.root}/_finished")
         except AnalysisException:
             return spark.createDataFrame([], self.schema)
-        newest = versions.agg(F.max("version")).first()[0]
-        return versions.where(F.col("version") == newest).select(*self.schema.names)
+        newest = finished.agg(F.max("finished")).first()[0]
+        return spark.read.schema(self.schema).parquet(self._path(newest))
+
+
+class SeenRows:
+    """Remembers a stream's rows, so that each counts once in whatever batch it comes again.
+
+    Rows are kept as digests in folders by batch and by the day of their time
+    column; a batch is compared with the days that it touches only.
+    """
+
+    def __init__(self, root: str, time: str) -> None:
+        self.root = root.rstrip("/")
+        self.time = time
+
+    def new(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The distinct rows of ``batch`` that no earlier batch had."""
+        spark = batch.sparkSession
+        exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+        marked = batch.distinct().select(
+            "*",
+            F.sha2(F.to_json(F.struct("*"), exact), 256).alias("_row"),
+            F.date_format(self.time, "yyyyMMdd").cast("int").alias("_day"),
+        )
+        if batch_id:
+            days = [r[0] for r in marked.select("_day").distinct().collect()]
+            earlier = spark.read.schema("_row string, batch long, _day int").parquet(self.root)
+            earlier = earlier.where((F.col("batch") < batch_id) & F.col("_day").isin(days))
+            marked = marked.join(earlier.select("_row"), "_row", "left_anti")
+        kept = marked.select("_row", "_day")
+        kept.write.mode("overwrite").partitionBy("_day").parquet(f"{self.root}/batch={batch_id}")
+        return marked.select(*batch.columns)

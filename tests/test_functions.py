@@ -75,3 +75,19 @@ def test_url_host(spark):
     )
     assert [r.h for r in df.select(url_host("u").alias("h")).collect()] == [
         "www.hub.example", "x.test", "h.example?ref=nav"]
+
+
+def test_host_of_a_url_that_carries_another(spark):
+    from linkrank.functions.urls import url_host
+
+    urls = [("https://A.example/r?u=https://b.example/x", "a.example"), ("http://c.test", "c.test"), ("d.test/x", "d.test"), (None, None)]
+    rows = spark.createDataFrame(urls, "url string, host string").select(url_host("url"), "host").collect()
+    assert all(got == host for got, host in rows)
+
+
+def test_rank_text_keeps_line_separators(spark):
+    from linkrank.sources.rank_text import format_ranks, parse_rank_lines
+
+    nodes = ["a\u0085b", "a\u2028", "\u2029,b)", "plain"]
+    ranks = spark.createDataFrame([(n, 0.5) for n in nodes], "node string, rank double")
+    assert {(r.node, r.rank) for r in parse_rank_lines(format_ranks(ranks)).collect()} == {(n, 0.5) for n in nodes}

@@ -100,3 +100,13 @@ def test_partitioned_output_has_one_part_file_per_shard(spark, scratch):
     # one part file per shard holding nodes; Spark writes no file for an empty shard
     assert len(parts) == len({r.shard for r in placed}) >= 25
     assert ranks.count() == len(placed)
+
+
+def test_resume_passes_over_a_half_written_round(spark):
+    from linkrank.plans.saved import last_complete_round
+
+    # made-up part files: round 4 lacks one in the middle, round 5 its last ones
+    parts = {2: [0, 1, 2], 3: [0, 1, 2], 4: [0, 2], 5: [0]}
+    lines = [(f"ranks/round={r}/part-{p:05d}", "(a,1.0)") for r, own in parts.items() for p in own]
+    assert last_complete_round(spark.createDataFrame(lines, "file_name string, value string")) == 3
+    assert last_complete_round(spark.createDataFrame([], "file_name string, value string")) is None

@@ -59,7 +59,9 @@ def test_web_ingest_stops_on_short_line(spark, scratch):
 
 def test_crawl_streams_match_batch_in_any_batching(spark, data_dir, scratch):
     log = spark.read.parquet(f"{data_dir}/odd/crawl_edges.parquet")
-    paths = _split(spark, log, f"{scratch}/chunks", 5, ["crawl_id", "dst_url", "anchor"])
+    # in table order, copies and late rows come whole batches after the rest
+    placed = log.coalesce(1).withColumn("place", F.monotonically_increasing_id())
+    paths = _split(spark, placed, f"{scratch}/chunks", 5, ["place"])
     inbox = f"{scratch}/inbox"
     for upto in (3, 5):
         _arrive(paths, inbox, upto)
@@ -171,3 +173,26 @@ def test_watermarked_hours_drop_late_rows_and_emit_closed_windows(spark, scratch
 def test_tables_read_empty_before_the_first_batch(spark, scratch):
     assert VersionedTable(f"{scratch}/none", jobs.NODE_COUNT_SCHEMA).latest(spark).count() == 0
     assert BatchTable(f"{scratch}/none", jobs.EDGE_LINE_SCHEMA).read(spark).count() == 0
+
+
+def test_stream_queries_read_files_and_folders(spark, data_dir, scratch):
+    from linkrank.plans import streams
+
+    log = spark.read.parquet(f"{data_dir}/odd/crawl_edges.parquet")
+    log.repartition(4).write.parquet(f"{scratch}/crawl_edges.parquet")
+    for query in (streams.crawl_link_merge_stream, streams.crawl_in_degree_stream):
+        folder, file = (sorted(map(tuple, query(spark, d).collect())) for d in (scratch, f"{data_dir}/odd"))
+        assert folder == file
+        assert folder
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        streams.wiki_in_degree_stream(spark, scratch)
+
+
+def test_latest_version_may_be_empty(spark, scratch):
+    table = VersionedTable(f"{scratch}/t", jobs.NODE_COUNT_SCHEMA)
+    assert table.latest(spark).collect() == []
+    rows = spark.createDataFrame([("a", 1)], jobs.NODE_COUNT_SCHEMA)
+    table.write(rows, 0)
+    table.write(rows.limit(0), 1)
+    rows.write.parquet(f"{scratch}/t/version=2")  # a version whose write never finished
+    assert table.latest(spark).collect() == []
