@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.cleaning import web_edges, wiki_edges
 from linkrank.operators.pagerank import pagerank
-from linkrank.sources.lines import read_line_table, read_text_lines
+from linkrank.sources.lines import read_line_table
 from linkrank.sources.rank_text import parse_rank_lines, write_ranks, write_ranks_by_shard
 
 WEB_ROUNDS = 10
@@ -30,9 +30,12 @@ def _link_storage(cached: bool) -> str:
 
 
 def read_lines(spark: SparkSession, location: str, input_format: str = "text") -> DataFrame:
-    """Line table from text files (path, glob or folder) or a Parquet line table."""
+    """Lines of text files (path, glob or folder) or of a Parquet line table.
+
+    Ranking needs no line numbers, so text is scanned once and as it is.
+    """
     if input_format == "text":
-        return read_text_lines(spark, location)
+        return spark.read.text(location)
     if input_format == "parquet":
         return read_line_table(spark, location)
     raise ValueError(f"unknown input format {input_format!r}; use 'text' or 'parquet'")

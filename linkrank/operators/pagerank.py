@@ -53,9 +53,8 @@ DAMPING = 0.85
 # then plans against a leaf instead of every round before it, and a lost
 # executor costs at most one round of recomputation.
 CHECKPOINT_EVERY = 1
-# An explicit hot-degree threshold is raised until at most this many sources
-# are hot, which keeps the one-off broadcast that tags their rows small.
-MAX_HOT_SOURCES = 1_000_000
+# Up to so many hot sources are sent to every task; beyond, Spark picks the join.
+BROADCAST_SOURCES = 1_000_000
 
 
 @dataclass
@@ -117,6 +116,9 @@ def prepare_links(
     persisted: list[DataFrame] = []
 
     pairs = valid_edges(edges).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    if level is not None:  # degrees and links both come from the pairs
+        pairs = pairs.persist(level)
+        persisted.append(pairs)
     out = pairs.groupBy("src").agg(F.sum("n").alias("deg"))
     if p != default_p:
         out = copartition(out, "src", partitions=p)
@@ -129,20 +131,20 @@ def prepare_links(
     max_deg = int(max_deg or 0)
     # each bucket holds at most half an average partition of link rows
     threshold = hot_degree if hot_degree is not None else max(1, -(-total // (2 * p)))
-    if total > threshold * MAX_HOT_SOURCES:
-        threshold = -(-total // MAX_HOT_SOURCES)
     out = out.withColumn("buckets", F.ceil(F.col("deg") / F.lit(threshold)).cast("int"))
     weight = (F.col("n") / F.col("deg")).alias("w")
 
     hot = None
     if max_deg > threshold:
-        # at most total / threshold <= 2p sources are hot: a proven bound on
-        # this broadcast, which tags and weighs their rows without moving them
+        # at most total / threshold sources are hot (2p by default): few enough to
+        # tag and weigh their rows without moving them
         hot = out.where(F.col("buckets") > 1).select("src", "buckets", "deg")
         if level is not None:
             hot = hot.persist(level)
             persisted.append(hot)
-        tagged = pairs.join(F.broadcast(hot), "src", "left")
+        if total <= threshold * BROADCAST_SOURCES:
+            hot = hot.hint("broadcast")
+        tagged = pairs.join(hot, "src", "left")
         hot_rows = tagged.where(F.col("buckets").isNotNull()).select(
             "src",
             F.pmod(F.xxhash64("dst"), F.col("buckets")).cast("int").alias("bucket"),
@@ -158,6 +160,8 @@ def prepare_links(
         )
         links = copartition(cold_rows.unionByName(hot_rows), "src", "bucket", partitions=p)
         hot = hot.select("src", "buckets")
+        if total <= threshold * BROADCAST_SOURCES:
+            hot = hot.hint("broadcast")
     else:
         links = copartition(pairs, "src", partitions=p)
         links = links.join(out.select("src", "deg"), "src").select("src", "dst", weight)
@@ -185,7 +189,7 @@ def rank_step(
     links.
     """
     if links.salted:
-        spread = ranks.join(F.broadcast(links.hot), ranks.node == links.hot.src, "left").select(
+        spread = ranks.join(links.hot, ranks.node == links.hot.src, "left").select(
             F.col("node").alias("src"),
             F.explode(
                 F.sequence(F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - 1)
