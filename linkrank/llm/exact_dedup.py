@@ -27,16 +27,16 @@ def _named(rows: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
     """``rows`` with their column ``value`` replaced by its ``name``."""
     rows = rows.withColumn("digest", digest(F.col("value")))
     distinct = rows.groupBy("digest", "value").agg(F.count("*").alias("rows"))
-    clashing = distinct.groupBy("digest").agg(F.count("*").alias("values")).where("values > 1")
-    # a digest has many values only if 64 bits clash, so these windows are tiny
-    numbered = distinct.join(clashing, "digest").select(
-        "digest", "value", F.row_number().over(Window.partitionBy("digest").orderBy("value")).alias("number")
-    )
-    path = scratch_path(rows.sparkSession, "clashing-names")
-    numbered.write.parquet(path)
-    numbered = rows.sparkSession.read.schema(numbered.schema).parquet(path)
+    clashing = distinct.groupBy("digest").agg(F.count("*").alias("values")).where("values > 1").select("digest")
+    path = scratch_path(rows.sparkSession, "clashing-digests")
+    clashing.write.parquet(path)
+    clashing = rows.sparkSession.read.schema(clashing.schema).parquet(path)
     number = F.lit(0)
-    if not numbered.isEmpty():
+    if not clashing.isEmpty():
+        # a digest has many values only if 64 bits clash, so these windows are tiny
+        numbered = distinct.join(clashing, "digest").select(
+            "digest", "value", F.row_number().over(Window.partitionBy("digest").orderBy("value")).alias("number")
+        )
         rows = rows.join(numbered, ["digest", "value"], "left")
         number = F.coalesce(F.col("number") - 1, F.lit(0))
     return rows.withColumn("name", F.struct("digest", number.alias("number"))).drop("digest", "value", "number")
