@@ -17,21 +17,23 @@ Physical design, built for graphs far larger than one machine:
 * Duplicate edges are collapsed once into ``(src, dst, n)`` rows, so repeated
   links cost nothing per round.
 * The link rows carry their weight ``n / deg(src)`` and are hash-placed by
-  source into the session's shuffle partition count and persisted.  Each
-  round places the (node-sized) ranks next to them and joins once, so no
-  link row moves; the only link-sized shuffle is the contribution sum, which
-  aggregates map-side first, so a target receiving a large share of all
-  links costs one row per task.
-* A source whose out-degree exceeds half an average partition (``E / 2P``)
-  would overload the partition holding it.  Such *hot* sources are salted:
-  their link rows are spread over ``ceil(deg / (E / 2P))`` buckets by a hash
-  of the target, and each round repeats their rank row once per bucket, so
-  no task holds more than half an average partition of any one source.  The
-  repeated rows number at most ``4P`` beyond the node count.
-* Lineage is cut by reliable checkpoints of the (node-sized) ranks in
+  source and bucket into the session's shuffle partition count, sorted and
+  persisted.  Each round places the (node-sized) ranks next to them and joins
+  once, so no link row moves or is sorted again; the only link-sized shuffle
+  is the contribution sum, which aggregates map-side first, so a target
+  receiving a large share of all links costs one row per task.
+* An ordinary source has one bucket.  A source whose out-degree exceeds half
+  an average partition (``E / 2P``) would overload the partition holding it:
+  the link rows of such a *hot* source are spread over
+  ``ceil(deg / (E / 2P))`` buckets by a hash of the target, and each round
+  repeats its rank row once per bucket, so no task holds more than half an
+  average partition of any one source.  The repeated rows number at most
+  ``4P`` beyond the node count.
+* Lineage is cut by writing the (node-sized) ranks to a table under
   ``spark.checkpoint.dir``, by default after every round, so every round
   plans against a short plan, long runs never grow it, and a lost executor
-  costs at most one round of recomputation.
+  costs at most one round of recomputation.  A round's table is removed once
+  the next one exists.
 """
 
 from __future__ import annotations
@@ -45,11 +47,11 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.graph import valid_edges
 from linkrank.operators.layout import cache_links, copartition, storage_level
-from linkrank.workspace import checkpoint_root
+from linkrank.workspace import ScratchTable, checkpoint_root
 
 BASE = 0.15
 DAMPING = 0.85
-# Each round's ranks (node-sized) are checkpointed by default: the next round
+# Each round's ranks (node-sized) are written by default: the next round
 # then plans against a leaf instead of every round before it, and a lost
 # executor costs at most one round of recomputation.
 CHECKPOINT_EVERY = 1
@@ -62,28 +64,52 @@ class LinkTable:
     """The loop-invariant side of the ranking: degrees and placed link rows.
 
     ``out``: ``src, deg, buckets`` hash-placed by ``src``.
-    ``links``: ``src, dst, w`` with ``w = n / deg(src)``, hash-placed by
-    ``src`` when no source is hot; otherwise ``src, bucket, dst, w``
-    hash-placed by ``(src, bucket)``, where a hot source's rows are spread over
-    its buckets by target.
-    ``hot``: ``src, buckets`` of the hot sources (at most ``2P`` rows), or
-    ``None``.
+    ``links``: ``src, bucket, dst, w`` with ``w = n / deg(src)``, hash-placed
+    and sorted by ``(src, bucket)``.  A hot source's rows are spread over its
+    buckets by target; those of any other source are in bucket 0.
+    ``hot``: ``src, buckets`` of the hot sources (at most ``2P`` rows by
+    default).
+
+    It also holds the ranks of the newest round that later rounds build on.
     """
 
     out: DataFrame
     links: DataFrame
-    hot: DataFrame | None
+    hot: DataFrame
     partitions: int
     hot_degree: int
     total_edges: int
     persisted: list[DataFrame] = field(default_factory=list)
-
-    @property
-    def salted(self) -> bool:
-        return self.hot is not None
+    held_ranks: DataFrame | None = None
+    written_ranks: ScratchTable | None = None
+
+    def hold(self, ranks: DataFrame) -> DataFrame:
+        """Compute a round's ranks and persist them in place of the last persisted ones."""
+        ranks = ranks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        ranks.count()
+        if self.held_ranks is not None:
+            self.held_ranks.unpersist()
+        self.held_ranks = ranks
+        return ranks
+
+    def write(self, ranks: DataFrame) -> DataFrame:
+        """Write a round's ranks to reliable storage and drop those of earlier rounds."""
+        written = ScratchTable(ranks, "ranks")
+        self._drop_ranks()
+        self.written_ranks = written
+        return written.rows
+
+    def _drop_ranks(self) -> None:
+        if self.held_ranks is not None:
+            self.held_ranks.unpersist()
+            self.held_ranks = None
+        if self.written_ranks is not None:
+            self.written_ranks.remove()
+            self.written_ranks = None
 
     def release(self) -> None:
-        """Drop everything persisted for the rounds."""
+        """Drop everything kept for the rounds; ranks not written elsewhere by then are lost."""
+        self._drop_ranks()
         for df in self.persisted:
             df.unpersist()
         self.persisted.clear()
@@ -126,45 +152,38 @@ def prepare_links(
         out = out.persist(level)
         persisted.append(out)
 
-    total, max_deg = out.agg(F.sum("deg"), F.max("deg")).first()
-    total = int(total or 0)
-    max_deg = int(max_deg or 0)
+    total = int(out.agg(F.sum("deg")).first()[0] or 0)
     # each bucket holds at most half an average partition of link rows
     threshold = hot_degree if hot_degree is not None else max(1, -(-total // (2 * p)))
     out = out.withColumn("buckets", F.ceil(F.col("deg") / F.lit(threshold)).cast("int"))
     weight = (F.col("n") / F.col("deg")).alias("w")
 
-    hot = None
-    if max_deg > threshold:
-        # at most total / threshold sources are hot (2p by default): few enough to
-        # tag and weigh their rows without moving them
-        hot = out.where(F.col("buckets") > 1).select("src", "buckets", "deg")
-        if level is not None:
-            hot = hot.persist(level)
-            persisted.append(hot)
-        if total <= threshold * BROADCAST_SOURCES:
-            hot = hot.hint("broadcast")
-        tagged = pairs.join(hot, "src", "left")
-        hot_rows = tagged.where(F.col("buckets").isNotNull()).select(
-            "src",
-            F.pmod(F.xxhash64("dst"), F.col("buckets")).cast("int").alias("bucket"),
-            "dst",
-            weight,
-        )
-        # ordinary sources are shuffled by source for their degree: bounded per task
-        cold_rows = (
-            tagged.where(F.col("buckets").isNull())
-            .select("src", "dst", "n")
-            .join(out.select("src", "deg"), "src")
-            .select("src", F.lit(0).alias("bucket"), "dst", weight)
-        )
-        links = copartition(cold_rows.unionByName(hot_rows), "src", "bucket", partitions=p)
-        hot = hot.select("src", "buckets")
-        if total <= threshold * BROADCAST_SOURCES:
-            hot = hot.hint("broadcast")
-    else:
-        links = copartition(pairs, "src", partitions=p)
-        links = links.join(out.select("src", "deg"), "src").select("src", "dst", weight)
+    # at most total / threshold sources are hot (2p by default): few enough to
+    # tag and weigh their rows without moving them
+    hot = out.where(F.col("buckets") > 1).select("src", "buckets", "deg")
+    if level is not None:
+        hot = hot.persist(level)
+        persisted.append(hot)
+    few = total <= threshold * BROADCAST_SOURCES
+    tagged = pairs.join(hot.hint("broadcast") if few else hot, "src", "left")
+    hot_rows = tagged.where(F.col("buckets").isNotNull()).select(
+        "src",
+        F.pmod(F.xxhash64("dst"), F.col("buckets")).cast("int").alias("bucket"),
+        "dst",
+        weight,
+    )
+    # ordinary sources are shuffled by source for their degree: bounded per task
+    cold_rows = (
+        tagged.where(F.col("buckets").isNull())
+        .select("src", "dst", "n")
+        .join(out.select("src", "deg"), "src")
+        .select("src", F.lit(0).alias("bucket"), "dst", weight)
+    )
+    links = copartition(cold_rows.unionByName(hot_rows), "src", "bucket", partitions=p)
+    links = links.sortWithinPartitions("src", "bucket")
+    hot = hot.select("src", "buckets")
+    if few:
+        hot = hot.hint("broadcast")
     if level is not None:
         links = cache_links(links, level)
         persisted.append(links)
@@ -181,29 +200,20 @@ def rank_step(
 ) -> DataFrame:
     """One synchronous round: contributions ``rank * n / deg``, sum, damping.
 
-    Without hot sources the ranks meet the links where they lie, and the
-    contribution sum is the round's only link-sized shuffle.  With hot
-    sources each rank row of a hot source is repeated once per bucket (the
-    bucket counts come from a broadcast of at most ``2P`` rows) and shuffled
-    to the buckets, so no task holds more than a bucket of any source's
-    links.
+    Each source's rank row is repeated once per bucket (the bucket counts of
+    hot sources come from a broadcast of at most ``2P`` rows by default) and
+    shuffled to the links, so no task holds more than a bucket of any source's
+    links.  The contribution sum is the round's only link-sized shuffle.
     """
-    if links.salted:
-        spread = ranks.join(links.hot, ranks.node == links.hot.src, "left").select(
-            F.col("node").alias("src"),
-            F.explode(
-                F.sequence(F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - 1)
-            ).alias("bucket"),
-            "rank",
-        )
-        joined = links.links.join(spread.hint("shuffle_hash"), ["src", "bucket"])
-    else:
-        if links.partitions != _default_partitions(ranks):
-            # the previous round's sum is placed in the session's partition count;
-            # move the (node-sized) ranks next to the links, never the links
-            ranks = copartition(ranks, "node", partitions=links.partitions)
-        placed = ranks.select(F.col("node").alias("src"), "rank")
-        joined = links.links.join(placed.hint("shuffle_hash"), "src")
+    spread = ranks.join(links.hot, ranks.node == links.hot.src, "left").select(
+        F.col("node").alias("src"),
+        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("buckets"), F.lit(1)) - 1)).alias("bucket"),
+        "rank",
+    )
+    if links.partitions != _default_partitions(ranks):
+        # move the (node-sized) ranks next to the links, never the links
+        spread = copartition(spread, "src", "bucket", partitions=links.partitions)
+    joined = links.links.join(spread, ["src", "bucket"])
     contribs = joined.select(F.col("dst").alias("node"), (F.col("rank") * F.col("w")).alias("c"))
     summed = contribs.groupBy("node").agg(F.sum("c").alias("total"))
     return summed.select("node", (F.lit(base) + F.lit(damping) * F.col("total")).alias("rank"))
@@ -223,35 +233,22 @@ def run_rounds(
 
     Every round but the last is materialised before the next is planned, so
     each round plans and runs against a short lineage: the ranks are
-    persisted (the previous round's copy is dropped once the next one is
-    computed) and, every ``checkpoint_every`` rounds, checkpointed to reliable
+    persisted and, every ``checkpoint_every`` rounds, written to reliable
     storage instead, which bounds what a lost executor can force to be
-    recomputed.  ``on_round(k, ranks_k)`` replaces this with its own
-    materialisation, for example a checkpoint of every round.  The last
-    persisted copy is released with the links.
+    recomputed.  Earlier rounds' ranks are dropped on the way.
+    ``on_round(k, ranks_k)`` replaces this with its own materialisation, for
+    example a checkpoint of every round.  The last round is left to the
+    caller, who must use it before releasing ``links``.
     """
     if rounds < 0:
         raise ValueError("rounds must be non-negative")
-    if checkpoint_every:
-        checkpoint_root(ranks.sparkSession)
-    held: DataFrame | None = None
     for k in range(1, rounds + 1):
         ranks = rank_step(links, ranks, base, damping)
         if on_round is not None:
             ranks = on_round(k, ranks)
         elif k < rounds:
-            if checkpoint_every and k % checkpoint_every == 0:
-                ranks = ranks.checkpoint(eager=True)
-            else:
-                ranks = ranks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-                ranks.count()
-        if held is not None and k < rounds:
-            held.unpersist()
-            links.persisted.remove(held)
-            held = None
-        if k < rounds and ranks.is_cached:
-            held = ranks
-            links.persisted.append(ranks)
+            due = checkpoint_every and k % checkpoint_every == 0
+            ranks = links.write(ranks) if due else links.hold(ranks)
     return ranks
 
 
@@ -270,9 +267,9 @@ def pagerank(
 
     ``storage`` keeps the placed link rows for all rounds (``memory_and_disk``
     by default, ``memory`` or ``disk``); ``None`` re-derives them from the
-    edges in every round.  Whatever was persisted is released only after the
-    final ranks are checkpointed, so the returned DataFrame is complete and
-    independent of any cache.
+    edges in every round.  Whatever was kept for the rounds is released only
+    after the final ranks are written to reliable storage, so the returned
+    DataFrame is complete and independent of any cache.
     """
     links = prepare_links(edges, partitions=partitions, storage=storage, hot_degree=hot_degree)
     try:
@@ -284,12 +281,9 @@ def pagerank(
             damping=damping,
             checkpoint_every=checkpoint_every,
         )
-        if links.persisted:
-            checkpoint_root(edges.sparkSession)
-            ranks = ranks.checkpoint(eager=True)
+        return ScratchTable(ranks, "ranks").rows
     finally:
         links.release()
-    return ranks
 
 
 def rank_history(

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,3 +36,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder under the checkpoint directory."""
     return f"{checkpoint_root(spark)}/linkrank/{name}-{uuid.uuid4().hex}"
+
+
+class ScratchTable:
+    """Rows written to a new folder of their own under the checkpoint directory.
+
+    Reading them back cuts the lineage like a checkpoint, but the folder can be
+    removed as soon as nothing reads it any more.
+    """
+
+    def __init__(self, rows: DataFrame, name: str) -> None:
+        self._spark = rows.sparkSession
+        self._path = scratch_path(self._spark, name)
+        rows.write.parquet(self._path)
+        self.rows = self._spark.read.schema(rows.schema).parquet(self._path)
+
+    def remove(self) -> None:
+        context = self._spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(self._path)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)

@@ -2,11 +2,14 @@
 
 import random
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from linkrank.operators import graph
 from linkrank.operators.pagerank import pagerank, prepare_links, rank_history, rank_step, seed_ranks
+from linkrank.workspace import checkpoint_root
 
 # name, edges, {round: {node: rank}}; nodes not listed must be absent
 GOLDEN = [
@@ -90,7 +93,7 @@ def test_hot_sources_are_salted_into_bounded_buckets(spark):
     edges = [("hub", f"t{i}") for i in range(400)] + [(f"t{i}", "hub") for i in range(40)]
     links = prepare_links(spark.createDataFrame(edges, "src string, dst string"), storage="memory")
     try:
-        assert links.salted
+        assert [r.src for r in links.hot.collect()] == ["hub"]
         assert links.out.where("buckets > 1").count() <= 2 * links.partitions
         per_bucket = links.links.where("src = 'hub'").groupBy("bucket").count().collect()
         assert len(per_bucket) > 1
@@ -112,6 +115,15 @@ def test_thirty_rounds_with_checkpoints(spark):
     assert got == pytest.approx(want, rel=1e-12)
 
 
+def test_thirty_rounds_leave_only_their_result(spark):
+    root = Path(urlparse(checkpoint_root(spark)).path)
+    before = set(root.rglob("part-*"))
+    ranks = pagerank(_edges(spark, "ab ac bc ca cd da"), 30)
+    left = {p.parent for p in set(root.rglob("part-*")) - before}
+    assert left == {Path(urlparse(f).path).parent for f in ranks.inputFiles()}
+    assert ranks.count() == 4
+
+
 def test_history_has_every_round(spark):
     spec = "sx xa ab ba"
     hist = rank_history(_edges(spark, spec), 5)
@@ -130,25 +142,35 @@ def test_step_from_given_ranks(spark):
     assert got == pytest.approx({"b": 0.15 + 0.85, "c": 0.15 + 0.85})
 
 
-def test_one_exchange_per_round_when_links_are_cached(spark):
+def _plan_nodes(plan):
+    """Every operator of a physical plan as text, without those that once filled a cache."""
+    children = plan.children()
+    below = [node for i in range(children.size()) for node in _plan_nodes(children.apply(i))]
+    return [plan.simpleString(100), *below]
+
+
+@pytest.mark.parametrize("partitions", [None, 5])
+def test_a_round_moves_ranks_and_sums_but_no_links(spark, partitions):
     rnd = random.Random(3)
     edges = spark.createDataFrame(
         [(f"n{rnd.randrange(50)}", f"n{rnd.randrange(50)}") for _ in range(400)], "src string, dst string"
     )
-    links = prepare_links(edges, storage="memory_and_disk")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    links = prepare_links(edges, storage="memory_and_disk", partitions=partitions)
     try:
-        ranks = seed_ranks(links)
-        for _ in range(3):
-            ranks = rank_step(links, ranks)
-        plan = ranks._jdf.queryExecution().executedPlan().toString()
-        lines = plan.split("\n")
-        assert len(set(re.findall(r"Exchange hashpartitioning\(node#\d+, 8\), ENSURE_REQUIREMENTS, \[plan_id=(\d+)", plan))) == 3
-        # nothing moves the cached link rows: no exchange sits directly on a cache scan
-        for above, below in zip(lines, lines[1:]):
-            assert not ("Exchange" in above and "InMemoryTableScan" in below)
-        assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+        ranks = links.write(rank_step(links, seed_ranks(links)))  # as between two rounds
+        plan = _plan_nodes(rank_step(links, ranks)._jdf.queryExecution().executedPlan().executedPlan())
+        moved = [node for node in plan if node.startswith("Exchange")]
+        assert len(moved) == 2, plan
+        assert re.search(r"hashpartitioning\(node#\d+, 8\)", moved[0])
+        assert re.search(rf"hashpartitioning\(src#\d+, bucket#\d+, {partitions or 8}\)", moved[1])
+        # cached links are joined in the order they were sorted in once
+        assert sum(node.startswith("Sort ") for node in plan) == 1, plan
+        assert not any("Python" in node for node in plan)
     finally:
         links.release()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
 def test_degree_and_contributions(spark):
