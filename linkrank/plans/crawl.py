@@ -11,6 +11,7 @@ from linkrank.operators.pagerank import pagerank
 from linkrank.operators.stats import DISTINCT_RSD
 from linkrank.plans.sql import ranks_sql
 from linkrank.sources.tables import table
+from linkrank.streaming.jobs import update_current_links, update_link_table
 from linkrank.workspace import scratch_path
 
 CRAWL_ROUNDS = 10
@@ -49,15 +50,8 @@ CRAWL_LINK_EDGES_SQL = "SELECT DISTINCT * FROM crawl_edges WHERE dst_url IS NOT
 
 
 def crawl_link_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The link table of first and last sightings, built by upserting the log.
-
-    The log is merged as one batch into an empty table (sightings and links
-    written under the checkpoint directory); merging it again would add
-    nothing, as sightings already present are not new.
-    """
-    log = _log(spark, tables_dir)
-    sightings = _store(spark, crawl.merge_link_sightings(None, log), "crawl_sightings")
-    return _store(spark, crawl.merge_links(None, sightings), "crawl_links")
+    """The link table of first and last sightings, built by upserting the log as one batch."""
+    return update_link_table(_log(spark, tables_dir), scratch_path(spark, "crawl_links"))
 
 
 CRAWL_LINK_MERGE_SQL = """
@@ -69,9 +63,7 @@ FROM crawl_edges WHERE dst_url IS NOT NULL GROUP BY src_url, dst_url
 
 def crawl_current_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each page's links from its latest fetch, kept as a current-links table."""
-    pages, links = crawl.merge_current_links(None, None, _log(spark, tables_dir))
-    _store(spark, pages, "crawl_current_pages")
-    return _store(spark, links, "crawl_current_links")
+    return update_current_links(_log(spark, tables_dir), scratch_path(spark, "crawl_current_links"))
 
 
 CRAWL_CURRENT_LINKS_SQL = f"WITH {_FETCHES_SQL} SELECT * FROM cur"

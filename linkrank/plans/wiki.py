@@ -351,7 +351,7 @@ WIKI_PAGERANK_CATEGORY_SQL = ranks_sql(
 
 
 def wiki_pagerank_30_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Thirty rounds; lineage is cut by checkpoints every ten rounds."""
+    """Thirty rounds; writing each round's ranks keeps the plans short."""
     return pagerank(_edges(spark, tables_dir), 30, storage="memory_and_disk")
 
 
@@ -392,7 +392,7 @@ def wiki_dangling_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Round-5 ranked nodes without out-links, whose mass the ranking loses."""
     edges = _edges(spark, tables_dir)
     ranks = pagerank(edges, WIKI_ROUNDS)
-    sources = graph.valid_edges(edges).select(F.col("src").alias("node"))
+    sources = graph.valid_edges(edges).select(F.col("src").alias("node")).distinct()
     return ranks.join(sources, "node", "left_anti")
 
 
@@ -455,7 +455,8 @@ FROM ({WIKI_EDGES_BODY}) GROUP BY 1
 def wiki_rank_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-round ranks labelled with their shard of 30, stored one folder per shard."""
     ranks = pagerank(_edges(spark, tables_dir), WIKI_ROUNDS)
-    labelled = shard_by_key(ranks.select("node", "rank"), "node", 30)
+    # one task per shard writes its folder, instead of every task a file in each
+    labelled = shard_by_key(ranks.select("node", "rank"), "node", 30).repartition("shard")
     path = scratch_path(spark, "wiki_rank_shards")
     labelled.write.mode("errorifexists").partitionBy("shard").parquet(path)
     return spark.read.parquet(path).select("node", "rank", F.col("shard").cast("int"))

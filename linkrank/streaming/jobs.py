@@ -373,6 +373,46 @@ def crawl_in_degree_stream(
 # ------------------------------------------------------------------ crawl tables
 
 
+def update_link_table(batch: DataFrame, table_dir: str, batch_id: int | None = None) -> DataFrame:
+    """Upsert log rows into the table of first and last sightings kept in ``table_dir``.
+
+    Sightings (one link seen by one fetch) are kept per batch; only sightings
+    not seen in earlier batches change the link table, so repeated rows change
+    nothing and the result does not depend on batching.  Without a
+    ``batch_id`` the rows follow the last finished batch; a folder that does
+    not exist yet is an empty table.  One writer at a time.  Returns the
+    updated table.
+    """
+    spark = batch.sparkSession
+    sightings = BatchTable(f"{table_dir}/_sightings", SIGHTING_SCHEMA)
+    links = VersionedTable(f"{table_dir}/links", LINK_TABLE_SCHEMA)
+    if batch_id is None:
+        batch_id = links.next_id(spark)
+    sightings.write(crawl.merge_link_sightings(sightings.read_before(spark, batch_id), batch), batch_id)
+    added = spark.read.schema(SIGHTING_SCHEMA).parquet(f"{table_dir}/_sightings/batch={batch_id}")
+    links.write(crawl.merge_links(links.previous(spark, batch_id), added), batch_id)
+    return links.previous(spark, batch_id + 1)
+
+
+def update_current_links(batch: DataFrame, table_dir: str, batch_id: int | None = None) -> DataFrame:
+    """Replace the links of pages that log rows show newer fetches of, in ``table_dir``.
+
+    Late, older fetches change nothing.  ``batch_id`` and the folder are as in
+    :func:`update_link_table`.  Returns the updated table.
+    """
+    spark = batch.sparkSession
+    pages = VersionedTable(f"{table_dir}/_pages", PAGE_SCHEMA)
+    links = VersionedTable(f"{table_dir}/links", CURRENT_LINK_SCHEMA)
+    if batch_id is None:
+        batch_id = links.next_id(spark)
+    new_pages, new_links = crawl.merge_current_links(
+        pages.previous(spark, batch_id), links.previous(spark, batch_id), batch
+    )
+    pages.write(new_pages, batch_id)
+    links.write(new_links, batch_id)
+    return links.previous(spark, batch_id + 1)
+
+
 def crawl_link_merge_stream(
     spark: SparkSession,
     source: str,
@@ -383,20 +423,10 @@ def crawl_link_merge_stream(
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Upsert each batch into the link table of first and last sightings.
-
-    Sightings (one link seen by one fetch) are kept per batch; only sightings
-    not seen in earlier batches change the link table, so repeated and
-    replayed rows change nothing and the result does not depend on batching.
-    """
-    sightings = BatchTable(f"{table_dir}/_sightings", SIGHTING_SCHEMA)
-    links = VersionedTable(f"{table_dir}/links", LINK_TABLE_SCHEMA)
+    """Upsert each batch into the link table, see :func:`update_link_table`."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new = crawl.merge_link_sightings(sightings.read_before(spark, batch_id), batch)
-        sightings.write(new, batch_id)
-        added = spark.read.schema(SIGHTING_SCHEMA).parquet(f"{table_dir}/_sightings/batch={batch_id}")
-        links.write(crawl.merge_links(links.previous(spark, batch_id), added), batch_id)
+        update_link_table(batch, table_dir, batch_id)
 
     rows = stream_files(
         spark, source, CRAWL_SCHEMA, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
@@ -415,15 +445,9 @@ def crawl_current_links_stream(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep each page's links from its newest fetch; late, older fetches change nothing."""
-    pages = VersionedTable(f"{table_dir}/_pages", PAGE_SCHEMA)
-    links = VersionedTable(f"{table_dir}/links", CURRENT_LINK_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new_pages, new_links = crawl.merge_current_links(
-            pages.previous(spark, batch_id), links.previous(spark, batch_id), batch
-        )
-        pages.write(new_pages, batch_id)
-        links.write(new_links, batch_id)
+        update_current_links(batch, table_dir, batch_id)
 
     rows = stream_files(
         spark, source, CRAWL_SCHEMA, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger

@@ -67,14 +67,18 @@ class VersionedTable:
         noted = df.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("finished"))
         noted.write.mode("overwrite").parquet(f"{self.root}/_finished/batch={batch_id}")
 
-    def latest(self, spark: SparkSession) -> DataFrame:
-        """The newest finished version, empty or not; empty before the first batch."""
+    def next_id(self, spark: SparkSession) -> int:
+        """The id of the batch that follows the newest finished version."""
         try:
             finished = spark.read.schema("finished long").parquet(f"{self.root}/_finished")
         except AnalysisException:
-            return spark.createDataFrame([], self.schema)
-        newest = finished.agg(F.max("finished")).first()[0]
-        return spark.read.schema(self.schema).parquet(self._path(newest))
+            return 0
+        return finished.agg(F.max("finished")).first()[0] + 1
+
+    def latest(self, spark: SparkSession) -> DataFrame:
+        """The newest finished version, empty or not; empty before the first batch."""
+        newest = self.previous(spark, self.next_id(spark))
+        return spark.createDataFrame([], self.schema) if newest is None else newest
 
 
 class SeenRows:

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from linkrank.operators import crawl
+from linkrank.streaming.jobs import update_current_links, update_link_table
 
 T0 = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
 
@@ -76,6 +77,15 @@ def test_link_merge_is_idempotent_and_order_free(spark, log):
     assert row[4] == 1  # three rows of one fetch count as one sighting
 
 
+def test_batches_update_tables_in_place(log, tmp_path):
+    for ids in ([6, 3], [1, 2, 4, 5], [1, 2, 4, 5]):  # the last batch is loaded twice
+        batch = log.where(log.crawl_id.isin(ids))
+        links = update_link_table(batch, str(tmp_path / "links"))
+        current = update_current_links(batch, str(tmp_path / "current"))
+    assert sorted(map(tuple, links.collect())) == sorted(map(tuple, crawl.link_table(log).collect()))
+    assert sorted(map(tuple, current.collect())) == sorted(map(tuple, crawl.current_links(log).collect()))
+
+
 def test_daily_activity_and_status(log):
     (day,) = [r for r in crawl.daily_activity(log).collect() if r.day == dt.date(2026, 1, 5)]
     assert (day.n_fetches, day.n_links, day.n_failed) == (3, 4, 1)
