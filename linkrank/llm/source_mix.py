@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.workspace import checkpoint_root
+from linkrank.workspace import ScratchTable, checkpoint_root
 
 #: What stands for a null source, language or topic.
 MISSING = "(none)"
@@ -87,17 +87,22 @@ def raked_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: fl
     return cells.join(weights, list(targets), "left").fillna(0.0, ["weight"]).select(*targets, "words", "weight")
 
 
-def _decided(documents: DataFrame, targets: dict[str, DataFrame] | None, topic: Column | None, powers: dict[str, float], seed: int) -> DataFrame:
-    """Every row whole in ``document``, beside its cell, words, weight, probability and lot."""
-    checkpoint_root(documents.sparkSession)
+def _labelled(documents: DataFrame, topic: Column | None, *others: Column) -> DataFrame:
+    """Id, cell and number of words of every row, beside the columns ``others``."""
     kind = text_kind(F.coalesce("text", F.lit(""))) if topic is None else topic
-    labelled = documents.select(
-        F.struct("*").alias("document"),
+    return documents.select(
+        *others,
+        "doc_id",
         F.coalesce("source", F.lit(MISSING)).alias("source"),
         F.coalesce("lang", F.lit(MISSING)).alias("lang"),
         F.coalesce(kind, F.lit(MISSING)).alias("topic"),
         n_words(F.col("text")).cast("long").alias("words"),
     )
+
+
+def _decided(labelled: DataFrame, targets: dict[str, DataFrame] | None, powers: dict[str, float], seed: int) -> DataFrame:
+    """Every labelled row beside its weight, its probability and whether it is chosen."""
+    checkpoint_root(labelled.sparkSession)
     cells = labelled.groupBy(*DIMENSIONS).agg(F.sum("words").alias("words")).checkpoint()
     goals = {d: (targets or {}).get(d) for d in DIMENSIONS}
     goals = {d: tempered_targets(cells, d, powers[d]) if g is None else g for d, g in goals.items()}
@@ -107,7 +112,7 @@ def _decided(documents: DataFrame, targets: dict[str, DataFrame] | None, topic:
     weights = weights.select(*DIMENSIONS, "weight", probability.alias("probability")).checkpoint()
     if weights.count() <= BROADCAST_CELLS:  # then documents need no shuffle
         weights = weights.hint("broadcast")
-    draw = F.pmod(F.xxhash64("document.doc_id", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
     return (
         labelled.join(weights, DIMENSIONS, "left")
         .fillna(0.0, ["weight", "probability"])
@@ -138,8 +143,10 @@ def mix_sources(
     with its source, language and topic if other texts there have words, else
     left out.  Rows that repeat an id share its lot within a cell.
     """
-    decided = _decided(documents, targets, topic, powers, seed)
-    return decided.select("document.doc_id", *DIMENSIONS, "words", "weight", "probability", "chosen")
+    # texts are read once; all else works on their labels
+    labelled = ScratchTable(_labelled(documents, topic), "labels").rows
+    decided = _decided(labelled, targets, powers, seed)
+    return decided.select("doc_id", *DIMENSIONS, "words", "weight", "probability", "chosen")
 
 
 def chosen_documents(
@@ -150,4 +157,5 @@ def chosen_documents(
     seed: int = 0,
 ) -> DataFrame:
     """The rows of ``documents`` that :func:`mix_sources` chooses, as they are."""
-    return _decided(documents, targets, topic, powers, seed).where("chosen").select("document.*")
+    labelled = _labelled(documents, topic, F.struct("*").alias("document"))
+    return _decided(labelled, targets, powers, seed).where("chosen").select("document.*")
