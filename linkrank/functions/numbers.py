@@ -11,36 +11,12 @@ double wins.  Everything is a built-in expression evaluated in the JVM.
 
 from __future__ import annotations
 
-import math
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_DIGITS = 17
 
 
-def format_jvm_double(x: float) -> str:
-    """Python counterpart of :func:`with_jvm_double_text`, for checks and small tools."""
-    if math.isnan(x):
-        return "NaN"
-    if math.isinf(x):
-        return "Infinity" if x > 0 else "-Infinity"
-    if x == 0.0:
-        return "-0.0" if math.copysign(1.0, x) < 0 else "0.0"
-    sign, digits, exponent = Decimal(repr(x)).as_tuple()
-    text = "".join(str(d) for d in digits).rstrip("0") or "0"
-    point = len(digits) + exponent
-    prefix = "-" if sign else ""
-    if 1e-3 <= abs(x) < 1e7:
-        if point <= 0:
-            return f"{prefix}0.{'0' * -point}{text}"
-        whole = text[:point].ljust(point, "0")
-        frac = text[point:] or "0"
-        return f"{prefix}{whole}.{frac}"
-    return f"{prefix}{text[0]}.{text[1:] or '0'}E{point - 1}"
-
-
 def _shortest_scientific(x: Column) -> Column:
     candidates = [F.format_string(f"%.{p}e", x) for p in range(MAX_DIGITS)]
     return F.coalesce(*[F.when(c.cast("double") == x, c) for c in candidates])

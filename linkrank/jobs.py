@@ -2,9 +2,8 @@
 
 Each job reads link lines (text files by default, or a Parquet line table),
 cleans them in its dialect, ranks for a fixed number of rounds and writes the
-ranks as text into a folder that must not exist yet.  The written ranks are
-returned, read back from the output, so the caller sees exactly what was
-saved.
+ranks as text into a folder that must not exist yet.  The ranks are also
+returned, from the table they were written from.
 """
 
 from __future__ import annotations
@@ -42,8 +41,11 @@ def read_lines(spark: SparkSession, location: str, input_format: str = "text") -
 
 
 def read_written_ranks(spark: SparkSession, output_dir: str) -> DataFrame:
-    """``node, rank`` read back from a folder of ``(node,rank)`` part files."""
-    return parse_rank_lines(spark.read.text(output_dir)).select("node", "rank")
+    """``node, rank`` read back from a folder of ``(node,rank)`` part files.
+
+    Only a line feed ends a line, so a node may hold carriage returns.
+    """
+    return parse_rank_lines(spark.read.text(output_dir, lineSep="\n")).select("node", "rank")
 
 
 def web_pagerank_job(
@@ -65,7 +67,7 @@ def web_pagerank_job(
     edges = web_edges(read_lines(spark, input_location, input_format))
     ranks = pagerank(edges, rounds, storage=_link_storage(cached))
     write_ranks(ranks, output_dir)
-    return read_written_ranks(spark, output_dir)
+    return ranks
 
 
 def wiki_pagerank_job(
@@ -83,10 +85,9 @@ def wiki_pagerank_job(
     """Rank a wiki link dump and save ``(node,rank)`` text, or return the ranks.
 
     ``partitions`` places links and ranks by node into that many partitions.
-    With ``shard_output`` the output has exactly ``partitions`` part files and
-    a node's line sits in the part file of its JVM-hash shard.  Without an
-    ``output_dir`` the complete ranks are returned to the caller instead of
-    written (checkpointed first when cached, so they outlive the cache).
+    With ``shard_output`` a node's line sits in the part file of its JVM-hash
+    shard, one file for each of the ``partitions`` shards that holds a node.
+    Without an ``output_dir`` the ranks are only returned.
     """
     edges = wiki_edges(read_lines(spark, input_pattern, input_format), keep_prefixes)
     ranks = pagerank(
@@ -103,7 +104,7 @@ def wiki_pagerank_job(
         write_ranks_by_shard(ranks, output_dir, partitions)
     else:
         write_ranks(ranks, output_dir)
-    return read_written_ranks(spark, output_dir)
+    return ranks
 
 
 def collect_ranks(ranks: DataFrame) -> list:
@@ -113,7 +114,7 @@ def collect_ranks(ranks: DataFrame) -> list:
 
 def part_file_nodes(spark: SparkSession, output_dir: str) -> DataFrame:
     """``part, node`` for a written rank folder: which part file holds each node."""
-    lines = spark.read.text(output_dir).select(
+    lines = spark.read.text(output_dir, lineSep="\n").select(
         F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1).cast("int").alias("part"),
         "value",
     )

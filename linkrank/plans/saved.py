@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.numbers import with_rank_text_line
-from linkrank.jobs import WIKI_ROUNDS, read_written_ranks
+from linkrank.jobs import WIKI_ROUNDS
 from linkrank.operators import cleaning, graph
 from linkrank.operators.pagerank import prepare_links, rank_step, run_rounds
 from linkrank.plans.sql import SAVED_RANKS_BODY, WIKI_EDGES_BODY, rank_ctes
 from linkrank.sources.lines import read_line_table
 from linkrank.sources.rank_text import read_saved_ranks, torn_rank_lines, write_ranks
 from linkrank.sources.tables import table, table_path
-from linkrank.workspace import scratch_path
+from linkrank.workspace import ScratchTable, scratch_path
 
 SAVED_ROUND = 3
 
@@ -141,7 +141,7 @@ def wiki_pagerank_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     The last saved round is the greatest ``round=R`` that is complete: its part
     files are numbered without a gap and are no fewer than those of the round
     before.  The remaining rounds run over the wiki edges and the final ranks are written
-    as ``(node,rank)`` text to a new folder and read back.
+    as ``(node,rank)`` text to a new folder and returned.
     """
     saved = _saved(spark, tables_dir)
     last = last_complete_round(table(spark, tables_dir, "rank_lines"))
@@ -150,12 +150,11 @@ def wiki_pagerank_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     start = saved.where(F.col("round") == last).select("node", "rank")
     links = prepare_links(_wiki_edges(spark, tables_dir), storage="memory_and_disk")
     try:
-        ranks = run_rounds(links, start, max(WIKI_ROUNDS - last, 0))
-        path = scratch_path(spark, "wiki_pagerank_resume")
-        write_ranks(ranks, path)
+        ranks = ScratchTable(run_rounds(links, start, max(WIKI_ROUNDS - last, 0)), "ranks").rows
     finally:
         links.release()
-    return read_written_ranks(spark, path)
+    write_ranks(ranks, scratch_path(spark, "wiki_pagerank_resume"))
+    return ranks
 
 
 WIKI_PAGERANK_RESUME_SQL = _resume_sql(WIKI_ROUNDS - SAVED_ROUND)

@@ -140,7 +140,7 @@ GROUP BY v.number_form, v.n_spellings
 
 
 def web_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten-round ranks, saved as ``(node,rank)`` text and read back."""
+    """Ten-round ranks, saved as ``(node,rank)`` text and returned."""
     return web_pagerank_job(
         spark,
         table_path(tables_dir, "web_lines"),

@@ -281,7 +281,7 @@ SELECT node, n_links FROM c WHERE n_links >= {HEAVY_SHARE} * (SELECT count(*) FR
 
 
 def wiki_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Five-round ranks, saved as ``(node,rank)`` text and read back."""
+    """Five-round ranks, saved as ``(node,rank)`` text and returned."""
     return wiki_pagerank_job(
         spark,
         table_path(tables_dir, "wiki_lines"),

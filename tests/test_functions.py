@@ -1,14 +1,37 @@
 """Column functions: JVM string hash and shards, JVM double text, URL hosts."""
 
+import math
 import random
 import struct
+from decimal import Decimal
 
 import pytest
 
 from linkrank.functions.hashing import jvm_string_hash, shard_of
-from linkrank.functions.numbers import format_jvm_double, with_jvm_double_text
+from linkrank.functions.numbers import with_jvm_double_text
 from linkrank.functions.urls import url_host
 
+def format_jvm_double(x: float) -> str:
+    """What ``with_jvm_double_text`` should give for ``x``."""
+    if math.isnan(x):
+        return "NaN"
+    if math.isinf(x):
+        return "Infinity" if x > 0 else "-Infinity"
+    if x == 0.0:
+        return "-0.0" if math.copysign(1.0, x) < 0 else "0.0"
+    sign, digits, exponent = Decimal(repr(x)).as_tuple()
+    text = "".join(str(d) for d in digits).rstrip("0") or "0"
+    point = len(digits) + exponent
+    prefix = "-" if sign else ""
+    if 1e-3 <= abs(x) < 1e7:
+        if point <= 0:
+            return f"{prefix}0.{'0' * -point}{text}"
+        whole = text[:point].ljust(point, "0")
+        frac = text[point:] or "0"
+        return f"{prefix}{whole}.{frac}"
+    return f"{prefix}{text[0]}.{text[1:] or '0'}E{point - 1}"
+
+
 # key, String.hashCode(), shard of 30, shard of 337
 SHARDS = [
     ("", 0, 0, 0),

@@ -43,14 +43,15 @@ def test_pattern_without_match_fails(spark, scratch):
 def test_rank_text_round_trip_and_refusal(spark, scratch):
     # made-up ranks; node ids with commas and parentheses as in article titles
     ranks = spark.createDataFrame(
-        [("paris,_texas_(film)", 1e7), ("a", 0.15000000000000002), ("(x),", 2.5)], "node string, rank double"
+        [("paris,_texas_(film)", 1e7), ("a", 0.15000000000000002), ("(x),", 2.5), ("a\rb", 0.5)],
+        "node string, rank double",
     )
     out = f"{scratch}/ranks"
     write_ranks(ranks, out)
     lines = {r.value for r in spark.read.text(out).collect()}
     assert "(paris,_texas_(film),1.0E7)" in lines
     back = {r.node: r.rank for r in read_written_ranks(spark, out).collect()}
-    assert back == {"paris,_texas_(film)": 1e7, "a": 0.15000000000000002, "(x),": 2.5}
+    assert back == {"paris,_texas_(film)": 1e7, "a": 0.15000000000000002, "(x),": 2.5, "a\rb": 0.5}
     with pytest.raises(PySparkException):
         write_ranks(ranks, out)
 
@@ -89,6 +90,14 @@ def test_web_job_ranks_and_writes(spark, scratch):
         web_pagerank_job(spark, src, f"{scratch}/out")
 
 
+def test_job_returns_nodes_with_any_character(spark, scratch):
+    # made-up titles that hold line breaks, as only a table of lines can carry them
+    rows = [("f", 1, "a\rb\tc\nd"), ("f", 2, "c\nd\ta\rb")]
+    spark.createDataFrame(rows, "file_name string, line_no long, value string").write.parquet(f"{scratch}/odd_lines")
+    ranks = wiki_pagerank_job(spark, f"{scratch}/odd_lines", f"{scratch}/odd_out", input_format="parquet")
+    assert {r.node: round(r.rank, 9) for r in ranks.collect()} == {"a\rb": 1.0, "c\nd": 1.0}
+
+
 def test_partitioned_output_has_one_part_file_per_shard(spark, scratch):
     body = "".join(f"Page_{i}\tpage_{(i * 7) % 400}\nPage_{i}\tPAGE_{(i * 3) % 400}\n" for i in range(400))
     src = _text_lines(spark, scratch, "wiki", body)
