@@ -192,12 +192,14 @@ def training_segments(documents: DataFrame, per_language: int = 1000, segments_e
     labelled = documents.where("lang is not null and text is not null").select("lang", F.col("text").cast("binary").alias("data"))
     shares = labelled.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
     lot = F.pmod(F.xxhash64("data"), F.lit(1 << 30)) / float(1 << 30)
-    sample = labelled.join(shares, "lang").where(lot < F.col("share"))
     spots = F.transform(
         F.sequence(F.lit(1), F.lit(segments_each)),
         lambda i: F.substring("data", (F.pmod(F.xxhash64("data", i), F.greatest(F.octet_length("data") - length, F.lit(0)) + 1) + 1).cast("int"), F.lit(length)),
     )
-    return sample.select("lang", F.explode(spots).alias("segment")).where(F.length("segment") > 0)
+    # segments are cut first, so that no whole text is shuffled
+    cut = labelled.select("lang", lot.alias("lot"), spots.alias("segments"))
+    sample = cut.join(shares, "lang").where(F.col("lot") < F.col("share"))
+    return sample.select("lang", F.explode("segments").alias("segment")).where(F.length("segment") > 0)
 
 
 def learn_languages(documents: DataFrame, **settings: int) -> Network:
