@@ -40,8 +40,8 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def balanced_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Sample documents so that large sources, languages and kinds of text weigh less."""
-    return chosen_documents(docs)
+    """Keep two thirds of all words, sampled so that large sources and languages weigh less."""
+    return chosen_documents(docs, share=2 / 3)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

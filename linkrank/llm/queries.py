@@ -59,8 +59,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which documents a mix with flattened sources, languages and kinds of text takes."""
-    return mix_sources(table(spark, tables_dir, "documents"))
+    """Which documents a mix of two thirds of all words with flattened sources, languages and kinds of text takes."""
+    return mix_sources(table(spark, tables_dir, "documents"), share=2 / 3)
 
 
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

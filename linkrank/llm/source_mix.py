@@ -3,6 +3,8 @@
 The words of a corpus are counted per cell (one combination of source,
 language, topic).  Cell weights are then raked: scaled so that one dimension's
 totals meet their targets, then the next one's, over and over, until all agree.
+A stated share of all words is kept, and no cell more than once: where a rare
+value has too few words for its target, it is kept whole and the others fill up.
 Each document is kept with its cell's calibrated probability.
 """
 
@@ -18,6 +20,8 @@ MISSING = "(none)"
 DIMENSIONS = ["source", "lang", "topic"]
 #: By default, large sources and languages weigh less and topics keep their shares.
 FLATTENING = {"source": 0.7, "lang": 0.7, "topic": 1.0}
+#: By default, the share of words that is kept.
+KEPT_SHARE = 0.4
 #: Up to so many cells, their weights are sent to every task (a few MB).
 BROADCAST_CELLS = 50_000
 #: Rounds of raking between two checks of the targets.
@@ -53,9 +57,30 @@ def tempered_targets(cells: DataFrame, dimension: str, power: float) -> DataFram
     return totals.join(totals.agg(F.sum("share").alias("all")).hint("broadcast")).select("value", (F.col("share") / F.col("all")).alias("share"))
 
 
-def raked_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3, most_rounds: int = 60) -> DataFrame:
+def _within_reach(known: DataFrame, dimension: str, kept: float) -> DataFrame:
+    """``known`` with a dimension's goals in words: ``kept`` in all, and for no value more than it has."""
+    goal = F.col(f"goal_{dimension}")
+    totals = known.groupBy(dimension, goal).agg(F.sum("words").alias("has")).checkpoint()
+    scale, whole = kept, -1
+    while True:  # values kept whole leave more to the others, which may then be kept whole too
+        short = F.col("has") <= goal * scale
+        now = totals.agg(F.count_if(short).alias("n"), F.sum(F.when(short, F.col("has"))).alias("has"), F.sum(F.when(~short, goal)).alias("open")).first()
+        if now.n == whole or not now.open:
+            break
+        scale, whole = (kept - (now.has or 0)) / now.open, now.n
+    reached = F.when(short, F.col("has")).otherwise(goal * scale)
+    return known.drop(f"goal_{dimension}").join(totals.select(dimension, reached.alias(f"goal_{dimension}")), dimension)
+
+
+def raked_weights(
+    cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3, most_rounds: int = 60, share: float | None = None
+) -> DataFrame:
     """``cells`` with a ``weight`` by which their words meet all ``targets``.
 
+    With a ``share``, weights are such that this share of the words is kept
+    when each cell is kept in proportion to its weight, and whole from 1 on.
+    Values with too few words for their target are then kept whole.
+
     ``cells`` has one row per combination of the dimensions and its number of
     ``words``; ``targets`` maps each dimension to its ``value, share``.  A
     value without a target, or with a target of 0, weighs 0.  Targets of values
@@ -70,12 +95,19 @@ def raked_weights(cells: DataFrame, targets: dict[str, DataFrame], tolerance: fl
         total = present.agg(F.sum("share").alias("all")).hint("broadcast")
         goal = present.join(total).select(F.col("value").alias(dimension), (F.col("share") / F.col("all")).alias(f"goal_{dimension}"))
         known = known.join(goal, dimension)
-    known = known.withColumn("weight", F.lit(1.0)).checkpoint()
+    known = known.withColumn("weight", F.lit(1.0 if share is None else share)).checkpoint()
+    counted = F.col("weight")
+    if share is not None:
+        counted = F.least(counted, F.lit(1.0))
+        kept = share * (known.agg(F.sum("words")).first()[0] or 0)
+        for dimension in targets:
+            known = _within_reach(known, dimension, kept)
+        known = known.checkpoint()
     gaps = [f"gap_{d}" for d in targets]
     for _ in range(0, most_rounds, ROUNDS_AT_ONCE):
         for _ in range(ROUNDS_AT_ONCE):
             for dimension in targets:
-                now = F.sum(F.col("words") * F.col("weight")).over(Window.partitionBy(dimension))
+                now = F.sum(F.col("words") * counted).over(Window.partitionBy(dimension))
                 known = known.withColumn(f"gap_{dimension}", F.col(f"goal_{dimension}") / now)
                 known = known.withColumn("weight", F.col("weight") * F.col(f"gap_{dimension}"))
         known = known.checkpoint()
@@ -100,16 +132,14 @@ def _labelled(documents: DataFrame, topic: Column | None, *others: Column) -> Da
     )
 
 
-def _decided(labelled: DataFrame, targets: dict[str, DataFrame] | None, powers: dict[str, float], seed: int) -> DataFrame:
+def _decided(labelled: DataFrame, targets: dict[str, DataFrame] | None, powers: dict[str, float], seed: int, share: float) -> DataFrame:
     """Every labelled row beside its weight, its probability and whether it is chosen."""
     checkpoint_root(labelled.sparkSession)
     cells = labelled.groupBy(*DIMENSIONS).agg(F.sum("words").alias("words")).checkpoint()
     goals = {d: (targets or {}).get(d) for d in DIMENSIONS}
     goals = {d: tempered_targets(cells, d, powers[d]) if g is None else g for d, g in goals.items()}
-    weights = raked_weights(cells, goals).drop("words")
-    weights = weights.join(weights.agg(F.max("weight").alias("most")).hint("broadcast"))
-    probability = F.when(F.col("most") > 0, F.col("weight") / F.col("most")).otherwise(0.0)
-    weights = weights.select(*DIMENSIONS, "weight", probability.alias("probability")).checkpoint()
+    weights = raked_weights(cells, goals, share=share)
+    weights = weights.select(*DIMENSIONS, "weight", F.least("weight", F.lit(1.0)).alias("probability")).checkpoint()
     if weights.count() <= BROADCAST_CELLS:  # then documents need no shuffle
         weights = weights.hint("broadcast")
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
@@ -126,15 +156,18 @@ def mix_sources(
     topic: Column | None = None,
     powers: dict[str, float] = FLATTENING,
     seed: int = 0,
+    share: float = KEPT_SHARE,
 ) -> DataFrame:
     """Choose documents so that their words meet targets by source, language and topic.
 
     ``documents`` has ``doc_id, text, lang, source``; ``topic`` defaults to
     :func:`text_kind`.  ``targets`` may map ``source``, ``lang`` and ``topic``
     to wanted shares (``value, share``); a dimension without one gets its
-    present shares to its power in ``powers`` (1 holds them, below 1 flattens).  The greatest weight keeps all of
-    its documents and the others are kept in proportion, so the mix is met in
-    expectation and no document comes twice.
+    present shares to its power in ``powers`` (1 holds them, below 1 flattens).
+    About ``share`` of the words with targets is kept, and the mix is met in
+    expectation.  No document comes twice, so a value with too few words for
+    its target is kept whole and falls short of it; a smaller ``share`` lets
+    more values meet theirs.
 
     Returns one row per input row: ``doc_id``, ``source``, ``lang``, ``topic``,
     ``words``, ``weight``, ``probability`` and ``chosen``.  The choice depends
@@ -145,7 +178,7 @@ def mix_sources(
     """
     # texts are read once; all else works on their labels
     labelled = ScratchTable(_labelled(documents, topic), "labels").rows
-    decided = _decided(labelled, targets, powers, seed)
+    decided = _decided(labelled, targets, powers, seed, share)
     return decided.select("doc_id", *DIMENSIONS, "words", "weight", "probability", "chosen")
 
 
@@ -155,7 +188,8 @@ def chosen_documents(
     topic: Column | None = None,
     powers: dict[str, float] = FLATTENING,
     seed: int = 0,
+    share: float = KEPT_SHARE,
 ) -> DataFrame:
     """The rows of ``documents`` that :func:`mix_sources` chooses, as they are."""
     labelled = _labelled(documents, topic, F.struct("*").alias("document"))
-    return _decided(labelled, targets, powers, seed).where("chosen").select("document.*")
+    return _decided(labelled, targets, powers, seed, share).where("chosen").select("document.*")

@@ -52,6 +52,21 @@ def test_chosen_documents_meet_targets(spark):
         assert max(counts) / sum(counts) == pytest.approx(0.5, abs=0.02)
 
 
+def test_rare_source_leaves_the_others_whole(spark):
+    common = spark.range(20_000).select(
+        F.col("id").alias("doc_id"),
+        F.lit("some words of made up text that make a line of prose").alias("text"),
+        F.lit("en").alias("lang"),
+        F.when(F.col("id") % 4 > 0, "big").otherwise("small").alias("source"),
+    )
+    rare = spark.createDataFrame([(-1, "some words of made up text that make a line of prose", "en", None)], "doc_id long, text string, lang string, source string")
+    got = mix_sources(common.union(rare), share=0.6)
+    kept = {r.source: r.kept for r in got.groupBy("source").agg(F.avg(F.col("chosen").cast("int")).alias("kept")).collect()}
+    assert kept["(none)"] == 1
+    assert 0.75 * kept["big"] + 0.25 * kept["small"] == pytest.approx(0.6, abs=0.02)
+    assert kept["big"] < kept["small"] < 1
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b", None, None), (1, "a b", None, None), (2, None, "en", "s"), (3, "", "en", "s"), (None, "c d e", "en", "s"), (5, "  ", "xx", "t")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
