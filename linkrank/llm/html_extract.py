@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,6 +44,24 @@ BLOCKS = frozenset(
 #: Elements without content.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+#: What a page's head may hold; anything else ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+#: Parts of tables, and elements that no end of an element outside of them reaches into.
+TABLE_PARTS = frozenset("caption tbody tfoot thead tr".split())
+CELLS = frozenset("button caption table td th".split())
+_IN_LISTS = (BLOCKS | LEFT_OUT) - frozenset("address div p li dd dt".split()) | {"td", "th"}
+_TABLE = frozenset(["table"])
+_ENDS_P = (BLOCKS - TABLE_PARTS) | (LEFT_OUT - RAW - {"button", "canvas", "math", "object", "select", "svg"})
+_ALL_BLOCKS = BLOCKS | _ENDS_P | {"td", "th"}
+#: Elements that end where another begins, and what keeps them open.
+_ENDED = {
+    "li": [("li", _IN_LISTS)],
+    **dict.fromkeys(("dd", "dt"), [("dd", _IN_LISTS), ("dt", _IN_LISTS)]),
+    **dict.fromkeys(("td", "th"), [("td", _TABLE), ("th", _TABLE)]),
+    "tr": [("tr", _TABLE)],
+    **dict.fromkeys(("tbody", "tfoot", "thead"), [(part, _TABLE) for part in ("tbody", "tfoot", "thead", "tr")]),
+}
+
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)""", re.DOTALL)
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
@@ -56,6 +75,49 @@ def _left_out(name: str, attributes: str) -> bool:
     return not LEFT_OUT_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
 
 
+class _OpenElements:
+    """The elements open at a place of a page, with the ends that HTML lets authors leave out."""
+
+    def __init__(self) -> None:
+        self.names: list[str] = []
+        self.count: Counter[str] = Counter()
+        self.hidden: int | None = None  # where the left-out element stands among the names
+
+    def begin(self, name: str) -> None:
+        """End what the start of an element ends."""
+        if self.count["head"] and name not in IN_HEAD:
+            self.end("head", frozenset())
+        for ended, bounds in _ENDED.get(name, ()):
+            self.end(ended, bounds)
+        if name in _ENDS_P:
+            self.end("p", CELLS)
+
+    def add(self, name: str) -> None:
+        self.names.append(name)
+        self.count[name] += 1
+
+    def end(self, name: str, bounds: frozenset[str]) -> None:
+        """End the innermost element ``name`` and all in it, unless one of ``bounds`` lies between."""
+        if not self.count[name]:
+            return
+        for i in range(len(self.names) - 1, -1, -1):
+            if self.names[i] == name:
+                self.count.subtract(self.names[i:])
+                del self.names[i:]
+                if self.hidden is not None and i <= self.hidden:
+                    self.hidden = None
+                return
+            if self.names[i] in bounds:
+                return
+
+    def close(self, name: str) -> None:
+        """End what a closing tag ends; that of text markup ends no block."""
+        if name in TABLE_PARTS or name in ("td", "th"):
+            self.end(name, _TABLE)
+        else:
+            self.end(name, CELLS if name in _ALL_BLOCKS or name in LEFT_OUT else _ALL_BLOCKS)
+
+
 def stripped_lines(page: str) -> tuple[list[str], list[bool]]:
     """A page's blocks of text in order, and for each if it lies in an article.
 
@@ -65,44 +127,43 @@ def stripped_lines(page: str) -> tuple[list[str], list[bool]]:
     lines: list[str] = []
     inside: list[bool] = []
     parts: list[str] = []
-    articles = 0
+    opened = _OpenElements()
 
     def end_line(gap: int = 0) -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         for line in [text] * bool(text) + [""] * gap:
             lines.append(line)
-            inside.append(articles > 0)
+            inside.append(opened.count["article"] + opened.count["main"] > 0)
 
-    at, skipped, depth = 0, "", 0
+    at = 0
     while match := _TAG.search(page, at):
-        if not skipped:
+        if opened.hidden is None:
             parts.append(page[at : match.start()])
         at = match.end()
         closing, name, attributes = (match[1], match[2], match[3]) if match[2] else (match[4], match[5], match[6])
         if not name:
             continue
         name = name.lower()
-        if skipped:
-            if name == skipped and not attributes.endswith("/"):
-                depth += -1 if closing else 1
-                if not depth:
-                    skipped = ""
-            continue
-        if not closing and _left_out(name, attributes):
-            end_line(WINDOW_LINES)
-            if name in RAW:
-                end = re.compile(rf"</{name}\b[^>]*>?", re.IGNORECASE).search(page, at)
-                at = end.end() if end else len(page)
-            elif not attributes.endswith("/"):
-                skipped, depth = name, 1
-        elif name in BLOCKS:
+        if name in BLOCKS:
             end_line()
-            if name in ("article", "main"):
-                articles = max(0, articles + (-1 if closing else 1))
         elif name in ("br", "td", "th"):
             parts.append(" ")
-    if not skipped:
+        if closing:
+            opened.close(name)
+            continue
+        opened.begin(name)
+        left_out = opened.hidden is None and _left_out(name, attributes)
+        if left_out:
+            end_line(WINDOW_LINES)
+        if name in RAW:
+            end = re.compile(rf"</{name}\b[^>]*>?", re.IGNORECASE).search(page, at)
+            at = end.end() if end else len(page)
+        elif name not in EMPTY and not attributes.endswith("/"):
+            if left_out:
+                opened.hidden = len(opened.names)
+            opened.add(name)
+    if opened.hidden is None:
         parts.append(page[at:])
     end_line()
     return lines, inside

@@ -24,6 +24,12 @@ TEXT = "A & B\n\nFirst line goes on\n\nIt's short."
         ("<article><p title='a > b'>kept</p><p>cut <b", "kept\n\ncut"),
         ("<script>never closed <p>x</p>", ""),
         ("<article></article><p>outside</p>", "outside"),
+        ("<p class='notice'>Notice<p>One.</p><p>Two.</p>", "One.\n\nTwo."),
+        ("<ul><li class='menu'>Menu<li>One.</li><li>Two.</li></ul>", "One.\n\nTwo."),
+        ("<section><div class='ad'>Buy</section><p>One.</p><div>Two.</div>", "One.\n\nTwo."),
+        ("<table><tr><td class='ad'>Buy<td>One.<tr><td>Two.</table>", "One.\n\nTwo."),
+        ("<head><title>T</title><meta charset=utf-8><body><p>One.</p>", "One."),
+        ("<div class='ad'><p>Buy<ul><li>this<li>that</ul></div><p>One.</p>", "One."),
     ],
 )
 def test_pages(page, expected):
