@@ -4,7 +4,9 @@ A page's markup is stripped to lines, one per block of text.  Elements that
 never hold an article (menus, forms, scripts, adverts, comments and the like)
 leave a gap of empty lines.  The text in a sliding window of lines is then
 summed: where the sum surges, running text begins, and where it dives to
-nothing, it ends.  The lines between are the main text.
+nothing, it ends.  The lines between are the main text, with the short blocks
+that lie between or beside such runs.  Text in an article element counts more,
+but the element alone decides nothing.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +24,12 @@ from pyspark.sql.types import StringType
 
 #: Lines in a window, and so the empty lines that end running text.
 WINDOW_LINES = 3
-#: Without an article element, the least share of a page's densest window at which text counts as running.
+#: The least share of a page's densest window at which text counts as running.
 SURGE_SHARE = 0.25
+#: Articles within articles that are told apart.
+MOST_ARTICLES = 8
+#: How much more a character in an article element counts.
+ARTICLE_WEIGHT = 2
 
 #: Elements whose content is never part of the main text.
 LEFT_OUT = frozenset(
@@ -75,11 +82,21 @@ def _left_out(name: str, attributes: str) -> bool:
     return not LEFT_OUT_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
 
 
+class Place(NamedTuple):
+    """Where a block of text lies: numbers of its element, of that one's parent, and of the articles around it."""
+
+    block: int = 0
+    parent: int = 0
+    articles: tuple[int, ...] = ()
+
+
 class _OpenElements:
     """The elements open at a place of a page, with the ends that HTML lets authors leave out."""
 
     def __init__(self) -> None:
         self.names: list[str] = []
+        self.places = [Place()]
+        self.blocks = 0
         self.count: Counter[str] = Counter()
         self.hidden: int | None = None  # where the left-out element stands among the names
 
@@ -95,6 +112,12 @@ class _OpenElements:
     def add(self, name: str) -> None:
         self.names.append(name)
         self.count[name] += 1
+        place = self.places[-1]
+        if name in _ALL_BLOCKS and name not in ("html", "body"):
+            self.blocks += 1
+            nested = name in ("article", "main") and len(place.articles) < MOST_ARTICLES
+            place = Place(self.blocks, place.block, (*place.articles, self.blocks) if nested else place.articles)
+        self.places.append(place)
 
     def end(self, name: str, bounds: frozenset[str]) -> None:
         """End the innermost element ``name`` and all in it, unless one of ``bounds`` lies between."""
@@ -103,7 +126,7 @@ class _OpenElements:
         for i in range(len(self.names) - 1, -1, -1):
             if self.names[i] == name:
                 self.count.subtract(self.names[i:])
-                del self.names[i:]
+                del self.names[i:], self.places[i + 1 :]
                 if self.hidden is not None and i <= self.hidden:
                     self.hidden = None
                 return
@@ -118,14 +141,14 @@ class _OpenElements:
             self.end(name, CELLS if name in _ALL_BLOCKS or name in LEFT_OUT else _ALL_BLOCKS)
 
 
-def stripped_lines(page: str) -> tuple[list[str], list[bool]]:
-    """A page's blocks of text in order, and for each if it lies in an article.
+def stripped_lines(page: str) -> tuple[list[str], list[Place]]:
+    """A page's blocks of text in order, and the place of each.
 
     Character references are decoded and white space is one space.  Elements
-    left out become ``WINDOW_LINES`` empty lines.
+    left out and the borders of articles become ``WINDOW_LINES`` empty lines.
     """
     lines: list[str] = []
-    inside: list[bool] = []
+    places: list[Place] = []
     parts: list[str] = []
     opened = _OpenElements()
 
@@ -134,7 +157,7 @@ def stripped_lines(page: str) -> tuple[list[str], list[bool]]:
         parts.clear()
         for line in [text] * bool(text) + [""] * gap:
             lines.append(line)
-            inside.append(opened.count["article"] + opened.count["main"] > 0)
+            places.append(opened.places[-1])
 
     at = 0
     while match := _TAG.search(page, at):
@@ -146,7 +169,7 @@ def stripped_lines(page: str) -> tuple[list[str], list[bool]]:
             continue
         name = name.lower()
         if name in BLOCKS:
-            end_line()
+            end_line(WINDOW_LINES if name in ("article", "main") else 0)
         elif name in ("br", "td", "th"):
             parts.append(" ")
         if closing:
@@ -166,26 +189,31 @@ def stripped_lines(page: str) -> tuple[list[str], list[bool]]:
     if opened.hidden is None:
         parts.append(page[at:])
     end_line()
-    return lines, inside
+    return lines, places
 
 
 def main_text(page: str) -> str:
     """The page's main text, its blocks joined by an empty line."""
-    lines, inside = stripped_lines(page)
-    sizes = np.array([len(line) for line in lines])
-    marked = any(within and line for line, within in zip(lines, inside, strict=True))
-    if marked:
-        sizes[~np.array(inside)] = 0
+    lines, places = stripped_lines(page)
+    sizes = np.array([len(line) * (ARTICLE_WEIGHT if place.articles else 1) for line, place in zip(lines, places, strict=True)])
     if not sizes.any():
         return ""
     windows = np.convolve(sizes, np.ones(WINDOW_LINES, np.int64))  # the text of a line and those before it
-    surge = 0 if marked else windows.max() * SURGE_SHARE
-    running = windows > 0
-    edges = np.flatnonzero(np.diff(np.concatenate(([False], running, [False])).astype(np.int8)))
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], windows > 0, [False])).astype(np.int8))).reshape(-1, 2)
+    surges = np.array([windows[start:dive].max() for start, dive in edges]) > windows.max() * SURGE_SHARE
+    blocks = [[i for i in range(start, min(dive, len(lines))) if lines[i]] for start, dive in edges]
+    # short blocks belong to running text around them, in the same article or beside it in the same element
+    first, last = np.flatnonzero(surges)[[0, -1]]
+    running = [places[i] for run, surge in zip(blocks, surges, strict=True) if surge for i in run]
+    articles = {a for place in running for a in place.articles}
+    parents = {place.parent for place in running if not place.articles}
     kept: list[str] = []
-    for start, dive in edges.reshape(-1, 2):
-        if windows[start:dive].max() > surge:
-            kept += [lines[i] for i in range(start, min(dive, len(lines))) if sizes[i]]
+    for at, (run, surge) in enumerate(zip(blocks, surges, strict=True)):
+        for i in run:
+            own = places[i].articles
+            beside = own[-1] in articles if own else places[i].parent in parents
+            if surge or first < at < last or beside:
+                kept.append(lines[i])
     return "\n\n".join(kept)
 
 

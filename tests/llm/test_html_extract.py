@@ -7,6 +7,7 @@ import pytest
 from linkrank.llm.html_extract import extract_main_text, main_text
 
 ARTICLE = "<article><h1>A &amp; B</h1><p><b>First  \n line<br>goes on<p>It&#39;s short.</p></article>"
+LONG = ("words " * 40).strip()
 TEXT = "A & B\n\nFirst line goes on\n\nIt's short."
 
 
@@ -24,6 +25,9 @@ TEXT = "A & B\n\nFirst line goes on\n\nIt's short."
         ("<article><p title='a > b'>kept</p><p>cut <b", "kept\n\ncut"),
         ("<script>never closed <p>x</p>", ""),
         ("<article></article><p>outside</p>", "outside"),
+        (f"<div><p>{LONG}</p><p>{LONG}</p></div><article>Card one</article><article>Card two</article>", f"{LONG}\n\n{LONG}"),
+        (f"<div>Site</div><nav>Menu</nav><div><p>{LONG}</p><aside>More</aside><p>The end.</p></div>", f"{LONG}\n\nThe end."),
+        (f"<main><h1>Title</h1><article><p>{LONG}</p><div class='ad'>Buy</div><section><p>The end.</p></section></article></main>", f"Title\n\n{LONG}\n\nThe end."),
         ("<p class='notice'>Notice<p>One.</p><p>Two.</p>", "One.\n\nTwo."),
         ("<ul><li class='menu'>Menu<li>One.</li><li>Two.</li></ul>", "One.\n\nTwo."),
         ("<section><div class='ad'>Buy</section><p>One.</p><div>Two.</div>", "One.\n\nTwo."),
