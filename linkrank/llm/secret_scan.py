@@ -1,6 +1,7 @@
 """Find credentials in texts, with a random forest that removes false positives.
 
-Any long run of key-like characters is a candidate.  A forest of decision
+Any long run of key-like characters is a candidate, and so is any value of six
+characters or more after a credential's name.  A forest of decision
 trees, trained from labelled findings, then judges each by its length, the
 transitions between its characters, how much of it dictionary words cover,
 whether it looks like a path or an address, and the words beside it.
@@ -20,6 +21,14 @@ from pyspark.sql.types import StringType
 
 #: Runs of at least 16 characters of keys, hashes and tokens.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.@:~-]{16,}")
+#: A credential's name and what assigns a value to it, or the word that leads a bearer token; in Python and in Spark.
+NAME = (
+    r"(?:(?:[Tt][Oo][Kk][Ee][Nn]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Pp][Aa][Ss][Ss](?:[Ww][Oo][Rr][Dd]|[Ww][Dd]|[Pp][Hh][Rr][Aa][Ss][Ee])|[Pp][Ww][Dd]|[Kk][Ee][Yy]"
+    r"|[Cc][Rr][Ee][Dd][Ee][Nn][Tt][Ii][Aa][Ll][Ss]?|[Aa][Uu][Tt][Hh](?:[Oo][Rr][Ii][Zz][Aa][Tt][Ii][Oo][Nn])?)(?:[_-][A-Za-z0-9_-]{0,24})?"
+    r"(?:\\?[\"'`])?\s{0,4}(?::=|=>|[=:])\s{0,4}(?:(?:[Bb]earer|[Bb]asic|[Tt]oken)\s{1,4})?|\b(?:[Bb]earer|BEARER)\s{1,4})"
+)
+#: A value after such a name, up to the closing quote if it is quoted.
+NAMED = re.compile(NAME + r"""(?:\\?["'`]([^\s"'`\\]{6,})|([^\s"'`<>,;&(){}\[\]\\]{6,}))""")
 #: Characters kept on each side of a candidate.
 NEIGHBOUR_CHARS = 32
 #: Words that name a credential.
@@ -30,6 +39,16 @@ FEATURES = (
 )
 
 
+def found_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every candidate in a text, in order; a name before a value is no part of it."""
+    at = 0
+    for named in NAMED.finditer(text):
+        yield from (m.span() for m in CANDIDATE.finditer(text, at, named.start()))
+        yield named.span(named.lastindex)
+        at = named.end()
+    yield from (m.span() for m in CANDIDATE.finditer(text, at))
+
+
 def features(candidate: str, before: str, after: str, dictionary: frozenset[str]) -> list[float]:
     """The values of :data:`FEATURES` for a candidate and the text on both its sides."""
     n = len(candidate)
@@ -111,16 +130,15 @@ def _grow(nodes: list[tuple], x: np.ndarray, y: np.ndarray, rows: np.ndarray, de
 
 
 def candidates(documents: DataFrame) -> DataFrame:
-    """``doc_id, start, candidate, before, after``: every key-like run in every whole ``text``."""
+    """``doc_id, start, candidate, before, after``: every key-like run and named value in every whole ``text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for i, text in enumerate(batch["text"]):
                 text = text.as_py() or ""
-                for m in CANDIDATE.finditer(text):
-                    a, b = m.span()
-                    found.append((i, a, m[0], text[max(0, a - NEIGHBOUR_CHARS) : a], text[b : b + NEIGHBOUR_CHARS]))
+                for a, b in found_spans(text):
+                    found.append((i, a, text[a:b], text[max(0, a - NEIGHBOUR_CHARS) : a], text[b : b + NEIGHBOUR_CHARS]))
             columns = list(zip(*found, strict=True)) or [[]] * 5
             ids = batch["doc_id"].take(pa.array(columns[0], pa.int64()))
             texts = [pa.array(c, pa.string()) for c in columns[2:]]
