@@ -66,12 +66,37 @@ def _hash_piece(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mix(sums + (ends - starts).astype(np.uint64) * _STEP), starts
 
 
+def _hash_long(data: np.ndarray) -> np.ndarray:
+    """Hashes of the words in data of any length; a word longer than a piece is summed over several."""
+    hashes = []
+    for start, end in _cuts(data):
+        if end - start <= PIECE_BYTES:
+            hashes.append(_hash_piece(data[start:end])[0])
+            continue
+        total, power = np.zeros(1, np.uint64), np.ones(1, np.uint64)
+        for at in range(start, end, PIECE_BYTES):
+            part = data[at : min(at + PIECE_BYTES, end)]
+            total += (_CODES[part] * _POWERS[: len(part)]).sum(dtype=np.uint64) * power
+            power *= _POWERS[len(part)]
+        hashes.append(mix(total + np.array([end - start], np.uint64) * _STEP))
+    return np.concatenate(hashes)
+
+
 def _cuts(data: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Cut long data at white space; a word longer than a piece is cut by itself."""
+    """Cut long data at white space; a word longer than a piece is one cut without any."""
     at = 0
     while len(data) - at > PIECE_BYTES:
         spaces = np.flatnonzero(_SPACE[data[at : at + PIECE_BYTES]])
-        end = at + int(spaces[-1]) + 1 if len(spaces) else at + PIECE_BYTES
+        if len(spaces):
+            end = at + int(spaces[-1]) + 1
+        else:
+            end = at + PIECE_BYTES
+            while end < len(data):
+                spaces = np.flatnonzero(_SPACE[data[end : end + PIECE_BYTES]])
+                if len(spaces):
+                    end += int(spaces[0])
+                    break
+                end = min(end + PIECE_BYTES, len(data))
         yield at, end
         at = end
     yield at, len(data)
@@ -101,7 +126,7 @@ def hashed_words(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nd
         if offsets[end] - offsets[row] + end - row > PIECE_BYTES:
             end = row + 1
             text = data[offsets[row] : offsets[end]]
-            hashes = np.concatenate([_hash_piece(text[a:b])[0] for a, b in _cuts(text)])
+            hashes = _hash_long(text)
             yield row, end, hashes, np.array([len(hashes)])
         else:
             # one space between rows keeps their words apart
