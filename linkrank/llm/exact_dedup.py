@@ -60,6 +60,7 @@ def exact_duplicates(documents: DataFrame, digest: Callable[[Column], Column] =
     blocks = documents.select("doc_id", F.sha2(data, 256).alias("text_sha256"), n_blocks.alias("left"), "text").select(
         *own, "left", F.posexplode(cut).alias("place", "value")
     )
+    blocks = blocks.withColumn("copies", F.lit(1).cast("long"))
     spark = documents.sparkSession
     path = scratch_path(spark, "names")
     _named(blocks, digest).write.parquet(f"{path}/level=0")
@@ -68,18 +69,21 @@ def exact_duplicates(documents: DataFrame, digest: Callable[[Column], Column] =
         names = spark.read.parquet(f"{path}/level={level}")
         if names.where("left > 1").isEmpty():
             break
+        # rows that repeat id and text meet in one group, each with all of its blocks
         side = F.col("place") % 2
+        firsts = F.sum(F.when(side == 0, F.col("copies")))
         pairs = (
             names.where("left > 1")
             .groupBy(*own, F.ceil(F.col("left") / 2).cast("int").alias("left"), F.floor(F.col("place") / 2).cast("int").alias("place"))
-            .agg(F.struct(F.max(F.when(side == 0, F.col("name"))).alias("first"), F.max(F.when(side == 1, F.col("name"))).alias("second")).alias("value"))
+            .agg(F.struct(F.max(F.when(side == 0, F.col("name"))).alias("first"), F.max(F.when(side == 1, F.col("name"))).alias("second")).alias("value"), firsts.alias("copies"))
         )
         level += 1
         _named(pairs, digest).write.parquet(f"{path}/level={level}")
     # texts of different levels differ in length, so a level is part of the identity
-    whole = spark.read.parquet(path).where("left = 1").select(*own, "level", "name")
+    whole = spark.read.parquet(path).where("left = 1").select(*own, "level", "name", "copies")
     identity = ["level", "name"]
-    groups = whole.groupBy(*identity).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return whole.join(groups, identity).select(
+    groups = whole.groupBy(*identity).agg(F.max("doc_id").alias("keep_id"), F.sum("copies").alias("group_size"))
+    every_row = whole.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return every_row.join(groups, identity).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )

@@ -43,5 +43,12 @@ def test_repeated_rows_stay_together(spark):
     assert sorted(tuple(r)[:4] for r in exact_duplicates(documents).collect()) == [(1, 2, 3, False), (2, 2, 3, True), (2, 2, 3, True)]
 
 
+def test_repeated_long_rows_are_all_returned(spark):
+    rows = [(1, LONG * 3), (2, LONG * 3), (2, LONG * 3), (None, LONG), (None, LONG)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sorted((tuple(r)[:3] for r in exact_duplicates(documents).collect()), key=str)
+    assert got == [(1, 2, 3), (2, 2, 3), (2, 2, 3), (None, None, 2), (None, None, 2)]
+
+
 def test_no_rows(spark):
     assert exact_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
