@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.bpe import decode_bpe, encode_bpe
 from linkrank.llm.exact_dedup import exact_duplicates
+from linkrank.llm.fill_middle import fill_in_middle, restored_text
 from linkrank.llm.html_extract import extract_main_text
 from linkrank.llm.language_id import identify_languages, in_part, learn_languages
 from linkrank.llm.neural_lm import score_documents
 from linkrank.llm.ngram_join import ngram_join
+from linkrank.llm.repetition import judge_texts
 from linkrank.llm.source_mix import mix_sources
 from linkrank.llm.topk_search import top_k, whole_weights
 from linkrank.sources.tables import table
@@ -79,3 +81,22 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
 def text_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log-probability, by a model that never saw the held-out tenth."""
     return score_documents(table(spark, tables_dir, "documents"), in_part(F.col("doc_id"), 10, 0))
+
+
+def fill_in_middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document's fill-in-the-middle example and of the text made of it again."""
+    examples = fill_in_middle(table(spark, tables_dir, "documents"))
+    return examples.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")).cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality figures of every document, and whether it repeats itself too much to be kept."""
+    return judge_texts(table(spark, tables_dir, "documents")).drop("repeats")
