@@ -51,30 +51,16 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return counted.where(F.col("n_fields") != 2)
 
 
-def _strict_field(fields: Column, index: int) -> Column:
-    return F.when(
-        F.size(fields) < 2,
-        F.raise_error(
-            F.concat(
-                F.lit("line with fewer than two tab-separated fields: "),
-                F.coalesce(F.col("value"), F.lit("<null>")),
-            )
-        ),
-    ).otherwise(F.get(fields, index))
-
-
 def parse_edges_strict(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``src, dst`` from fields 1 and 2; a line with fewer fields fails the job.
 
-    The guard sits in both output columns so that pruning either one cannot
-    lose it.  ``keep`` names input columns to carry along.
+    The guard is a filter, which stays in the plan whichever columns are read.
+    ``keep`` names input columns to carry along.
     """
     fields = tab_fields("value")
-    return lines.select(
-        *keep,
-        _strict_field(fields, 0).alias("src"),
-        _strict_field(fields, 1).alias("dst"),
-    )
+    message = F.concat(F.lit("line with fewer than two tab-separated fields: "), F.coalesce("value", F.lit("<null>")))
+    complete = F.when(F.size(fields) >= 2, True).otherwise(F.raise_error(message).cast("boolean"))
+    return lines.where(complete).select(*keep, F.get(fields, 0).alias("src"), F.get(fields, 1).alias("dst"))
 
 
 def web_edges(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

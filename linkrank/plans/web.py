@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from linkrank.jobs import WEB_ROUNDS, web_pagerank_job
 from linkrank.operators import cleaning, graph, stats
+from linkrank.operators.bow_tie import bow_tie
 from linkrank.operators.pagerank import pagerank, rank_history
+from linkrank.operators.reach import link_depths
 from linkrank.plans.sql import WEB_EDGES_BODY, history_sql, ranks_sql
 from linkrank.sources.lines import read_line_table
 from linkrank.sources.tables import table_path
@@ -208,4 +210,47 @@ def web_rank_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame
     return stats.approx_quantiles(ranks, "rank", [0.01, 0.25, 0.5, 0.75, 0.99])
 
 
+#: Ids of the site entry pages.
+ENTRY_PAGES = tuple(str(i) for i in range(1, 9))
+
+
+def web_click_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many links each page lies from the nearest site entry page."""
+    entries = spark.createDataFrame([(page,) for page in ENTRY_PAGES], "node string")
+    return link_depths(_edges(spark, tables_dir), entries)
+
+
+WEB_CLICK_DEPTH_SQL = f"""
+WITH RECURSIVE e AS MATERIALIZED (SELECT DISTINCT * FROM ({WEB_EDGES_BODY})),
+d(node, depth) USING KEY (node) AS (
+  SELECT node, 0 FROM (SELECT src AS node FROM e UNION SELECT dst FROM e) WHERE node IN {ENTRY_PAGES}
+  UNION
+  SELECT e.dst, min(d.depth) + 1 FROM d JOIN e ON e.src = d.node
+  LEFT JOIN recurring.d AS known ON known.node = e.dst WHERE known.node IS NULL GROUP BY e.dst)
+SELECT node, depth FROM d
+"""
+
+
+def web_bow_tie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's strongly connected component and its place around the greatest one."""
+    return bow_tie(_edges(spark, tables_dir))
+
+
+WEB_BOW_TIE_SQL = f"""
+WITH RECURSIVE e AS MATERIALIZED (SELECT DISTINCT * FROM ({WEB_EDGES_BODY})),
+r(a, b) AS (
+  SELECT node, node FROM (SELECT src AS node FROM e UNION SELECT dst FROM e)
+  UNION
+  SELECT r.a, e.dst FROM r JOIN e ON e.src = r.b),
+c AS MATERIALIZED (SELECT x.a AS node, min(x.b) AS component FROM r x JOIN r y ON x.a = y.b AND x.b = y.a GROUP BY x.a),
+core AS (SELECT component AS core FROM c GROUP BY component ORDER BY count(*) DESC, component LIMIT 1)
+SELECT node, component,
+  CASE WHEN component = core THEN 'core'
+       WHEN node IN (SELECT a FROM r, core WHERE b = core) THEN 'in'
+       WHEN node IN (SELECT b FROM r, core WHERE a = core) THEN 'out'
+       ELSE 'other' END AS region
+FROM c, core
+"""
+
+
 __all__ = [name for name in dir() if name.startswith("web_")]

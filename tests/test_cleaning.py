@@ -85,3 +85,9 @@ def test_line_quality_law(spark):
     (row,) = cleaning.line_quality_by_file(_lines(spark, values)).collect()
     assert (row.n_lines, row.n_blank, row.n_malformed, row.n_namespaced, row.n_edges) == (6, 1, 3, 2, 1)
     assert row.n_lines == row.n_malformed + row.n_namespaced + row.n_edges
+
+
+def test_short_line_fails_a_count(spark):
+    edges = cleaning.web_edges(_lines(spark, ["1\t2", "3"]))
+    with pytest.raises(PySparkException):
+        edges.count()
