@@ -17,12 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.functions.urls import url_host
+from linkrank.functions.urls import url_address, url_host
+from linkrank.operators.reach import follow
 from linkrank.workspace import checkpoint_root
 
 LOG_COLUMNS = ("crawl_id", "src_url", "dst_url", "fetched_at", "status", "anchor")
 FAILED_STATUSES = (404, 500)
 LATE_AFTER_SECONDS = 3600
+REDIRECT_STATUS, LEAST_FAILED_STATUS = 301, 400
 
 
 def distinct_log(log: DataFrame) -> DataFrame:
@@ -115,11 +117,56 @@ def merge_current_links(
     )
     if links is None:
         return new_pages, batch_links
-    kept = links.join(new_pages.select("src_url", "crawl_id"), ["src_url", "crawl_id"], "left_semi")
+    # more rows of the same fetch can raise its time, which then holds for links already kept
+    kept = links.drop("fetched_at").join(new_pages, ["src_url", "crawl_id"]).select("src_url", "dst_url", "crawl_id", "fetched_at")
     new_links = kept.unionByName(batch_links).dropDuplicates(["src_url", "dst_url"])
     return new_pages, new_links
 
 
+def by_address(log: DataFrame) -> DataFrame:
+    """The log with URLs reduced to page addresses, so that spellings of one page meet."""
+    return log.withColumns({"src_url": url_address("src_url"), "dst_url": url_address("dst_url")})
+
+
+def latest_status(log: DataFrame) -> DataFrame:
+    """``src_url, crawl_id, status, fetched_at`` of each page's latest fetch, the greatest if its rows differ."""
+    latest = latest_fetches(page_fetches(log))
+    status = log.groupBy("src_url", "crawl_id").agg(F.max("status").alias("status"))
+    return latest.join(status, ["src_url", "crawl_id"]).select("src_url", "crawl_id", "status", "fetched_at")
+
+
+def unfetched_targets(log: DataFrame, current: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Link targets that no fetch of the log is of: ``url, n_pages, rank``.
+
+    ``current`` has the distinct current links and ``ranks`` their ``node,
+    rank``; a target without a rank has a null one.
+    """
+    fetched = log.select(F.col("src_url").alias("url")).distinct()
+    targets = current.groupBy(F.col("dst_url").alias("url")).agg(F.count("*").alias("n_pages"))
+    return targets.join(fetched, "url", "left_anti").join(ranks.withColumnRenamed("node", "url"), "url", "left").select("url", "n_pages", "rank")
+
+
+def broken_links(log: DataFrame) -> DataFrame:
+    """Current links to pages whose latest fetch failed: ``src_url, dst_url, status, failed_at``."""
+    failed = latest_status(log).where(F.col("status") >= LEAST_FAILED_STATUS)
+    failed = failed.select(F.col("src_url").alias("dst_url"), "status", F.col("fetched_at").alias("failed_at"))
+    return current_links(log).select("src_url", "dst_url").join(failed, "dst_url").select("src_url", "dst_url", "status", "failed_at")
+
+
+def redirects(log: DataFrame) -> DataFrame:
+    """Where each redirecting page leads in the end: ``url, final_url, n_hops, status``.
+
+    A page redirects if its latest fetch has a redirect with a target, of
+    several to the least.  All three are null for redirects that never end,
+    and ``status`` also where the last page was never fetched.
+    """
+    latest = latest_status(log)
+    moved = log.where((F.col("status") == REDIRECT_STATUS) & F.col("dst_url").isNotNull())
+    pointers = moved.join(latest.select("src_url", "crawl_id"), ["src_url", "crawl_id"]).groupBy(F.col("src_url").alias("node")).agg(F.min("dst_url").alias("next"))
+    ends = follow(pointers).select(F.col("node").alias("url"), F.col("end").alias("final_url"), F.col("hops").alias("n_hops"))
+    return ends.join(latest.select(F.col("src_url").alias("final_url"), "status"), "final_url", "left").select("url", "final_url", "n_hops", "status")
+
+
 def removed_links(log: DataFrame) -> DataFrame:
     """Links of each page's previous fetch that its latest fetch no longer lists.
 
@@ -265,48 +312,33 @@ def late_fetches_of(fetch_rows: DataFrame, partitions: int | None = None) -> Dat
     )
 
 
-def merge_link_sightings(
-    sightings: DataFrame | None, batch: DataFrame
-) -> DataFrame:
-    """New ``src_url, dst_url, crawl_id, fetched_at`` sightings a batch adds.
-
-    A sighting is one fetch listing one link.  Rows already seen (same link,
-    same fetch) are not new, so re-loading a batch adds nothing.
-    """
-    seen = (
-        batch.where(F.col("dst_url").isNotNull())
+def link_sightings(log: DataFrame) -> DataFrame:
+    """One row per link and fetch that lists it: ``src_url, dst_url, crawl_id, first_seen, last_seen``."""
+    return (
+        log.where(F.col("dst_url").isNotNull())
         .groupBy("src_url", "dst_url", "crawl_id")
-        .agg(F.min("fetched_at").alias("fetched_at"))
+        .agg(F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
     )
-    if sightings is None:
-        return seen
-    return seen.join(sightings, ["src_url", "dst_url", "crawl_id"], "left_anti")
 
 
-def merge_links(table: DataFrame | None, new_sightings: DataFrame) -> DataFrame:
-    """Upsert new sightings into the link table keyed by ``src_url, dst_url``.
+def merge_links(table: DataFrame | None, batch: DataFrame, sightings: DataFrame | None) -> DataFrame:
+    """Upsert a batch of sightings into the link table keyed by ``src_url, dst_url``.
 
-    The table holds ``first_seen``, ``last_seen`` and ``n_fetches``; counts add
-    because the sightings are new by construction.
+    ``sightings`` are those of earlier batches.  One that comes again can widen
+    the times of its link, but only new ones raise ``n_fetches``.
     """
-    delta = new_sightings.groupBy("src_url", "dst_url").agg(
-        F.min("fetched_at").alias("first_seen"),
-        F.max("fetched_at").alias("last_seen"),
-        F.count(F.lit(1)).alias("n_fetches"),
-    )
-    if table is None:
-        return delta
-    return (
-        table.unionByName(delta)
-        .groupBy("src_url", "dst_url")
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("n_fetches").alias("n_fetches"),
-        )
+    counted = batch.withColumn("n", F.lit(1))
+    if sightings is not None:
+        known = sightings.select("src_url", "dst_url", "crawl_id").distinct().withColumn("known", F.lit(True))
+        counted = batch.join(known, ["src_url", "dst_url", "crawl_id"], "left").withColumn("n", F.when(F.col("known"), 0).otherwise(1))
+    rows = counted.select("src_url", "dst_url", "first_seen", "last_seen", F.col("n").cast("long").alias("n_fetches"))
+    if table is not None:
+        rows = table.select(rows.columns).unionByName(rows)
+    return rows.groupBy("src_url", "dst_url").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("n_fetches").alias("n_fetches")
     )
 
 
 def link_table(log: DataFrame) -> DataFrame:
     """The link table of a whole log in one pass."""
-    return merge_links(None, merge_link_sightings(None, log))
+    return merge_links(None, link_sightings(log), None)

@@ -12,7 +12,7 @@ from linkrank.operators.stats import DISTINCT_RSD
 from linkrank.plans.sql import ranks_sql
 from linkrank.sources.tables import table
 from linkrank.streaming.jobs import update_current_links, update_link_table
-from linkrank.workspace import scratch_path
+from linkrank.workspace import ScratchTable, scratch_path
 
 CRAWL_ROUNDS = 10
 
@@ -190,3 +190,72 @@ def crawl_distinct_targets_by_host_approx(spark: SparkSession, tables_dir: str)
         F.approx_count_distinct("dst_url", DISTINCT_RSD).cast("bigint").alias("n_targets"),
         F.count(F.lit(1)).alias("n_links"),
     )
+
+
+def _address_sql(col: str) -> str:
+    """DuckDB: the URL without its fragment, lower-cased before the third slash."""
+    url = f"split_part({col}, '#', 1)"
+    site = f"array_to_string(string_split({url}, '/')[1:3], '/')"
+    return f"lower({site}) || substr({url}, length({site}) + 1)"
+
+
+# the log by page address, then fetches and current links as above
+_BY_ADDRESS_SQL = f"""
+crawl_log AS MATERIALIZED (SELECT crawl_id, {_address_sql('src_url')} AS src_url, {_address_sql('dst_url')} AS dst_url,
+                                  fetched_at, status, anchor FROM crawl_edges),
+{_FETCHES_SQL.replace('crawl_edges', 'crawl_log')},
+state AS (SELECT l.src_url, l.fetched_at, max(c.status) AS status
+          FROM latest l JOIN crawl_log c USING (src_url, crawl_id) GROUP BY ALL)
+"""
+
+
+def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crawl.by_address(_log(spark, tables_dir))
+
+
+def crawl_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linked pages that were never fetched, with their ten-round rank, to decide what to fetch next."""
+    log = _pages(spark, tables_dir)
+    current = ScratchTable(crawl.current_links(log).select("src_url", "dst_url"), "current").rows
+    ranks = pagerank(current.select(F.col("src_url").alias("src"), F.col("dst_url").alias("dst")), CRAWL_ROUNDS)
+    return crawl.unfetched_targets(log, current, ranks)
+
+
+CRAWL_FRONTIER_SQL = ranks_sql(f"WITH {_BY_ADDRESS_SQL} SELECT src_url AS src, dst_url AS dst FROM cur", CRAWL_ROUNDS).replace(
+    f"\nSELECT node, rank FROM r{CRAWL_ROUNDS}",
+    f"""
+SELECT e.dst AS url, count(*) AS n_pages, r.rank FROM e LEFT JOIN r{CRAWL_ROUNDS} r ON r.node = e.dst
+WHERE e.dst NOT IN (SELECT {_address_sql('src_url')} FROM crawl_edges) GROUP BY e.dst, r.rank
+""",
+)
+
+
+def crawl_broken_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current links to pages whose latest fetch failed, for repair."""
+    return crawl.broken_links(_pages(spark, tables_dir))
+
+
+CRAWL_BROKEN_LINKS_SQL = f"""
+WITH {_BY_ADDRESS_SQL}
+SELECT cur.src_url, cur.dst_url, state.status, state.fetched_at AS failed_at
+FROM cur JOIN state ON state.src_url = cur.dst_url WHERE state.status >= 400
+"""
+
+
+def crawl_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The page where each page's redirects end, to correct links and find endless redirects."""
+    return crawl.redirects(_pages(spark, tables_dir))
+
+
+CRAWL_REDIRECTS_SQL = f"""
+WITH RECURSIVE {_BY_ADDRESS_SQL},
+p AS MATERIALIZED (SELECT c.src_url AS node, min(c.dst_url) AS next FROM crawl_log c JOIN latest USING (src_url, crawl_id)
+      WHERE c.status = 301 AND c.dst_url IS NOT NULL GROUP BY c.src_url),
+w(node, page, hops) AS (
+  SELECT node, next, 1::BIGINT FROM p
+  UNION ALL
+  SELECT w.node, p.next, hops + 1 FROM w JOIN p ON p.node = w.page WHERE hops <= (SELECT count(*) FROM p)),
+done AS (SELECT w.* FROM w WHERE page NOT IN (SELECT node FROM p))
+SELECT p.node AS url, done.page AS final_url, done.hops AS n_hops, state.status
+FROM p LEFT JOIN done USING (node) LEFT JOIN state ON state.src_url = done.page
+"""

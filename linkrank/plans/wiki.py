@@ -14,7 +14,9 @@ from linkrank.functions.text import tab_fields
 from linkrank.jobs import WIKI_ROUNDS, wiki_pagerank_job
 from linkrank.operators import cleaning, graph, stats
 from linkrank.operators.layout import shard_by_key
+from linkrank.operators.numbering import number_nodes, numbered_links
 from linkrank.operators.pagerank import pagerank, rank_history
+from linkrank.operators.related import related_targets
 from linkrank.plans.sql import (
     WIKI_EDGES_BODY,
     WIKI_TWO_FIELD_BODY,
@@ -24,7 +26,7 @@ from linkrank.plans.sql import (
 )
 from linkrank.sources.lines import read_line_table
 from linkrank.sources.tables import table_path
-from linkrank.workspace import scratch_path
+from linkrank.workspace import ScratchTable, scratch_path
 
 CATEGORY_PREFIXES = ("category:",)
 # a target is "heavy" from this share of all links on (tolerance band 0.0005..0.002)
@@ -499,3 +501,44 @@ SELECT CAST(a.round AS INTEGER) AS round, a.node, a.rank, b.rank AS prev_rank, a
 FROM h a LEFT JOIN h b ON b.node = a.node AND b.round = a.round - 1
 WHERE a.round >= 1"""
 )
+
+
+def wiki_numbered_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links as pairs of numbers, beside a table of each article's number and title.
+
+    Both are written to one new folder, as ``nodes`` and ``links``.
+    """
+    edges = _edges(spark, tables_dir)
+    path = scratch_path(spark, "wiki_numbered_graph")
+    number_nodes(edges).write.parquet(f"{path}/nodes")
+    numbered_links(edges, spark.read.parquet(f"{path}/nodes")).write.parquet(f"{path}/links")
+    return spark.read.parquet(f"{path}/links")
+
+
+WIKI_NUMBERED_GRAPH_SQL = f"""
+WITH e AS MATERIALIZED ({WIKI_EDGES_BODY}),
+n AS MATERIALIZED (SELECT node, row_number() OVER (ORDER BY node) - 1 AS id FROM (SELECT src AS node FROM e UNION SELECT dst FROM e))
+SELECT s.id AS src_id, d.id AS dst_id, count(*) AS n_links
+FROM e JOIN n s ON s.node = e.src JOIN n d ON d.node = e.dst GROUP BY s.id, d.id
+"""
+
+
+def wiki_related_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten articles most often linked from the same sources, for every article."""
+    edges = _edges(spark, tables_dir)
+    nodes = number_nodes(edges)
+    links = numbered_links(edges, nodes).select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
+    found = related_targets(ScratchTable(links, "links").rows)
+    titles = lambda name, own: nodes.select(F.col("node").alias(name), F.col("id").alias(own))
+    named = found.join(titles("node", "target"), "target").withColumnRenamed("related", "other").join(titles("related", "other"), "other")
+    return named.select("node", "pos", "related", "n_common", "score")
+
+
+WIKI_RELATED_ARTICLES_SQL = f"""
+WITH e AS MATERIALIZED (SELECT DISTINCT * FROM ({WIKI_EDGES_BODY})),
+s AS (SELECT dst, count(*) AS n FROM e GROUP BY dst),
+p AS (SELECT a.dst AS node, b.dst AS related, count(*) AS n_common FROM e a JOIN e b ON a.src = b.src AND a.dst <> b.dst GROUP BY ALL),
+q AS (SELECT p.*, n_common / (x.n + y.n - n_common) AS score FROM p JOIN s x ON x.dst = node JOIN s y ON y.dst = related)
+SELECT node, CAST(pos AS INTEGER) AS pos, related, n_common, score
+FROM (SELECT *, row_number() OVER (PARTITION BY node ORDER BY score DESC, n_common DESC, related) AS pos FROM q) WHERE pos <= 10
+"""

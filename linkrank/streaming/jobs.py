@@ -77,7 +77,8 @@ SIGHTING_SCHEMA = StructType(
         StructField("src_url", StringType()),
         StructField("dst_url", StringType()),
         StructField("crawl_id", LongType()),
-        StructField("fetched_at", TimestampType()),
+        StructField("first_seen", TimestampType()),
+        StructField("last_seen", TimestampType()),
     ]
 )
 LINK_TABLE_SCHEMA = StructType(
@@ -376,9 +377,9 @@ def crawl_in_degree_stream(
 def update_link_table(batch: DataFrame, table_dir: str, batch_id: int | None = None) -> DataFrame:
     """Upsert log rows into the table of first and last sightings kept in ``table_dir``.
 
-    Sightings (one link seen by one fetch) are kept per batch; only sightings
-    not seen in earlier batches change the link table, so repeated rows change
-    nothing and the result does not depend on batching.  Without a
+    Sightings (one link seen by one fetch) are kept per batch; only those not
+    seen in earlier batches count as fetches, so repeated rows change nothing
+    and the result does not depend on batching.  Without a
     ``batch_id`` the rows follow the last finished batch; a folder that does
     not exist yet is an empty table.  One writer at a time.  Returns the
     updated table.
@@ -388,9 +389,9 @@ def update_link_table(batch: DataFrame, table_dir: str, batch_id: int | None = N
     links = VersionedTable(f"{table_dir}/links", LINK_TABLE_SCHEMA)
     if batch_id is None:
         batch_id = links.next_id(spark)
-    sightings.write(crawl.merge_link_sightings(sightings.read_before(spark, batch_id), batch), batch_id)
+    sightings.write(crawl.link_sightings(batch), batch_id)
     added = spark.read.schema(SIGHTING_SCHEMA).parquet(f"{table_dir}/_sightings/batch={batch_id}")
-    links.write(crawl.merge_links(links.previous(spark, batch_id), added), batch_id)
+    links.write(crawl.merge_links(links.previous(spark, batch_id), added, sightings.read_before(spark, batch_id)), batch_id)
     return links.previous(spark, batch_id + 1)
 
 
