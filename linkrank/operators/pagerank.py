@@ -128,6 +128,9 @@ def prepare_links(
 ) -> LinkTable:
     """Collapse, measure, weigh and place the edges for the ranking loop.
 
+    A row of ``edges (src, dst)`` is one edge, or as many as its column ``n``
+    says if there is one.
+
     ``partitions`` is the number of node-hash partitions the links and ranks
     are placed in (default: ``spark.sql.shuffle.partitions``).  ``storage``
     persists the link rows for all rounds.  ``hot_degree`` overrides the
@@ -141,7 +144,10 @@ def prepare_links(
     p = partitions or default_p
     persisted: list[DataFrame] = []
 
-    pairs = valid_edges(edges).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    if "n" in edges.columns:
+        pairs = edges.where("src is not null and dst is not null").groupBy("src", "dst").agg(F.sum("n").alias("n"))
+    else:
+        pairs = valid_edges(edges).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
     if level is not None:  # degrees and links both come from the pairs
         pairs = pairs.persist(level)
         persisted.append(pairs)

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.plans.crawl import (
     CRAWL_CURRENT_LINKS_SQL,
+    CRAWL_HOST_PAGERANK_SQL,
     CRAWL_LATE_FETCHES_SQL,
     CRAWL_LINK_MERGE_SQL,
 )
 from linkrank.plans.sql import WIKI_EDGES_BODY, ranks_sql
 from linkrank.sources.tables import table, table_path
 from linkrank.streaming import jobs
-from linkrank.streaming.tables import BatchTable, VersionedTable
+from linkrank.streaming.tables import BatchTable, KeyedTable, VersionedTable
 from linkrank.workspace import scratch_path
 
 
@@ -58,7 +59,7 @@ def wiki_in_degree_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running in-link counts per wiki node."""
     out, ckpt = _folders(spark, "wiki_in_degree_stream")
     jobs.wiki_in_degree_stream(spark, _arrived(spark, tables_dir, "wiki_lines"), out, ckpt)
-    return VersionedTable(out, jobs.NODE_COUNT_SCHEMA).latest(spark)
+    return KeyedTable(out, jobs.NODE_COUNT_SCHEMA, ["node"]).latest(spark)
 
 
 def wiki_pagerank_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,21 +73,21 @@ def crawl_in_degree_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running link and page counts per linked URL."""
     out, ckpt = _folders(spark, "crawl_in_degree_stream")
     jobs.crawl_in_degree_stream(spark, _arrived(spark, tables_dir, "crawl_edges"), out, ckpt)
-    return VersionedTable(f"{out}/counts", jobs.URL_COUNT_SCHEMA).latest(spark)
+    return KeyedTable(f"{out}/counts", jobs.URL_COUNT_SCHEMA, ["node"]).latest(spark)
 
 
 def crawl_link_merge_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first/last-seen link table, upserted batch by batch."""
     out, ckpt = _folders(spark, "crawl_link_merge_stream")
     jobs.crawl_link_merge_stream(spark, _arrived(spark, tables_dir, "crawl_edges"), out, ckpt)
-    return VersionedTable(f"{out}/links", jobs.LINK_TABLE_SCHEMA).latest(spark)
+    return jobs.LinkTable(out).links.latest(spark)
 
 
 def crawl_current_links_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each page's current links, kept up to date as fetches stream in."""
     out, ckpt = _folders(spark, "crawl_current_links_stream")
     jobs.crawl_current_links_stream(spark, _arrived(spark, tables_dir, "crawl_edges"), out, ckpt)
-    return VersionedTable(f"{out}/links", jobs.CURRENT_LINK_SCHEMA).latest(spark)
+    return jobs.CurrentLinks(out).links.latest(spark)
 
 
 def crawl_hourly_links_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,3 +144,13 @@ CRAWL_LINK_MERGE_STREAM_SQL = CRAWL_LINK_MERGE_SQL
 CRAWL_CURRENT_LINKS_STREAM_SQL = CRAWL_CURRENT_LINKS_SQL
 CRAWL_LATE_FETCHES_STREAM_SQL = CRAWL_LATE_FETCHES_SQL
 WIKI_PAGERANK_INCREMENTAL_SQL = ranks_sql(WIKI_EDGES_BODY, jobs.WIKI_ROUNDS)
+
+
+def crawl_host_pagerank_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-round host ranks, published anew after each batch of the log; the final ones."""
+    out, ckpt = _folders(spark, "crawl_host_pagerank_stream")
+    jobs.crawl_host_pagerank_stream(spark, _arrived(spark, tables_dir, "crawl_edges"), out, ckpt)
+    return VersionedTable(f"{out}/ranks", jobs.RANK_SCHEMA).latest(spark)
+
+
+CRAWL_HOST_PAGERANK_STREAM_SQL = CRAWL_HOST_PAGERANK_SQL

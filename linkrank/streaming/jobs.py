@@ -27,7 +27,7 @@ from pyspark.sql.types import (
 from linkrank.operators import cleaning, crawl
 from linkrank.operators.pagerank import pagerank
 from linkrank.sources.lines import number_lines, text_scan_columns
-from linkrank.streaming.tables import BatchTable, SeenRows, VersionedTable
+from linkrank.streaming.tables import BatchTable, KeyedTable, SeenRows, VersionedTable
 
 LINE_SCHEMA = StructType(
     [
@@ -124,8 +124,11 @@ FETCH_SCHEMA = StructType(
 )
 LATE_SCHEMA = StructType(FETCH_SCHEMA.fields + [StructField("lag_seconds", LongType())])
 RANK_SCHEMA = StructType([StructField("node", StringType()), StructField("rank", DoubleType())])
+HOST_EDGE_SCHEMA = StructType(
+    [StructField("src", StringType()), StructField("dst", StringType()), StructField("n", LongType())]
+)
 
-WIKI_ROUNDS = 5
+WIKI_ROUNDS, HOST_ROUNDS = 5, 10
 
 
 def stream_files(
@@ -290,9 +293,7 @@ def ingest_wiki_lines(
 # ------------------------------------------------------------------ running counts
 
 
-def _upsert(previous: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:
-    if previous is None:
-        return updates
+def _upsert(previous: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     return previous.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
 
 
@@ -311,7 +312,7 @@ def wiki_in_degree_stream(
     The counts live in Spark's state store (a streaming aggregation in update
     mode); each batch's changed counts replace their rows in the table.
     """
-    table = VersionedTable(table_dir, NODE_COUNT_SCHEMA)
+    table = KeyedTable(table_dir, NODE_COUNT_SCHEMA, ["node"])
     lines = stream_files(
         spark, source, LINE_SCHEMA, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
     )
@@ -320,7 +321,8 @@ def wiki_in_degree_stream(
     )
 
     def merge(updates: DataFrame, batch_id: int) -> None:
-        table.write(_upsert(table.previous(spark, batch_id), updates, ["node"]), batch_id)
+        parts = table.touched(updates)
+        table.write(_upsert(table.rows(spark, batch_id, parts), updates, ["node"]), batch_id, parts)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(_each_batch(merge))
     return _run(writer, checkpoint, processing_time)
@@ -342,8 +344,9 @@ def crawl_in_degree_stream(
     link counts per ``(dst_url, src_url)`` pair are added into a pair table,
     and the per-URL table is derived from it.
     """
-    pairs = VersionedTable(f"{table_dir}/_pairs", URL_PAIR_SCHEMA)
-    counts = VersionedTable(table_dir + "/counts", URL_COUNT_SCHEMA)
+    # both by the same hash of the linked URL, so a part of one gives that part of the other
+    pairs = KeyedTable(f"{table_dir}/_pairs", URL_PAIR_SCHEMA, ["dst_url"])
+    counts = KeyedTable(f"{table_dir}/counts", URL_COUNT_SCHEMA, ["node"])
     rows_seen = SeenRows(f"{table_dir}/_rows", "fetched_at")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -353,17 +356,12 @@ def crawl_in_degree_stream(
             .groupBy("dst_url", "src_url")
             .agg(F.count(F.lit(1)).alias("n"))
         )
-        previous = pairs.previous(spark, batch_id)
-        merged = delta if previous is None else previous.unionByName(delta)
-        merged = merged.groupBy("dst_url", "src_url").agg(F.sum("n").alias("n"))
-        pairs.write(merged, batch_id)
-        written = spark.read.schema(URL_PAIR_SCHEMA).parquet(f"{table_dir}/_pairs/version={batch_id}")
-        counts.write(
-            written.groupBy(F.col("dst_url").alias("node")).agg(
-                F.sum("n").alias("n_links"), F.count(F.lit(1)).alias("n_pages")
-            ),
-            batch_id,
-        )
+        parts = pairs.touched(delta)
+        merged = pairs.rows(spark, batch_id, parts).unionByName(delta)
+        pairs.write(merged.groupBy("dst_url", "src_url").agg(F.sum("n").alias("n")), batch_id, parts)
+        now = pairs.rows(spark, batch_id + 1, parts)
+        totals = now.groupBy(F.col("dst_url").alias("node")).agg(F.sum("n").alias("n_links"), F.count(F.lit(1)).alias("n_pages"))
+        counts.write(totals, batch_id, parts)
 
     rows = stream_files(
         spark, source, CRAWL_SCHEMA, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
@@ -374,44 +372,65 @@ def crawl_in_degree_stream(
 # ------------------------------------------------------------------ crawl tables
 
 
-def update_link_table(batch: DataFrame, table_dir: str, batch_id: int | None = None) -> DataFrame:
-    """Upsert log rows into the table of first and last sightings kept in ``table_dir``.
+class LinkTable:
+    """The table of first and last sightings of links, kept in a folder.
 
     Sightings (one link seen by one fetch) are kept per batch; only those not
     seen in earlier batches count as fetches, so repeated rows change nothing
-    and the result does not depend on batching.  Without a
-    ``batch_id`` the rows follow the last finished batch; a folder that does
-    not exist yet is an empty table.  One writer at a time.  Returns the
-    updated table.
+    and the result does not depend on batching.
+    """
+
+    def __init__(self, table_dir: str) -> None:
+        self.sightings = BatchTable(f"{table_dir}/_sightings", SIGHTING_SCHEMA)
+        self.links = KeyedTable(f"{table_dir}/links", LINK_TABLE_SCHEMA, ["src_url", "dst_url"])
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        self.sightings.write(crawl.link_sightings(batch), batch_id)
+        added = spark.read.schema(SIGHTING_SCHEMA).parquet(f"{self.sightings.root}/batch={batch_id}")
+        parts = self.links.touched(added)
+        merged = crawl.merge_links(self.links.rows(spark, batch_id, parts), added, self.sightings.read_before(spark, batch_id))
+        self.links.write(merged, batch_id, parts)
+
+
+class CurrentLinks:
+    """Each page's newest fetch and the links it lists, kept in a folder."""
+
+    def __init__(self, table_dir: str) -> None:
+        self.pages = KeyedTable(f"{table_dir}/_pages", PAGE_SCHEMA, ["src_url"])
+        self.links = KeyedTable(f"{table_dir}/links", CURRENT_LINK_SCHEMA, ["src_url"])
+
+    def merge(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Replace the links of pages with newer fetches; returns the links of all parts touched, before and after."""
+        spark = batch.sparkSession
+        parts = self.pages.touched(batch)
+        before = self.links.rows(spark, batch_id, parts)
+        pages, links = crawl.merge_current_links(self.pages.rows(spark, batch_id, parts), before, batch)
+        self.pages.write(pages, batch_id, parts)
+        self.links.write(links, batch_id, parts)
+        return before, self.links.rows(spark, batch_id + 1, parts)
+
+
+def update_link_table(batch: DataFrame, table_dir: str) -> DataFrame:
+    """Upsert log rows into the :class:`LinkTable` kept in ``table_dir``.
+
+    The rows follow the last finished batch; a folder that does not exist yet
+    is an empty table.  One writer at a time.  Returns the updated table.
     """
-    spark = batch.sparkSession
-    sightings = BatchTable(f"{table_dir}/_sightings", SIGHTING_SCHEMA)
-    links = VersionedTable(f"{table_dir}/links", LINK_TABLE_SCHEMA)
-    if batch_id is None:
-        batch_id = links.next_id(spark)
-    sightings.write(crawl.link_sightings(batch), batch_id)
-    added = spark.read.schema(SIGHTING_SCHEMA).parquet(f"{table_dir}/_sightings/batch={batch_id}")
-    links.write(crawl.merge_links(links.previous(spark, batch_id), added, sightings.read_before(spark, batch_id)), batch_id)
-    return links.previous(spark, batch_id + 1)
-
-
-def update_current_links(batch: DataFrame, table_dir: str, batch_id: int | None = None) -> DataFrame:
+    table = LinkTable(table_dir)
+    table.merge(batch, table.links.next_id(batch.sparkSession))
+    return table.links.latest(batch.sparkSession)
+
+
+def update_current_links(batch: DataFrame, table_dir: str) -> DataFrame:
     """Replace the links of pages that log rows show newer fetches of, in ``table_dir``.
 
-    Late, older fetches change nothing.  ``batch_id`` and the folder are as in
+    Late, older fetches change nothing.  The folder is as in
     :func:`update_link_table`.  Returns the updated table.
     """
-    spark = batch.sparkSession
-    pages = VersionedTable(f"{table_dir}/_pages", PAGE_SCHEMA)
-    links = VersionedTable(f"{table_dir}/links", CURRENT_LINK_SCHEMA)
-    if batch_id is None:
-        batch_id = links.next_id(spark)
-    new_pages, new_links = crawl.merge_current_links(
-        pages.previous(spark, batch_id), links.previous(spark, batch_id), batch
-    )
-    pages.write(new_pages, batch_id)
-    links.write(new_links, batch_id)
-    return links.previous(spark, batch_id + 1)
+    table = CurrentLinks(table_dir)
+    table.merge(batch, table.links.next_id(batch.sparkSession))
+    return table.links.latest(batch.sparkSession)
 
 
 def crawl_link_merge_stream(
@@ -424,10 +443,28 @@ def crawl_link_merge_stream(
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Upsert each batch into the link table, see :func:`update_link_table`."""
+    """Upsert each batch into a :class:`LinkTable`."""
+    rows = stream_files(
+        spark, source, CRAWL_SCHEMA, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
+    )
+    return _run(rows.writeStream.foreachBatch(_each_batch(LinkTable(table_dir).merge)), checkpoint, processing_time)
+
+
+def crawl_current_links_stream(
+    spark: SparkSession,
+    source: str,
+    table_dir: str,
+    checkpoint: str,
+    *,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Keep each page's links from its newest fetch; late, older fetches change nothing."""
+    table = CurrentLinks(table_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        update_link_table(batch, table_dir, batch_id)
+        table.merge(batch, batch_id)
 
     rows = stream_files(
         spark, source, CRAWL_SCHEMA, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
@@ -435,20 +472,36 @@ def crawl_link_merge_stream(
     return _run(rows.writeStream.foreachBatch(_each_batch(merge)), checkpoint, processing_time)
 
 
-def crawl_current_links_stream(
+def crawl_host_pagerank_stream(
     spark: SparkSession,
     source: str,
     table_dir: str,
     checkpoint: str,
     *,
+    rounds: int = HOST_ROUNDS,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Keep each page's links from its newest fetch; late, older fetches change nothing."""
+    """Publish the ranks of all hosts anew after each batch.
+
+    Links between hosts are kept as counts.  A batch adds the difference that
+    its pages make: their links now, less those before, so a newer fetch takes
+    back what the page's older one listed.
+    """
+    current = CurrentLinks(f"{table_dir}/_current")
+    hosts = KeyedTable(f"{table_dir}/_hosts", HOST_EDGE_SCHEMA, ["src"])
+    ranks = VersionedTable(f"{table_dir}/ranks", RANK_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        update_current_links(batch, table_dir, batch_id)
+        before, after = current.merge(batch, batch_id)
+        counted = lambda links, sign: crawl.host_edges(links).groupBy("src", "dst").agg((F.count("*") * sign).alias("n"))
+        change = counted(after, 1).unionByName(counted(before, -1)).groupBy("src", "dst").agg(F.sum("n").alias("n")).where("n <> 0").persist()
+        parts = hosts.touched(change)
+        merged = hosts.rows(spark, batch_id, parts).unionByName(change).groupBy("src", "dst").agg(F.sum("n").alias("n"))
+        hosts.write(merged.where("n > 0"), batch_id, parts)
+        change.unpersist()
+        ranks.write(pagerank(hosts.rows(spark, batch_id + 1), rounds), batch_id)
 
     rows = stream_files(
         spark, source, CRAWL_SCHEMA, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger

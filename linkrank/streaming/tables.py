@@ -6,14 +6,21 @@
 * :class:`VersionedTable` holds one complete copy per micro-batch
   (``version=N``); batch N reads version N-1 and writes version N.  Batch ids
   are consecutive, so no listing is needed to find the previous version.
+* :class:`KeyedTable` is split by the hash of its key; a batch rewrites only
+  the parts that hold its keys.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructType
+
+from linkrank.workspace import remove_folder
+
+#: Parts of a table split by key.  More make small batches rewrite less of a large table.
+PARTS = 32
 
 
 class BatchTable:
@@ -81,6 +88,74 @@ class VersionedTable:
         return spark.createDataFrame([], self.schema) if newest is None else newest
 
 
+class KeyedTable:
+    """Table split by the hash of its key, each part replaced as a whole.
+
+    The rows of a part lie in ``batch=N/part=K`` of the last batch that had
+    keys of it.  The number of parts must stay the same for one table.
+    Replaced parts that this object wrote itself are removed, except those
+    that a replay of the newest batch would read.
+    """
+
+    def __init__(self, root: str, schema: StructType, key: list[str], parts: int = PARTS) -> None:
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.parts = parts
+        self._own: dict[int, list[int]] = {}
+
+    def touched(self, rows: DataFrame) -> list[int]:
+        """The parts that hold the keys of ``rows``."""
+        return sorted(r[0] for r in rows.select(self._part()).distinct().collect())
+
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.parts)).cast("int").alias("part")
+
+    def _newest(self, spark: SparkSession, before: int | None) -> dict[int, int]:
+        """The last batch (before ``before``) that wrote each part; -1 stands for the table."""
+        try:
+            notes = spark.read.schema("part int, batch long").parquet(f"{self.root}/_finished")
+        except AnalysisException:
+            return {}
+        if before is not None:
+            notes = notes.where(F.col("batch") < before)
+        return dict(notes.groupBy("part").agg(F.max("batch")).collect())
+
+    def rows(self, spark: SparkSession, before: int | None = None, parts: list[int] | None = None) -> DataFrame:
+        """The rows as they stood before a batch, of all parts or of some."""
+        newest = self._newest(spark, before)
+        wanted = range(self.parts) if parts is None else parts
+        if not any(part in newest for part in wanted):
+            return spark.createDataFrame([], self.schema)
+        batches = F.lit([newest.get(part, -1) if part in set(wanted) else -1 for part in range(self.parts)])
+        placed = StructType([*self.schema.fields]).add("batch", LongType()).add("part", IntegerType())
+        # a condition on folders only, so other files are never opened
+        return spark.read.schema(placed).parquet(self.root).where(F.get(batches, F.col("part")) == F.col("batch")).select(*self.schema.names)
+
+    def write(self, rows: DataFrame, batch_id: int, parts: list[int]) -> None:
+        """Replace ``parts`` by ``rows``, then note them as written."""
+        spark = rows.sparkSession
+        placed = rows.select(*self.schema.names, self._part()).repartition("part")
+        placed.write.mode("overwrite").partitionBy("part").parquet(f"{self.root}/batch={batch_id}")
+        noted = spark.createDataFrame([(part,) for part in [-1, *parts]], "part int").coalesce(1)
+        noted.write.mode("overwrite").parquet(f"{self.root}/_finished/batch={batch_id}")
+        for part in parts:
+            own = self._own.setdefault(part, [])
+            if batch_id not in own:  # a replayed batch is the same version
+                own.append(batch_id)
+            for old in own[:-2]:
+                remove_folder(spark, f"{self.root}/batch={old}/part={part}")
+            del own[:-2]
+
+    def next_id(self, spark: SparkSession) -> int:
+        """The id of the batch that follows the newest finished one."""
+        return self._newest(spark, None).get(-1, -1) + 1
+
+    def latest(self, spark: SparkSession) -> DataFrame:
+        """All rows after the newest finished batch; empty before the first."""
+        return self.rows(spark)
+
+
 class SeenRows:
     """Remembers a stream's rows, so that each counts once in whatever batch it comes again.
 

@@ -38,6 +38,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/linkrank/{name}-{uuid.uuid4().hex}"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in the same run."""
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 class ScratchTable:
     """Rows written to a new folder of their own under the checkpoint directory.
 
@@ -52,6 +59,4 @@ class ScratchTable:
         self.rows = self._spark.read.schema(rows.schema).parquet(self._path)
 
     def remove(self) -> None:
-        context = self._spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(self._path)
-        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+        remove_folder(self._spark, self._path)

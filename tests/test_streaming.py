@@ -7,8 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from linkrank.operators import cleaning, crawl
+from linkrank.operators.pagerank import pagerank
 from linkrank.streaming import jobs
-from linkrank.streaming.tables import BatchTable, VersionedTable
+from linkrank.streaming.tables import BatchTable, KeyedTable, VersionedTable
 
 
 def _split(spark, df, folder, parts, order):
@@ -45,7 +46,7 @@ def test_wiki_ingest_and_counts_survive_restart(spark, data_dir, scratch):
     assert sorted(map(tuple, edges.collect())) == sorted(map(tuple, want.collect()))
     bad = BatchTable(f"{scratch}/bad", jobs.MALFORMED_SCHEMA).read(spark)
     assert bad.count() == cleaning.malformed_lines(lines).count()
-    counts = {r.node: r.n_links for r in VersionedTable(f"{scratch}/counts", jobs.NODE_COUNT_SCHEMA).latest(spark).collect()}
+    counts = {r.node: r.n_links for r in KeyedTable(f"{scratch}/counts", jobs.NODE_COUNT_SCHEMA, ["node"]).latest(spark).collect()}
     want_counts = {r.dst: r["count"] for r in cleaning.wiki_edges(lines).groupBy("dst").count().collect()}
     assert counts == want_counts
 
@@ -67,6 +68,7 @@ def test_crawl_streams_match_batch_in_any_batching(spark, data_dir, scratch):
         _arrive(paths, inbox, upto)
         jobs.crawl_link_merge_stream(spark, inbox, f"{scratch}/merge", f"{scratch}/ck1", max_files_per_trigger=2)
         jobs.crawl_current_links_stream(spark, inbox, f"{scratch}/cur", f"{scratch}/ck2", max_files_per_trigger=1)
+        jobs.crawl_host_pagerank_stream(spark, inbox, f"{scratch}/hosts", f"{scratch}/ck6", rounds=3, max_files_per_trigger=2)
         jobs.crawl_in_degree_stream(spark, inbox, f"{scratch}/indeg", f"{scratch}/ck3", max_files_per_trigger=2)
         jobs.crawl_late_fetches_stream(spark, inbox, f"{scratch}/late", f"{scratch}/ck4", max_files_per_trigger=3)
         jobs.crawl_hourly_links_stream(spark, inbox, f"{scratch}/hours", f"{scratch}/ck5", max_files_per_trigger=2)
@@ -74,16 +76,18 @@ def test_crawl_streams_match_batch_in_any_batching(spark, data_dir, scratch):
     def rows(df):
         return sorted(tuple(r) for r in df.collect())
 
-    merged = VersionedTable(f"{scratch}/merge/links", jobs.LINK_TABLE_SCHEMA).latest(spark)
+    merged = jobs.LinkTable(f"{scratch}/merge").links.latest(spark)
     assert rows(merged) == rows(crawl.link_table(log))
-    current = VersionedTable(f"{scratch}/cur/links", jobs.CURRENT_LINK_SCHEMA).latest(spark)
+    current = jobs.CurrentLinks(f"{scratch}/cur").links.latest(spark)
     assert rows(current) == rows(crawl.current_links(log))
+    ranks = {r.node: r.rank for r in VersionedTable(f"{scratch}/hosts/ranks", jobs.RANK_SCHEMA).latest(spark).collect()}
+    assert ranks == pytest.approx({r.node: r.rank for r in pagerank(crawl.host_edges(crawl.current_links(log)), 3).collect()})
     late = VersionedTable(f"{scratch}/late/late", jobs.LATE_SCHEMA).latest(spark)
     assert rows(late) == rows(crawl.late_fetches(log))
     distinct = log.dropDuplicates().where("dst_url IS NOT NULL")
     want = distinct.groupBy(F.col("dst_url").alias("node")).agg(
         F.count(F.lit(1)).alias("n_links"), F.countDistinct("src_url").alias("n_pages"))
-    indeg = VersionedTable(f"{scratch}/indeg/counts", jobs.URL_COUNT_SCHEMA).latest(spark)
+    indeg = KeyedTable(f"{scratch}/indeg/counts", jobs.URL_COUNT_SCHEMA, ["node"]).latest(spark)
     assert rows(indeg) == rows(want)
     hours = VersionedTable(f"{scratch}/hours/hours", jobs.HOURLY_SCHEMA).latest(spark)
     want_hours = log.dropDuplicates().groupBy(F.window("fetched_at", "1 hour").start.alias("window_start")).agg(
@@ -196,3 +200,21 @@ def test_latest_version_may_be_empty(spark, scratch):
     table.write(rows.limit(0), 1)
     rows.write.parquet(f"{scratch}/t/version=2")  # a version whose write never finished
     assert table.latest(spark).collect() == []
+
+
+def test_batch_rewrites_only_the_parts_it_touches(spark, scratch):
+    table = KeyedTable(f"{scratch}/t", jobs.NODE_COUNT_SCHEMA, ["node"], parts=8)
+    assert table.latest(spark).collect() == []
+    expected = {}
+    for batch_id, names in enumerate(["abcdefghijklmnop", "a", "a", "", "ab", "a"]):
+        rows = spark.createDataFrame([(n, batch_id) for n in names], jobs.NODE_COUNT_SCHEMA)
+        expected |= dict.fromkeys(names, batch_id)
+        for _ in range(2):  # a batch may be replayed
+            parts = table.touched(rows)
+            before = table.rows(spark, batch_id, parts)
+            table.write(before.join(rows, "node", "left_anti").unionByName(rows), batch_id, parts)
+            assert {r.node: r.n_links for r in table.latest(spark).collect()} == expected
+    folders = [sum(f.startswith("part=") for f in os.listdir(f"{scratch}/t/batch={i}")) for i in range(6)]
+    assert folders[0] >= 5
+    assert folders[1:] == [0, 0, 0, 2, 1] or folders[1:] == [0, 0, 0, 1, 1]
+    assert table.next_id(spark) == 6
