@@ -22,8 +22,8 @@ DIMENSIONS = ["source", "lang", "topic"]
 FLATTENING = {"source": 0.7, "lang": 0.7, "topic": 1.0}
 #: By default, the share of words that is kept.
 KEPT_SHARE = 0.4
-#: Up to so many cells, their weights are sent to every task (a few MB).
-BROADCAST_CELLS = 50_000
+#: Up to so many cells, one task rakes them without a shuffle, and their weights are sent to every task (a few MB).
+FEW_CELLS = 50_000
 #: Rounds of raking between two checks of the targets.
 ROUNDS_AT_ONCE = 4
 
@@ -54,7 +54,8 @@ def text_kind(text: Column) -> Column:
 def tempered_targets(cells: DataFrame, dimension: str, power: float) -> DataFrame:
     """Target shares ``value, share`` that flatten a dimension: its present shares to a power below 1."""
     totals = cells.groupBy(F.col(dimension).alias("value")).agg((F.sum("words") ** power).alias("share"))
-    return totals.join(totals.agg(F.sum("share").alias("all")).hint("broadcast")).select("value", (F.col("share") / F.col("all")).alias("share"))
+    everything = totals.agg(F.sum("share")).first()[0]
+    return totals.withColumn("share", F.col("share") / F.lit(everything))
 
 
 def _within_reach(known: DataFrame, dimension: str, kept: float) -> DataFrame:
@@ -90,11 +91,11 @@ def raked_weights(
     """
     checkpoint_root(cells.sparkSession)
     known = cells.where("words > 0")
+    together = known.count() <= FEW_CELLS
     for dimension, shares in targets.items():
         present = shares.where("share > 0").join(known.select(F.col(dimension).alias("value")).distinct(), "value", "left_semi")
-        total = present.agg(F.sum("share").alias("all")).hint("broadcast")
-        goal = present.join(total).select(F.col("value").alias(dimension), (F.col("share") / F.col("all")).alias(f"goal_{dimension}"))
-        known = known.join(goal, dimension)
+        everything = present.agg(F.sum("share")).first()[0]
+        known = known.join(present.select(F.col("value").alias(dimension), (F.col("share") / F.lit(everything)).alias(f"goal_{dimension}")), dimension)
     known = known.withColumn("weight", F.lit(1.0 if share is None else share)).checkpoint()
     counted = F.col("weight")
     if share is not None:
@@ -104,6 +105,7 @@ def raked_weights(
             known = _within_reach(known, dimension, kept)
         known = known.checkpoint()
     gaps = [f"gap_{d}" for d in targets]
+    known = known.coalesce(1) if together else known
     for _ in range(0, most_rounds, ROUNDS_AT_ONCE):
         for _ in range(ROUNDS_AT_ONCE):
             for dimension in targets:
@@ -113,6 +115,7 @@ def raked_weights(
         known = known.checkpoint()
         worst = known.agg(*(F.max(F.abs(F.col(g) - 1)) for g in gaps)).first()
         known = known.drop(*gaps)
+        known = known.coalesce(1) if together else known
         if max(g or 0.0 for g in worst) <= tolerance:
             break
     weights = known.select(*targets, "weight")
@@ -140,7 +143,7 @@ def _decided(labelled: DataFrame, targets: dict[str, DataFrame] | None, powers:
     goals = {d: tempered_targets(cells, d, powers[d]) if g is None else g for d, g in goals.items()}
     weights = raked_weights(cells, goals, share=share)
     weights = weights.select(*DIMENSIONS, "weight", F.least("weight", F.lit(1.0)).alias("probability")).checkpoint()
-    if weights.count() <= BROADCAST_CELLS:  # then documents need no shuffle
+    if weights.count() <= FEW_CELLS:  # then documents need no shuffle
         weights = weights.hint("broadcast")
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
     return (
@@ -191,5 +194,6 @@ def chosen_documents(
     share: float = KEPT_SHARE,
 ) -> DataFrame:
     """The rows of ``documents`` that :func:`mix_sources` chooses, as they are."""
-    labelled = _labelled(documents, topic, F.struct("*").alias("document"))
+    # written beside their labels, so that texts are read and labelled once
+    labelled = ScratchTable(_labelled(documents, topic, F.struct("*").alias("document")), "labels").rows
     return _decided(labelled, targets, powers, seed, share).where("chosen").select("document.*")
