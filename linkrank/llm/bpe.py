@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -246,3 +247,25 @@ def decode_bpe(tokenizer: str) -> Callable[[Column], Column]:
             yield pa.array(texts, pa.string())
 
     return decode
+
+
+def encode_and_restore(tokenizer: str) -> Callable[[Column], Column]:
+    """Like :func:`encode_bpe`, beside whether the ids decode to the same text: ``token_ids, restored``.
+
+    One worker process does both, so only one vocabulary is held.
+    """
+    encode, decode = encode_bpe(tokenizer).func, decode_bpe(tokenizer).func
+
+    def noted(items: Iterator[pa.Array], last: list[pa.Array]) -> Iterator[pa.Array]:
+        for item in items:
+            last[:] = [item]
+            yield item
+
+    @F.arrow_udf("token_ids array<int>, restored boolean")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        texts: list[pa.Array] = []
+        ids: list[pa.Array] = []
+        for decoded in decode(noted(encode(noted(batches, texts)), ids)):
+            yield pa.StructArray.from_arrays([ids[0], pc.equal(decoded, texts[0].cast(pa.string()).fill_null(""))], ["token_ids", "restored"])
+
+    return run

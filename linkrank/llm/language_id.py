@@ -199,14 +199,13 @@ def training_segments(documents: DataFrame, per_language: int = 1000, segments_e
     # segments are cut first, so that no whole text is shuffled
     cut = labelled.select("lang", lot.alias("lot"), spots.alias("segments"))
     sample = cut.join(shares, "lang").where(F.col("lot") < F.col("share"))
-    return sample.select("lang", F.explode("segments").alias("segment")).where(F.length("segment") > 0)
+    # a text that occurs very often is one of the sample once
+    return sample.select("lang", F.explode("segments").alias("segment")).where(F.length("segment") > 0).distinct()
 
 
 def learn_languages(documents: DataFrame, **settings: int) -> Network:
-    """Train a network on the labelled rows of ``documents (text, lang)``."""
+    """Train a network on the labelled rows of ``documents (text, lang)``; without any, it knows no language."""
     rows = sorted(training_segments(documents).collect())
-    if not rows:
-        raise ValueError("no document has both a text and a language to learn from")
     return train([bytes(r.segment) for r in rows], [r.lang for r in rows], **settings)
 
 
@@ -234,9 +233,12 @@ def identify_languages(documents: DataFrame, net: Network) -> DataFrame:
     """``documents`` with ``lang_pred`` and ``score`` from the whole of each ``text``.
 
     ``score`` is the mean probability of the predicted language.  A null text
-    or one without any letter is ``und`` with a score of 0.  All columns stay;
-    columns of those two names are replaced.
+    or one without any letter is ``und`` with a score of 0, and so is every
+    text if the network knows no language.  All columns stay; columns of those
+    two names are replaced.
     """
+    if not net.languages:
+        return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
 
     @F.arrow_udf("struct<lang_pred:string,score:double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

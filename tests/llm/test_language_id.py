@@ -61,5 +61,7 @@ def test_held_out_accuracy_and_odd_rows(spark):
 
 
 def test_nothing_to_learn_from(spark):
-    with pytest.raises(ValueError, match="learn from"):
-        learn_languages(spark.createDataFrame([(None, "aa"), ("x", None)], "text string, lang string"))
+    for rows in ([(None, "aa"), ("x", None)], []):
+        frame = spark.createDataFrame(rows, "text string, lang string")
+        got = identify_languages(frame, learn_languages(frame)).collect()
+        assert [(r.lang_pred, r.score) for r in got] == [("und", 0.0)] * len(rows)
