@@ -86,7 +86,7 @@ def wiki_pagerank_job(
 
     ``partitions`` places links and ranks by node into that many partitions.
     With ``shard_output`` a node's line sits in the part file of its JVM-hash
-    shard, one file for each of the ``partitions`` shards that holds a node.
+    shard, one file for each of the ``partitions`` shards.
     Without an ``output_dir`` the ranks are only returned.
     """
     edges = wiki_edges(read_lines(spark, input_pattern, input_format), keep_prefixes)

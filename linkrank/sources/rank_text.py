@@ -8,7 +8,7 @@ Saved runs keep one folder per round, ``.../round=R/part-NNNNN``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.hashing import shard_of
@@ -30,16 +30,28 @@ def write_ranks(ranks: DataFrame, path: str) -> None:
 
 
 def write_ranks_by_shard(ranks: DataFrame, path: str, shards: int) -> None:
-    """Write ``(node,rank)`` text into one part file per shard that holds a node.
+    """Write ``(node,rank)`` text into one part file per shard.
 
     Part file ``i`` holds the nodes whose JVM-hash shard is ``i``.  The rows are
     placed with ``repartitionById``, a direct partition-id shuffle, so no two
-    shards share a file; Spark writes no file for an empty shard.
+    shards share a file.  A shard without a node gets an empty file.
     """
     placed = ranks.select(
         "node", "rank", shard_of("node", shards).alias("shard")
     ).repartitionById(shards, "shard")
     format_ranks(placed).write.mode("errorifexists").text(path)
+    _add_empty_parts(ranks.sparkSession, path, shards)
+
+
+def _add_empty_parts(spark: SparkSession, path: str, n: int) -> None:
+    """Create the part files that Spark left out as their partitions were empty."""
+    context = spark.sparkContext
+    file_path = context._jvm.org.apache.hadoop.fs.Path
+    files = file_path(path).getFileSystem(context._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(file_path(path))]
+    parts = {int(name[5:10]): name[10:] for name in names if name.startswith("part-")}
+    for i in set(range(n)) - set(parts):
+        files.create(file_path(path, f"part-{i:05d}{min(parts.values())}"), False).close()
 
 
 def parse_rank_lines(lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from linkrank.jobs import part_file_nodes, read_written_ranks, web_pagerank_job, wiki_pagerank_job
 from linkrank.functions.hashing import shard_of
 from linkrank.sources.lines import read_text_lines
-from linkrank.sources.rank_text import read_saved_ranks, torn_rank_lines, write_ranks
+from linkrank.sources.rank_text import read_saved_ranks, torn_rank_lines, write_ranks, write_ranks_by_shard
 
 
 def _write(path, text, gz=False):
@@ -106,8 +106,7 @@ def test_partitioned_output_has_one_part_file_per_shard(spark, scratch):
     parts = [f for f in os.listdir(out) if f.startswith("part-")]
     placed = part_file_nodes(spark, out).select("part", shard_of("node", 30).alias("shard")).collect()
     assert placed and all(r.part == r.shard for r in placed)
-    # one part file per shard holding nodes; Spark writes no file for an empty shard
-    assert len(parts) == len({r.shard for r in placed}) >= 25
+    assert len(parts) == 30
     assert ranks.count() == len(placed)
 
 
@@ -119,3 +118,12 @@ def test_resume_passes_over_a_half_written_round(spark):
     lines = [(f"ranks/round={r}/part-{p:05d}", "(a,1.0)") for r, own in parts.items() for p in own]
     assert last_complete_round(spark.createDataFrame(lines, "file_name string, value string")) == 3
     assert last_complete_round(spark.createDataFrame([], "file_name string, value string")) is None
+
+
+def test_every_shard_has_a_part_file(spark, tmp_path):
+    ranks = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "node string, rank double")
+    for name, rows in (("two", ranks), ("none", ranks.limit(0))):
+        write_ranks_by_shard(rows, str(tmp_path / name), 30)
+        parts = sorted(f.name[:10] for f in (tmp_path / name).glob("part-*"))
+        assert parts == [f"part-{i:05d}" for i in range(30)]
+        assert spark.read.text(str(tmp_path / name)).count() == rows.count()
