@@ -26,8 +26,6 @@ from pyspark.sql.types import StringType
 WINDOW_LINES = 3
 #: The least share of a page's densest window at which text counts as running.
 SURGE_SHARE = 0.25
-#: Articles within articles that are told apart.
-MOST_ARTICLES = 8
 #: How much more a character in an article element counts.
 ARTICLE_WEIGHT = 2
 
@@ -43,6 +41,13 @@ LEFT_OUT_WORDS = frozenset(
     "footer form header masthead menu nav navbar navigation newsletter notice notices pagination popup promo promotion related search share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand beside these in one class name; with any other, as in has-sidebar, the name says something else.
+PLAIN_WORDS = frozenset(
+    "area bar block bottom box col container content global group inner item left list main outer page panel primary right secondary section site slot "
+    "top unit wrap wrapper".split()
+)
+#: Marks that also hold when a page has no article outside of marked elements: these hold articles of others.
+FOREIGN_WORDS = frozenset("ad ads advert adverts advertisement advertising comment comments promo promotion related sponsor sponsored".split())
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html legend li main ol p pre section "
@@ -71,23 +76,33 @@ _ENDED = {
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)""", re.DOTALL)
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _left_out(name: str, attributes: str) -> bool:
+def _left_out(name: str, attributes: str, marks: frozenset[str]) -> bool:
     if name in LEFT_OUT:
         return True
     if name in EMPTY or name in ("html", "body", "main") or not attributes:
         return False
-    words = " ".join("".join(m) for m in _MARKS.findall(attributes)).lower()
-    return not LEFT_OUT_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
+    for token in " ".join("".join(m) for m in _MARKS.findall(attributes)).split():
+        words = {word.lower() for word in _WORD.findall(token)}
+        if words & marks and words <= LEFT_OUT_WORDS | PLAIN_WORDS:
+            return True
+    return False
 
 
 class Place(NamedTuple):
-    """Where a block of text lies: numbers of its element, of that one's parent, and of the articles around it."""
+    """Where a block of text lies.
+
+    ``parent`` numbers the element around its own, ``inner`` the one that its
+    children lie in.  A section is no such element: what it holds lies beside
+    the text around it.  ``article`` is the innermost article's number and the
+    same of the article around that one.
+    """
 
-    block: int = 0
     parent: int = 0
-    articles: tuple[int, ...] = ()
+    inner: int = 0
+    article: tuple | None = None
 
 
 class _OpenElements:
@@ -115,8 +130,8 @@ class _OpenElements:
         place = self.places[-1]
         if name in _ALL_BLOCKS and name not in ("html", "body"):
             self.blocks += 1
-            nested = name in ("article", "main") and len(place.articles) < MOST_ARTICLES
-            place = Place(self.blocks, place.block, (*place.articles, self.blocks) if nested else place.articles)
+            article = (self.blocks, place.article) if name in ("article", "main") else place.article
+            place = Place(place.inner, place.inner if name == "section" else self.blocks, article)
         self.places.append(place)
 
     def end(self, name: str, bounds: frozenset[str]) -> None:
@@ -141,11 +156,11 @@ class _OpenElements:
             self.end(name, CELLS if name in _ALL_BLOCKS or name in LEFT_OUT else _ALL_BLOCKS)
 
 
-def stripped_lines(page: str) -> tuple[list[str], list[Place]]:
+def stripped_lines(page: str, marks: frozenset[str] = LEFT_OUT_WORDS) -> tuple[list[str], list[Place]]:
     """A page's blocks of text in order, and the place of each.
 
     Character references are decoded and white space is one space.  Elements
-    left out and the borders of articles become ``WINDOW_LINES`` empty lines.
+    left out, by their name or by ``marks`` in their class, id or role, and the borders of articles become ``WINDOW_LINES`` empty lines.
     """
     lines: list[str] = []
     places: list[Place] = []
@@ -176,7 +191,7 @@ def stripped_lines(page: str) -> tuple[list[str], list[Place]]:
             opened.close(name)
             continue
         opened.begin(name)
-        left_out = opened.hidden is None and _left_out(name, attributes)
+        left_out = opened.hidden is None and _left_out(name, attributes, marks)
         if left_out:
             end_line(WINDOW_LINES)
         if name in RAW:
@@ -195,7 +210,12 @@ def stripped_lines(page: str) -> tuple[list[str], list[Place]]:
 def main_text(page: str) -> str:
     """The page's main text, its blocks joined by an empty line."""
     lines, places = stripped_lines(page)
-    sizes = np.array([len(line) * (ARTICLE_WEIGHT if place.articles else 1) for line, place in zip(lines, places, strict=True)])
+    if not any(line and place.article for line, place in zip(lines, places, strict=True)):
+        # an article in a marked element is the page's own if there is no other
+        others = stripped_lines(page, FOREIGN_WORDS)
+        if not any(lines) or any(line and place.article for line, place in zip(*others, strict=True)):
+            lines, places = others
+    sizes = np.array([len(line) * (ARTICLE_WEIGHT if place.article else 1) for line, place in zip(lines, places, strict=True)])
     if not sizes.any():
         return ""
     windows = np.convolve(sizes, np.ones(WINDOW_LINES, np.int64))  # the text of a line and those before it
@@ -205,13 +225,18 @@ def main_text(page: str) -> str:
     # short blocks belong to running text around them, in the same article or beside it in the same element
     first, last = np.flatnonzero(surges)[[0, -1]]
     running = [places[i] for run, surge in zip(blocks, surges, strict=True) if surge for i in run]
-    articles = {a for place in running for a in place.articles}
-    parents = {place.parent for place in running if not place.articles}
+    articles = set()
+    for place in running:
+        article = place.article
+        while article and article[0] not in articles:
+            articles.add(article[0])
+            article = article[1]
+    parents = {place.parent for place in running if not place.article}
     kept: list[str] = []
     for at, (run, surge) in enumerate(zip(blocks, surges, strict=True)):
         for i in run:
-            own = places[i].articles
-            beside = own[-1] in articles if own else places[i].parent in parents
+            own = places[i].article
+            beside = own[0] in articles if own else places[i].parent in parents
             if surge or first < at < last or beside:
                 kept.append(lines[i])
     return "\n\n".join(kept)

@@ -1,5 +1,6 @@
 """Main text of made-up web pages."""
 
+import html
 import re
 
 import pytest
@@ -33,6 +34,12 @@ TEXT = "A & B\n\nFirst line goes on\n\nIt's short."
         ("<section><div class='ad'>Buy</section><p>One.</p><div>Two.</div>", "One.\n\nTwo."),
         ("<table><tr><td class='ad'>Buy<td>One.<tr><td>Two.</table>", "One.\n\nTwo."),
         ("<head><title>T</title><meta charset=utf-8><body><p>One.</p>", "One."),
+        (f"<div class='content has-sidebar'>{ARTICLE}</div>", TEXT),
+        ("<div class='no-sidebar'><p>One.</p></div><div class='site-footer'>Imprint</div><div id='adSlot'>Buy</div>", "One."),
+        (f"<div class='widget'>{ARTICLE}</div><p>Site</p><div class='comments'><article>I agree</article></div>", TEXT),
+        (f"<section>{LONG}</section><nav>Menu</nav><section>Short end.</section>", f"{LONG}\n\nShort end."),
+        (f"<section><p>{LONG}</p></section><nav>Menu</nav><section><p>Short</p><p>end.</p></section>", f"{LONG}\n\nShort\n\nend."),
+        ("<article>" * 30 + f"<p>{LONG}</p>" + "</article>" * 15 + "<nav>Menu</nav><p>The end.</p>", f"{LONG}\n\nThe end."),
         ("<div class='ad'><p>Buy<ul><li>this<li>that</ul></div><p>One.</p>", "One."),
     ],
 )
@@ -45,12 +52,14 @@ def test_long_page():
     assert main_text(page).count("\n\n") == 49_999
 
 
-def test_articles_of_the_page_table(spark, data_dir):
-    rows = spark.read.parquet(f"{data_dir}/sf0.001/pages.parquet").select("html", extract_main_text("html").alias("text")).collect()
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_articles_of_the_page_table(spark, data_dir, folder):
+    """Every page there has one article without markup that leaves anything out."""
+    rows = spark.read.parquet(f"{data_dir}/{folder}/pages.parquet").select("html", extract_main_text("html").alias("text")).collect()
     for row in rows:
-        inner = re.search(r"<article>(.*)</article>", row.html, re.DOTALL)[1]
-        words = re.sub(r"<[^>]*>", " ", inner)
-        assert len(row.text.split()) == pytest.approx(len(words.split()), abs=2)
+        inner = re.search(r"<article>(.*)</article>", row.html or "", re.DOTALL)
+        blocks = re.split(r"</?(?:h1|p)>", re.sub(r"<(?!/?(?:h1|p)>)[^>]*>", " ", inner[1] if inner else ""))
+        assert row.text == "\n\n".join(b for b in (" ".join(html.unescape(b).split()) for b in blocks) if b)
 
 
 def test_null_and_no_pages(spark):
