@@ -18,8 +18,9 @@ TURNS = (
     "{% if turn.role == 'assistant' %}{% generation %}{{ turn.text|text }}{% endgeneration %}"
     "{% else %}{{ turn.text|text }}{% endif %}</turn>\n{% endfor %}"
 )
-_CONTROL = re.compile(r"\\|###|</turn>")
-_TURN = re.compile(r"### ((?:[^\\:]|\\.)*): ((?:[^\\<]|\\.|<(?!/turn>))*)</turn>\n", re.DOTALL)
+#: Characters to escape: with a backslash within them, no two # and no </turn> of a text stay whole.
+_CONTROL = re.compile(r"\\|(?<=#)#|(?<=<)/(?=turn>)")
+_TURN = re.compile(r"### ((?:[^\\:]++|\\.)*+): ((?:[^\\<]++|\\.|<(?!/turn>))*+)</turn>\n", re.DOTALL)
 _SPAN = StructType([StructField("start", LongType()), StructField("end", LongType())])
 _FORMATTED = StructType([StructField("formatted", StringType()), StructField("loss_spans", ArrayType(_SPAN))])
 _SAID = StructType([StructField("role", StringType()), StructField("text", StringType())])
@@ -27,7 +28,7 @@ _READ = StructType([StructField("turns", ArrayType(_SAID)), StructField("loss_te
 
 
 def escape(text: str) -> str:
-    """``text`` with a backslash before each control string and backslash."""
+    """``text`` with a backslash inside each control string and before each backslash."""
     return _CONTROL.sub(lambda m: "\\" + m[0], text)
 
 

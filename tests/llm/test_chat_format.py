@@ -17,9 +17,16 @@ WRITE = compile_template(TURNS, {"text": escape, "name": escape_name})
 def test_round_trip(turns):
     text, spans = WRITE({"turns": [{"role": r, "text": t} for r, t in turns]})
     assert read_turns(text) == turns
+    assert text.count("###") == text.count("</turn>") == len(turns)
     assert [unescape(text[a:b]) for a, b in spans] == [t for r, t in turns if r == "assistant"]
 
 
+def test_long_turn():
+    said = "a </turn> #### b\\ < " * 200_000
+    text, _ = WRITE({"turns": [{"role": "user", "text": said}]})
+    assert read_turns(text) == [("user", said)]
+
+
 @pytest.mark.parametrize(
     ("template", "expected"),
     [
