@@ -10,11 +10,15 @@ or a merely popular text is ever looked at:
    that occur in one set only ordered first, a set whose prefix holds nothing
    else links with none and is done.  Most sets end here.
 3. For the rest, rarer shingles come first.  Sets of one size with identical
-   prefixes are collapsed into one group, and groups that share a prefix
-   shingle and lie in reach by size are tied to clusters.
-4. Clusters are expanded and their members verified on whole sets, in pairs
-   of blocks of bounded size, by a matrix product.  A task reports each
-   member's links as a count and one tie, never as pairs.
+   prefixes are collapsed into one group.  Groups that share a prefix shingle
+   and lie in reach by size are tied to clusters, outside of which no links are.
+4. A large cluster is cut into bands of size and these into blocks of bounded
+   size; only blocks of the same or of neighbouring bands meet.
+5. Where two blocks meet, pairs of groups are filtered first: of two linked
+   sets, the smaller one holds a common shingle in the first part of its prefix.
+   Only the groups left are expanded, and their members verified on whole sets
+   by a matrix product.  A task reports each member's links as a count and one
+   tie, never as pairs.
 """
 
 from __future__ import annotations
@@ -30,8 +34,10 @@ from linkrank.llm.components import connected_components
 from linkrank.llm.words import mix, shingle_sets
 from linkrank.workspace import scratch_path
 
-#: Members of a cluster verified against each other at once.
-BLOCK_SETS = 128
+#: Sets, and shingles in them, that a block of a cluster holds on average at most.
+BLOCK_SETS, BLOCK_SHINGLES = 128, 1 << 20
+#: Columns of a matrix of sets and shingles made at once.
+COLUMNS = 8192
 #: Up to so many ids are sent to every task (some 16 MB).
 BROADCAST_IDS = 1_000_000
 
@@ -74,8 +80,14 @@ def _prefix_length(n: Column, percent: int) -> Column:
     return n - F.ceil(n * percent / F.lit(100)) + 1
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """``node, component``: sets tied to clusters outside of which no links exist."""
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """``set_id, n_shingles, prefix, leading, group`` of the sets that may link with another.
+
+    ``prefix`` leaves out shingles of one set only, which come first in the
+    order and link it with nothing.  Of two linked sets, the smaller one has a
+    common shingle among its first ``leading``.  ``group`` is one for sets of
+    equal size and prefix.
+    """
     tokens = sets.select("set_id", "n_shingles", F.explode("shingles").alias("shingle"))
     shared = tokens.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
     ordered = (
@@ -83,59 +95,132 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
         .groupBy("set_id", "n_shingles")
         .agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("shared"))
     )
-    # shingles of one set only come first in the order and tie it to nothing
-    left = _prefix_length(F.col("n_shingles"), percent) - (F.col("n_shingles") - F.size("shared"))
-    prefixes = _written(
-        ordered.where(left > 0).select("set_id", "n_shingles", F.slice("shared.shingle", 1, left.cast("int")).alias("prefix")),
-        "prefixes",
+    n = F.col("n_shingles")
+    alone = n - F.size("shared")
+    left = _prefix_length(n, percent) - alone
+    leading = n - F.ceil(n * (2 * percent) / F.lit(100 + percent)) + 1 - alone
+    prefixes = ordered.where(left > 0).select(
+        "set_id", "n_shingles", F.slice("shared.shingle", 1, left.cast("int")).alias("prefix"), F.greatest(leading, F.lit(0)).alias("leading")
     )
-    by_prefix = ["n_shingles", "prefix"]
-    groups = prefixes.groupBy(*by_prefix).agg(F.min("set_id").alias("b"))
-    members = prefixes.join(groups, by_prefix).select(F.col("set_id").alias("a"), "b")
-    # sets in reach of each other lie in the same or in neighbouring classes of size
-    size_class = F.floor(F.log(F.col("n_shingles")) / F.log(F.lit(100.0 / percent)) + 1e-9) if percent < 100 else F.col("n_shingles")
-    entries = groups.select("b", size_class.alias("size"), F.explode("prefix").alias("shingle"))
-    heads = entries.groupBy("shingle", "size").agg(F.min("b").alias("head"))
-    ties = entries.join(heads, ["shingle", "size"]).select("b", "head")
-    above = heads.select("shingle", (F.col("size") - 1).alias("size"), F.col("head").alias("above"))
-    steps = heads.join(above, ["shingle", "size"]).select("head", "above")
-    return connected_components(members.union(ties).union(steps))
+    return prefixes.withColumn("group", F.xxhash64("n_shingles", "prefix"))
+
+
+def _size_band(n: Column, percent: int) -> Column:
+    """A number for sizes; sets in reach of each other have the same or neighbouring ones."""
+    return F.floor(F.log(n) / F.log(F.lit(100.0 / percent)) + 1e-9) if percent < 100 else n
+
+
+def _clusters(prefixes: DataFrame, percent: int) -> DataFrame:
+    """``group, component``: groups tied to clusters outside of which no links exist."""
+    groups = prefixes.dropDuplicates(["group"]).select("group", _size_band(F.col("n_shingles"), percent).alias("size"), "leading", F.posexplode("prefix").alias("at", "shingle"))
+    # under each shingle, a band meets itself and the next, if it has the shingle in a leading place
+    entries = groups.select("group", "shingle", F.explode(F.array("size", F.col("size") - 1)).alias("band"), (F.col("at") < F.col("leading")).alias("leads"), "size")
+    heads = entries.groupBy("shingle", "band").agg(F.min("group").alias("head"), F.max(F.expr("leads and size = band")).alias("leads"))
+    heads = _written(heads.where("leads").drop("leads"), "heads")
+    ties = entries.join(heads, ["shingle", "band"]).select(F.col("group").alias("a"), F.col("head").alias("b"))
+    return connected_components(ties).withColumnRenamed("node", "group")
+
+
+def _meetings(prefixes: DataFrame, percent: int) -> DataFrame:
+    """The sets of each task of the verification.
+
+    A task is ``component, band, low, high, step``: the blocks ``low`` and
+    ``high`` of one band (step 0), or block ``low`` of it and block ``high`` of
+    the next band (step 1).  ``side`` is 1 for the sets of the second block.
+    """
+    placed = prefixes.join(_clusters(prefixes, percent), "group", "left").withColumn("component", F.coalesce("component", "group"))
+    placed = _written(placed.withColumn("band", _size_band(F.col("n_shingles"), percent)), "placed")
+    blocks = F.greatest(F.ceil(F.sum("sets") / BLOCK_SETS), F.ceil(F.sum("shingles") / F.lit(BLOCK_SHINGLES))).cast("int").alias("blocks")
+    bands = placed.groupBy("component", "band").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles"))
+    whole = bands.groupBy("component").agg(blocks, F.sum("sets").alias("all")).where("all > 1")
+    large = whole.where("blocks > 1").select("component")
+    cut = bands.join(large, "component").groupBy("component", "band").agg(blocks)
+    near = lambda by, name: cut.select("component", (F.col("band") + by).alias("band"), F.col("blocks").alias(name))
+    # how many blocks a band has, and those below and above it; a small cluster is one block
+    cut = cut.join(near(1, "below"), ["component", "band"], "left").join(near(-1, "above"), ["component", "band"], "left").na.fill(0)
+    cut = _written(cut, "bands")
+    small = placed.join(whole.where("blocks = 1").select("component"), "component").withColumn("band", F.lit(0).cast("long"))
+    small = small.withColumns({"blocks": F.lit(1), "below": F.lit(0), "above": F.lit(0)})
+    all_sets = small.unionByName(placed.withColumn("band", F.col("band").cast("long")).join(cut, ["component", "band"]))
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+
+    def against(count: str, task) -> Column:
+        return F.transform(F.when(F.col(count) > 0, F.sequence(F.lit(0), F.col(count) - 1)).otherwise(F.array().cast("array<int>")), task)
+
+    def task(band: Column, low: Column, high: Column, step: int, side: Column) -> Column:
+        return F.struct(band.alias("band"), low.alias("low"), high.alias("high"), F.lit(step).alias("step"), side.cast("int").alias("side"))
+
+    band = F.col("band")
+    tasks = F.concat(
+        against("blocks", lambda other: task(band, F.least(own, other), F.greatest(own, other), 0, own > other)),
+        against("above", lambda other: task(band, own, other, 1, F.lit(0))),
+        against("below", lambda other: task(band - 1, other, own, 1, F.lit(1))),
+    )
+    return all_sets.select("component", "set_id", "group", "prefix", "leading", F.explode(tasks).alias("task")).select("*", "task.*").drop("task")
+
+
+def _lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The values of a column of lists, the row of each, and its place there."""
+    lists = column.combine_chunks()
+    sizes = np.diff(lists.offsets.to_numpy())
+    starts = np.cumsum(sizes) - sizes
+    return lists.flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes), np.arange(sizes.sum()) - np.repeat(starts, sizes)
+
+
+def _in_common(values: np.ndarray, rows: np.ndarray, n: int, chosen: np.ndarray | None = None) -> np.ndarray:
+    """How many values each two of ``n`` rows share; of the first one's, only ``chosen`` count."""
+    _, code, count = np.unique(values, return_inverse=True, return_counts=True)
+    column = np.cumsum(count > 1) - 1
+    of_two = count[code] > 1
+    code, rows = column[code[of_two]], rows[of_two]
+    order = np.argsort(code, kind="stable")
+    code, rows = code[order], rows[order]
+    chosen = None if chosen is None else chosen[of_two][order]
+    both = np.zeros((n, n), np.float32)
+    for at in range(0, int(code[-1]) + 1 if len(code) else 0, COLUMNS):
+        some = slice(*np.searchsorted(code, (at, at + COLUMNS)))
+        cells = np.zeros((n, COLUMNS), np.float32)
+        cells[rows[some], code[some] - at] = 1
+        first = cells
+        if chosen is not None:
+            first = np.zeros_like(cells)
+            first[rows[some], code[some] - at] = chosen[some]
+        both += first @ cells.T
+    return both.astype(np.int64)
+
+
+def _group_pairs(table: pa.Table, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which rows may link, by the sizes and prefixes of their groups."""
+    _, first, group = np.unique(table["group"].to_numpy(), return_index=True, return_inverse=True)
+    shingles, rows, place = _lists(table["prefix"].take(pa.array(first)))
+    n, leading = sizes[first], table["leading"].to_numpy()[first]
+    meet = _in_common(shingles, rows, len(first), place < leading[rows]) > 0
+    meet &= (n[:, None] <= n[None, :]) & (n[:, None] * 100 >= percent * n[None, :])
+    return (meet | meet.T)[np.ix_(group, group)]
 
 
 def _verify(percent: int):
     def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        left, right = key[1].as_py(), key[2].as_py()
+        _, _, low, high, step = (k.as_py() for k in key)
+        sizes = table["n_shingles"].to_numpy()
+        pairs = _group_pairs(table, sizes, percent)
+        if low != high or step:  # pairs within one block are another task's
+            side = table["side"].to_numpy()
+            pairs &= side[:, None] != side[None, :]
+        np.fill_diagonal(pairs, False)
+        left = np.flatnonzero(pairs.any(1))
+        table, sizes, pairs = table.take(pa.array(left)), sizes[left], pairs[np.ix_(left, left)]
         ids = table["set_id"].to_numpy()
-        copies = table["copies"].to_numpy()
-        block = table["block"].to_numpy()
-        lists = table["shingles"].combine_chunks()
-        flat = lists.flatten().to_numpy()
-        sizes = np.diff(lists.offsets.to_numpy())
-        owner = np.repeat(np.arange(len(ids)), sizes)
-        _, code, count = np.unique(flat, return_inverse=True, return_counts=True)
-        column = np.cumsum(count > 1) - 1
-        of_two = count[code] > 1
-        code, owner = column[code[of_two]], owner[of_two]
-        both = np.zeros((len(ids), len(ids)), np.float32)
-        order = np.argsort(code, kind="stable")
-        code, owner = code[order], owner[order]
-        for at in range(0, int(code[-1]) + 1 if len(code) else 0, 8192):
-            a, b = np.searchsorted(code, (at, at + 8192))
-            cells = np.zeros((len(ids), 8192), np.float32)
-            cells[owner[a:b], code[a:b] - at] = 1
-            both += cells @ cells.T
-        both = both.astype(np.int64)
-        links = both * 100 >= percent * (sizes[:, None] + sizes[None, :] - both)
-        np.fill_diagonal(links, False)
-        if left != right:  # pairs within one block are another task's
-            links &= block[:, None] != block[None, :]
+        shingles, rows, _ = _lists(table["shingles"])
+        both = _in_common(shingles, rows, len(ids))
+        links = pairs & (both * 100 >= percent * (sizes[:, None] + sizes[None, :] - both))
         root = ids.copy()
-        while True:
+        while len(ids):
             least = np.minimum(root, np.where(links, root[None, :], np.iinfo(np.int64).max).min(1))
             if (least == root).all():
                 break
             root = least
-        n_links = links @ copies
+        n_links = links @ table["copies"].to_numpy()
         hit = n_links > 0
         return pa.table({"a": ids[hit], "b": root[hit], "links": n_links[hit]})
 
@@ -154,7 +239,7 @@ def ngram_join(documents: DataFrame, width: int = 5, percent: int = 80) -> DataF
     text with fewer than ``width`` words is one shingle.  Rows may repeat or
     lack an id: each still gets its row, linked by its text, and a null id
     never names a component that has another.  Other columns are ignored.
-    Set and shingle identities are 64-bit hashes.
+    Identities of sets, groups and shingles are 64-bit hashes.
     """
     # as many shingles as make two prefixes or nearly so are enough to tell most sets apart
     rows = _written(shingled(documents, width, min(1.0, 1.75 * (100 - percent) / 100 + 0.01)), "shingles")
@@ -184,41 +269,27 @@ def ngram_join(documents: DataFrame, width: int = 5, percent: int = 80) -> DataF
     whole = shingled(texts, width).drop("doc_id").dropDuplicates(["set_id"]).join(open_sets.select("set_id", "copies"), "set_id")
     whole = _written(whole, "whole-sets")
 
-    clusters = _candidates(whole, percent)
-    sizes = clusters.groupBy("component").agg(F.count("*").alias("sets"))
-    placed = (
-        clusters.join(sizes, "component")
-        .withColumn("blocks", F.ceil(F.col("sets") / BLOCK_SETS).cast("int"))
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-        .select(F.col("node").alias("set_id"), "component", "block", "blocks")
-    )
-    facing = (
-        whole.join(placed, "set_id")
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("low", F.least("block", "facing"))
-        .withColumn("high", F.greatest("block", "facing"))
-        .select("component", "low", "high", "set_id", "copies", "block", "shingles")
-    )
-    verified = facing.groupBy("component", "low", "high").applyInArrow(_verify(percent), "a long, b long, links long")
+    prefixes = _written(_prefixes(whole, percent), "prefixes")
+    meeting = _meetings(prefixes, percent).join(whole.select("set_id", "n_shingles", "copies", "shingles"), "set_id")
+    verified = meeting.groupBy("component", "band", "low", "high", "step").applyInArrow(_verify(percent), "a long, b long, links long")
     verified = _written(verified, "links")
 
-    classes = connected_components(verified.select("a", "b"))
-    links = verified.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-    classes = classes.join(links, "node", "left").withColumnRenamed("node", "set_id")
-    tagged = rows.select("doc_id", "n_shingles", "set_id").join(classes, "set_id", "left")
-    tagged = tagged.withColumn("class", F.coalesce("component", "set_id"))
-    named = (
-        tagged.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("component_size"))
-    )
-    copies = sets.select("set_id", "copies")
+    links = verified.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("links"))
+    classes = connected_components(verified.select("a", "b")).withColumnRenamed("node", "set_id").join(links, "set_id", "left")
+    known = sets.join(classes, "set_id", "left").where("component is not null or copies > 1")
+    known = _written(known.withColumn("class", F.coalesce("component", "set_id")), "classes")
+    named = known.groupBy("class").agg(F.min("doc_id").alias("first_id"), F.sum("copies").alias("component_size"))
+    n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    # written first, so that a join may split the rows of a frequent text over tasks
+    known = _written(known.join(_written(named, "names"), "class").select("set_id", "first_id", "component_size", n_links), "known-sets")
     return (
-        tagged.join(named, "class", "left")
-        .join(copies, "set_id", "left")
+        rows.select("doc_id", "n_shingles", "set_id")
+        .join(known, "set_id", "left")
         .select(
             "doc_id",
             "n_shingles",
             F.coalesce("first_id", "doc_id").alias("component_id"),
-            (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
             F.coalesce("component_size", F.lit(1)).alias("component_size"),
         )
     )
