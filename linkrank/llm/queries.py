@@ -19,9 +19,12 @@ from linkrank.llm.language_id import identify_languages, in_part, learn_language
 from linkrank.llm.neural_lm import score_documents
 from linkrank.llm.ngram_join import ngram_join
 from linkrank.llm.repetition import judge_texts
+from linkrank.llm.secret_labels import labelled_findings
+from linkrank.llm.secret_scan import candidates, common_words, judge_findings, learn_secrets
 from linkrank.llm.source_mix import mix_sources
 from linkrank.llm.topk_search import top_k, whole_weights
 from linkrank.sources.tables import table
+from linkrank.workspace import ScratchTable
 
 
 def tokenizer_source(tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -35,6 +38,15 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ngram_join(table(spark, tables_dir, "documents"), width=3, percent=90)
 
 
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in documents, judged by what three quarters of them teach."""
+    documents = table(spark, tables_dir, "documents")
+    found = ScratchTable(candidates(documents), "findings").rows
+    dictionary = common_words(documents)
+    forest = learn_secrets(labelled_findings(found.where(~in_part(F.col("doc_id"), 4, 2))), dictionary)
+    return judge_findings(found, forest, dictionary)
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's language, by a network that never saw the held-out quarter."""
     documents = table(spark, tables_dir, "documents")

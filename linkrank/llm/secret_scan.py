@@ -4,7 +4,8 @@ Any long run of key-like characters is a candidate, and so is any value of six
 characters or more after a credential's name.  A forest of decision
 trees, trained from labelled findings, then judges each by its length, the
 transitions between its characters, how much of it dictionary words cover,
-whether it looks like a path or an address, and the words beside it.
+whether it looks like a path, an address or a key of a known service, and the
+words beside it.
 """
 
 from __future__ import annotations
@@ -29,13 +30,15 @@ NAME = (
 )
 #: A value after such a name, up to the closing quote if it is quoted.
 NAMED = re.compile(NAME + r"""(?:\\?["'`]([^\s"'`\\]{6,})|([^\s"'`<>,;&(){}\[\]\\]{6,}))""")
+#: Keys that tell by their form what they are: ids of cloud keys, and tokens of code hosts, chat and payment services.
+KNOWN_KEY = re.compile(r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[opsu]_[A-Za-z0-9]{36}|xox[abp]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})(?![A-Za-z0-9])")
 #: Characters kept on each side of a candidate.
 NEIGHBOUR_CHARS = 32
 #: Words that name a credential.
 CREDENTIAL_WORDS = frozenset("api apikey auth authorization bearer credential credentials key passphrase passwd password private pwd secret signature token".split())
 FEATURES = (
     "length", "digits", "upper", "kinds", "transitions", "distinct", "entropy", "dictionary", "slashes", "dots", "at", "scheme", "hex",
-    "named", "assigned", "quoted",
+    "named", "assigned", "quoted", "known",
 )
 
 
@@ -73,6 +76,7 @@ def features(candidate: str, before: str, after: str, dictionary: frozenset[str]
         not CREDENTIAL_WORDS.isdisjoint(near),
         bool(re.search(r"[=:]\s*[\"'`]?$", before)),
         bool(before[-1:] in "\"'`" and before) and after[:1] == before[-1:],
+        bool(KNOWN_KEY.search(candidate)),
     ]
 
 
@@ -151,15 +155,18 @@ def candidates(documents: DataFrame) -> DataFrame:
 def learn_secrets(findings: DataFrame, dictionary: frozenset[str] = frozenset(), most: int = 20_000) -> Forest:
     """Train a forest from labelled ``findings (candidate, before, after, is_secret)``.
 
-    About ``most`` findings of each label are used, picked by a hash of the
-    candidate, so that they fit one machine.  Rows with a null are left out.
+    About ``most`` different findings of each label are used, picked by a hash
+    of the whole row, so that they fit one machine.  Rows with a null are left
+    out.  Where all labels are equal, the forest says the same of everything;
+    without any, nothing is a secret to it.
     """
-    known = findings.select("candidate", "before", "after", "is_secret").dropna()
+    columns = ["candidate", "before", "after", "is_secret"]
+    known = findings.select(columns).dropna().distinct()
     shares = known.groupBy("is_secret").agg((F.lit(float(most)) / F.count("*")).alias("share"))
-    lot = F.pmod(F.xxhash64("candidate"), F.lit(1 << 30)) / float(1 << 30)
+    lot = F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) / float(1 << 30)
     rows = sorted(known.join(shares, "is_secret").where(lot < F.col("share")).drop("share").collect())
-    if len({r.is_secret for r in rows}) < 2:
-        raise ValueError("findings of both labels are needed to learn from")
+    if not rows:
+        return Forest()
     x = np.array([features(r.candidate, r.before, r.after, dictionary) for r in rows], float)
     return Forest.fit(x, np.array([r.is_secret for r in rows], float))
 
@@ -172,6 +179,11 @@ def scan_secrets(documents: DataFrame, forest: Forest, dictionary: frozenset[str
     ``least``.  Null and empty texts have no findings; repeated rows repeat
     theirs.  Other columns are ignored.
     """
+    return judge_findings(candidates(documents), forest, dictionary, least)
+
+
+def judge_findings(findings: DataFrame, forest: Forest, dictionary: frozenset[str] = frozenset(), least: float = 0.5) -> DataFrame:
+    """The secrets among :func:`candidates`, as :func:`scan_secrets` returns them."""
 
     @F.arrow_udf("double")
     def judge(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -180,7 +192,7 @@ def scan_secrets(documents: DataFrame, forest: Forest, dictionary: frozenset[str
             x = np.array([features(*r, dictionary) for r in rows], float).reshape(-1, len(FEATURES))
             yield pa.array(forest.shares(x))
 
-    judged = candidates(documents).withColumn("score", judge("candidate", "before", "after")).where(F.col("score") >= least)
+    judged = findings.withColumn("score", judge("candidate", "before", "after")).where(F.col("score") >= least)
     return judged.select("doc_id", "start", F.length("candidate").alias("length"), F.col("candidate").cast(StringType()).alias("secret"), "score")
 
 

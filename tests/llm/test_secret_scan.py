@@ -3,9 +3,9 @@
 import random
 
 import numpy as np
-import pytest
 
-from linkrank.llm.secret_scan import Forest, learn_secrets, scan_secrets
+from linkrank.llm.secret_labels import labelled_findings
+from linkrank.llm.secret_scan import Forest, candidates, common_words, learn_secrets, scan_secrets
 
 HEX = "0123456789abcdef"
 
@@ -47,7 +47,31 @@ def test_forest_separates_a_corner():
     assert ((forest.shares(x[1000:]) > 0.5) == (y[1000:] > 0)).mean() > 0.95
 
 
-def test_one_label_is_not_enough(spark):
-    findings = spark.createDataFrame([("a" * 20, "", "", True)], "candidate string, before string, after string, is_secret boolean")
-    with pytest.raises(ValueError, match="both labels"):
-        learn_secrets(findings)
+def test_one_label_or_none(spark):
+    kinds = "candidate string, before string, after string, is_secret boolean"
+    documents = spark.createDataFrame([(1, "see 0123456789abcdef0123")], "doc_id long, text string")
+    for rows, found in [([], 0), ([("a" * 20, "", "", True)] * 3, 1), ([("a" * 20, "", "", False)], 0), ([("a" * 20, "", "", None)], 0)]:
+        assert scan_secrets(documents, learn_secrets(spark.createDataFrame(rows, kinds))).count() == found
+
+
+#: Common forms of credentials, all invented for the test.
+SECRETS = {
+    "API_KEY={}\n": "9fK2mQ7xV4bT1zR8wL5n",
+    "curl -H 'Authorization: Bearer {}' x": "c2a9F1e7b4D8a6035e1f9b7c",
+    '{{"token": "{}"}}': "7d1e9a40c3b2f8e65a90",
+    'access_token = "{}"': "b81f0c2d9e7a4f6350d1c2b3a4958677",
+    "client_secret = '{}'": "Zx81kQp03LmN7vB2",
+    "password: {}\n": "h4nter2x9",
+    "the id {} was": "AKIA" + "Q7ZK2MX9RT4WB1LP",
+    "push with {} here": "ghp_" + "a8Kd02Lm" * 4 + "Zq3v",
+}
+OTHERS = ["write to first.last@mail.example.com today", "see https://www.example.com/some/long/path", "number 1234567890123456 is", "a veryveryverylongword here", "password: required"]
+
+
+def test_common_forms(spark, data_dir):
+    documents = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    dictionary = common_words(documents)
+    forest = learn_secrets(labelled_findings(candidates(documents)), dictionary)
+    texts = [f"some text {form.format(key)}" for form, key in SECRETS.items()] + OTHERS
+    found = scan_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), forest, dictionary).collect()
+    assert {r.doc_id: r.secret for r in found} == dict(enumerate(SECRETS.values()))
