@@ -196,6 +196,7 @@ def _group_pairs(table: pa.Table, sizes: np.ndarray, percent: int) -> np.ndarray
     n, leading = sizes[first], table["leading"].to_numpy()[first]
     meet = _in_common(shingles, rows, len(first), place < leading[rows]) > 0
     meet &= (n[:, None] <= n[None, :]) & (n[:, None] * 100 >= percent * n[None, :])
+    np.fill_diagonal(meet, True)  # members of one group share its whole prefix
     return (meet | meet.T)[np.ix_(group, group)]
 
 
