@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.urls import url_address, url_host
 from linkrank.operators.reach import follow
-from linkrank.workspace import checkpoint_root
+from linkrank.workspace import ScratchTable, checkpoint_root
 
 LOG_COLUMNS = ("crawl_id", "src_url", "dst_url", "fetched_at", "status", "anchor")
 FAILED_STATUSES = (404, 500)
 LATE_AFTER_SECONDS = 3600
+FETCHED_STATUS, UNMODIFIED_STATUS = 200, 304
 REDIRECT_STATUS, LEAST_FAILED_STATUS = 301, 400
+#: Letters, marks and numbers.
+WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
 def distinct_log(log: DataFrame) -> DataFrame:
@@ -342,3 +345,73 @@ def merge_links(table: DataFrame | None, batch: DataFrame, sightings: DataFrame
 def link_table(log: DataFrame) -> DataFrame:
     """The link table of a whole log in one pass."""
     return merge_links(None, link_sightings(log), None)
+
+
+def change_rates(log: DataFrame) -> DataFrame:
+    """How often each page changes its links: ``url, n_visits, n_changes, changes_per_day``.
+
+    A visit is a fetch that got the page or learned that it is unmodified;
+    the latter lists what the visit before did, and counts only after a first
+    visit that got the page.  Pages with a single visit have no row, and pages
+    whose visits all have the same time a null rate.
+
+    Visits are compared within a day first and then from day to day, so a page
+    that is fetched all the time never stands in one task as a whole.
+    """
+    seen = log.where(F.col("status").isin(FETCHED_STATUS, UNMODIFIED_STATUS))
+    got = F.col("status") == FETCHED_STATUS
+    seen = seen.groupBy("src_url", "crawl_id", F.when(got, F.col("dst_url")).alias("dst_url"))
+    links = seen.agg(F.max("fetched_at").alias("at"), F.max(got).alias("got"))
+    # equal lists have equal numbers of links and equal sums over the hashes of their links
+    linked = F.col("dst_url").isNotNull()
+    digests = [F.bit_xor(F.when(linked, F.xxhash64(F.lit(seed), "dst_url"))) for seed in (1, 2)]
+    visits = links.groupBy("src_url", "crawl_id").agg(
+        F.max("at").alias("at"), F.max("got").alias("got"), F.struct(F.count("dst_url"), *digests).alias("listed")
+    )
+    visits = ScratchTable(visits.withColumn("visit", F.struct("at", "crawl_id")), "visits").rows
+
+    firsts = visits.where("got").groupBy("src_url").agg(F.min("visit").alias("first"))
+    counted = visits.join(firsts, "src_url").where("visit >= first").groupBy("src_url")
+    counted = counted.agg(F.count("*").alias("n_visits"), F.min("at").alias("since"), F.max("at").alias("until")).where("n_visits > 1")
+
+    in_day = Window.partitionBy("src_url", "day").orderBy("visit")
+    full = visits.where("got").withColumn("day", F.to_date("at"))
+    full = full.withColumn("before", F.lag("listed").over(in_day))
+    days = full.groupBy("src_url", "day").agg(
+        F.count_if(F.col("listed") != F.col("before")).alias("n"), F.min_by("listed", "visit").alias("first"), F.max_by("listed", "visit").alias("last")
+    )
+    days = days.withColumn("before", F.lag("last").over(Window.partitionBy("src_url").orderBy("day")))
+    changes = days.groupBy("src_url").agg((F.sum("n") + F.count_if(F.col("first") != F.col("before"))).alias("n_changes"))
+    length = (F.unix_micros("until") - F.unix_micros("since")) / F.lit(86_400_000_000)
+    return counted.join(changes, "src_url").select(
+        F.col("src_url").alias("url"), "n_visits", "n_changes", F.when(length > 0, F.try_divide("n_changes", length)).alias("changes_per_day")
+    )
+
+
+def named_links(log: DataFrame) -> DataFrame:
+    """Each page's current links with their texts: distinct ``src_url, dst_url, anchor``."""
+    latest = latest_fetches(page_fetches(log)).select("src_url", "crawl_id")
+    links = log.where(F.col("dst_url").isNotNull()).join(latest, ["src_url", "crawl_id"])
+    return links.select("src_url", "dst_url", "anchor").distinct()
+
+
+def link_words(links: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The pages that each word of a link text is used for: ``word, url, n_pages, rank``.
+
+    Words are the longest runs of letters, marks and numbers in the lower-cased
+    text.  ``n_pages`` counts the pages that link to ``url`` with the word.
+    """
+    words = F.explode(F.regexp_extract_all(F.lower("anchor"), F.lit(WORD), F.lit(0)))
+    uses = links.select(words.alias("word"), F.col("dst_url").alias("url"), "src_url").distinct()
+    uses = uses.groupBy("word", "url").agg(F.count("*").alias("n_pages"))
+    return uses.join(ranks.withColumnRenamed("node", "url"), "url", "left").select("word", "url", "n_pages", "rank")
+
+
+def write_word_index(words: DataFrame, path: str) -> None:
+    """Write :func:`link_words` so that looking up a word reads little of it.
+
+    Rows are sorted over all files, so the file statistics tell a reader that
+    filters by ``word`` which files and row groups to skip.  The rows of a
+    frequent word may fill several files.
+    """
+    words.repartitionByRange("word", "url").sortWithinPartitions("word", "url").write.mode("errorifexists").parquet(path)

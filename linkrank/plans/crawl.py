@@ -259,3 +259,40 @@ done AS (SELECT w.* FROM w WHERE page NOT IN (SELECT node FROM p))
 SELECT p.node AS url, done.page AS final_url, done.hops AS n_hops, state.status
 FROM p LEFT JOIN done USING (node) LEFT JOIN state ON state.src_url = done.page
 """
+
+
+def crawl_change_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each page changes its links, to decide how soon to fetch it again."""
+    return crawl.change_rates(_log(spark, tables_dir))
+
+
+CRAWL_CHANGE_RATE_SQL = """
+WITH v AS (SELECT src_url, crawl_id, max(fetched_at) AS seen_at, bool_or(status = 200) AS got,
+                  coalesce(list_sort(list(DISTINCT dst_url) FILTER (WHERE status = 200 AND dst_url IS NOT NULL)), []) AS listed
+           FROM crawl_edges WHERE status IN (200, 304) GROUP BY src_url, crawl_id),
+f AS (SELECT *, last_value(CASE WHEN got THEN listed END IGNORE NULLS) OVER w AS lists FROM v WINDOW w AS (PARTITION BY src_url ORDER BY seen_at, crawl_id)),
+c AS (SELECT *, lag(lists) OVER (PARTITION BY src_url ORDER BY seen_at, crawl_id) AS before FROM f WHERE lists IS NOT NULL)
+SELECT src_url AS url, count(*) AS n_visits, count(*) FILTER (WHERE lists <> before) AS n_changes,
+       CASE WHEN max(seen_at) > min(seen_at) THEN count(*) FILTER (WHERE lists <> before) / ((epoch_us(max(seen_at)) - epoch_us(min(seen_at))) / 86400000000) END AS changes_per_day
+FROM c GROUP BY src_url HAVING count(*) > 1
+"""
+
+
+def crawl_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each word of the link texts, the pages it is used for with their ten-round rank, stored by word."""
+    links = ScratchTable(crawl.named_links(_pages(spark, tables_dir)), "named_links").rows
+    edges = links.select(F.col("src_url").alias("src"), F.col("dst_url").alias("dst")).distinct()
+    path = scratch_path(spark, "crawl_search_index")
+    crawl.write_word_index(crawl.link_words(links, pagerank(edges, CRAWL_ROUNDS)), path)
+    return spark.read.parquet(path)
+
+
+CRAWL_SEARCH_INDEX_SQL = ranks_sql(f"WITH {_BY_ADDRESS_SQL} SELECT src_url AS src, dst_url AS dst FROM cur", CRAWL_ROUNDS).replace(
+    f"\nSELECT node, rank FROM r{CRAWL_ROUNDS}",
+    f""",
+u AS (WITH {_BY_ADDRESS_SQL}
+      SELECT DISTINCT unnest(regexp_extract_all(lower(c.anchor), '[\\p{{L}}\\p{{M}}\\p{{N}}]+')) AS word, c.dst_url AS url, c.src_url
+      FROM crawl_log c JOIN latest USING (src_url, crawl_id) WHERE c.dst_url IS NOT NULL)
+SELECT word, url, count(*) AS n_pages, r.rank FROM u LEFT JOIN r{CRAWL_ROUNDS} r ON r.node = u.url GROUP BY word, url, r.rank
+""",
+)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from linkrank.jobs import WEB_ROUNDS, web_pagerank_job
 from linkrank.operators import cleaning, graph, stats
 from linkrank.operators.bow_tie import bow_tie
+from linkrank.operators.communities import communities
+from linkrank.operators.hubs import hubs_and_authorities
 from linkrank.operators.pagerank import pagerank, rank_history
 from linkrank.operators.reach import link_depths
 from linkrank.plans.sql import WEB_EDGES_BODY, history_sql, ranks_sql
@@ -253,4 +255,28 @@ FROM c, core
 """
 
 
+def web_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's community: pages that link mostly among themselves."""
+    return communities(_edges(spark, tables_dir))
+
+
+def web_hubs_authorities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's score as a hub and as an authority after ten rounds."""
+    return hubs_and_authorities(_edges(spark, tables_dir), WEB_ROUNDS)
+
+
+def _hubs_sql(rounds: int) -> str:
+    """DuckDB: one pair of CTEs for each round, then both scores at unit length."""
+    sums = lambda own, other, scores: f"(SELECT e.{own} AS node, sum(s.score) AS score FROM e JOIN {scores} s ON s.node = e.{other} GROUP BY e.{own})"
+    ctes = [f"e AS MATERIALIZED ({WEB_EDGES_BODY})", "h0 AS (SELECT DISTINCT src AS node, 1.0::DOUBLE AS score FROM e)"]
+    for k in range(1, rounds + 1):
+        ctes += [f"a{k} AS MATERIALIZED {sums('dst', 'src', f'h{k - 1}')}", f"h{k} AS MATERIALIZED {sums('src', 'dst', f'a{k}')}"]
+    unit = lambda scores: f"coalesce({scores}.score / (SELECT sqrt(sum(score * score)) FROM {scores}), 0)"
+    last = f"SELECT node, {unit(f'a{rounds}')} AS authority, {unit(f'h{rounds}')} AS hub FROM a{rounds} FULL JOIN h{rounds} USING (node)"
+    return "WITH " + ",\n".join(ctes) + "\n" + last
+
+
+WEB_HUBS_AUTHORITIES_SQL = _hubs_sql(WEB_ROUNDS)
+
+
 __all__ = [name for name in dir() if name.startswith("web_")]

@@ -14,6 +14,7 @@ from linkrank.functions.text import tab_fields
 from linkrank.jobs import WIKI_ROUNDS, wiki_pagerank_job
 from linkrank.operators import cleaning, graph, stats
 from linkrank.operators.layout import shard_by_key
+from linkrank.operators.misspelt import link_repairs
 from linkrank.operators.numbering import number_nodes, numbered_links
 from linkrank.operators.pagerank import pagerank, rank_history
 from linkrank.operators.related import related_targets
@@ -542,3 +543,27 @@ q AS (SELECT p.*, n_common / (x.n + y.n - n_common) AS score FROM p JOIN s x ON
 SELECT node, CAST(pos AS INTEGER) AS pos, related, n_common, score
 FROM (SELECT *, row_number() OVER (PARTITION BY node ORDER BY score DESC, n_common DESC, related) AS pos FROM q) WHERE pos <= 10
 """
+
+
+def wiki_link_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For links to titles that are no article, the article most likely meant."""
+    return link_repairs(_edges(spark, tables_dir))
+
+
+# titles as they are, without one character, with one left open, and with two swapped
+WIKI_LINK_REPAIRS_SQL = f"""
+WITH e AS MATERIALIZED ({WIKI_EDGES_BODY}),
+n AS (SELECT dst AS node, count(*) AS n_links FROM e GROUP BY dst),
+t AS MATERIALIZED (SELECT s.node, coalesce(n.n_links, 0) AS n_links, s.node IN (SELECT src FROM e) AS article
+                   FROM (SELECT src AS node FROM e UNION SELECT dst FROM e) s LEFT JOIN n USING (node)),
+c AS (SELECT *, unnest(range(1, length(node) + 1)) AS i FROM t),
+k AS MATERIALIZED (
+  SELECT node, n_links, article, CASE WHEN article THEN 'whole' ELSE 'less' END AS form, 0 AS i, node AS rest FROM t
+  UNION SELECT node, n_links, article, CASE WHEN article THEN 'less' ELSE 'whole' END, 0, left(node, i - 1) || substr(node, i + 1) FROM c
+  UNION SELECT node, n_links, article, 'open', i, left(node, i - 1) || substr(node, i + 1) FROM c
+  UNION SELECT node, n_links, article, 'whole', 0, left(node, i - 1) || substr(node, i + 1, 1) || substr(node, i, 1) || substr(node, i + 2) FROM c
+        WHERE NOT article AND i < length(node)),
+p AS (SELECT DISTINCT b.node, b.n_links, a.node AS candidate, a.n_links AS links_in
+      FROM k b JOIN k a ON a.article AND NOT b.article AND a.form = b.form AND a.i = b.i AND a.rest = b.rest)
+SELECT node, n_links, count(*) AS n_candidates, first(candidate ORDER BY links_in DESC, candidate) AS suggestion FROM p GROUP BY node, n_links
+"""
