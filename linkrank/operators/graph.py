@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.operators.layout import LINKS_TOGETHER, SplitLinks
+from linkrank.workspace import ScratchTable
+
 
 def valid_edges(edges: DataFrame) -> DataFrame:
     """``src, dst`` with both endpoints present."""
@@ -51,18 +54,20 @@ def initial_ranks(edges: DataFrame, value: float = 1.0) -> DataFrame:
     )
 
 
-def contributions(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+def contributions(edges: DataFrame, ranks: DataFrame, together: int = LINKS_TOGETHER) -> DataFrame:
     """One ``node, contribution`` row per edge from a ranked source.
 
     ``contribution = rank(src) / deg(src)``, degree counting all edges of the
-    source.  Ranked nodes without out-links contribute nothing.
+    source.  Ranked nodes without out-links contribute nothing.  The edges of
+    a source with more than ``together`` are split over several tasks by
+    their target.
     """
     e = valid_edges(edges)
-    deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    shares = deg.join(ranks, deg.src == ranks.node).select(
-        "src", (F.col("rank") / F.col("deg")).alias("share")
-    )
-    return e.join(shares, "src").select(F.col("dst").alias("node"), F.col("share").alias("contribution"))
+    deg = ScratchTable(e.groupBy("src").agg(F.count(F.lit(1)).alias("n")), "degrees").rows
+    split = SplitLinks(e, "src", "dst", deg, together)
+    shares = deg.join(ranks, deg.src == ranks.node).select("src", (F.col("rank") / F.col("n")).alias("share"))
+    joined = split.links.join(split.repeat(shares), ["src", "part"])
+    return joined.select(F.col("dst").alias("node"), F.col("share").alias("contribution"))
 
 
 def sum_contributions(contribs: DataFrame) -> DataFrame:

@@ -6,12 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import valid_edges
-from linkrank.operators.layout import cache_links, copartition
+from linkrank.operators.layout import LINKS_TOGETHER, SplitLinks, cache_links, copartition
 from linkrank.workspace import ScratchTable
 
-#: Links of one node that stay together; a node with more has them split over several tasks.
-LINKS_TOGETHER = 1_000_000
-
 
 class _Sums:
     """Sums the scores at one end of all links for each node at the other end.
@@ -20,19 +17,15 @@ class _Sums:
     """
 
     def __init__(self, pairs: DataFrame, scored: str, summed: str, together: int) -> None:
-        self._summed = summed
-        parts = F.ceil(F.count("*") / F.lit(together)).cast("int")
-        split = pairs.groupBy(F.col(scored).alias("node")).agg(parts.alias("parts")).where("parts > 1")
-        self._split = ScratchTable(split, "split").rows
-        part = F.coalesce(F.pmod(F.xxhash64(summed), F.col("parts")), F.lit(0)).cast("int")
-        placed = pairs.withColumnRenamed(scored, "node").join(self._split, "node", "left").select("node", part.alias("part"), summed, "n")
+        self._scored, self._summed = scored, summed
+        counts = pairs.groupBy(scored).agg(F.count("*").alias("n"))
+        self._split = SplitLinks(pairs, scored, summed, counts, together)
         partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self.links = cache_links(copartition(placed, "node", "part", partitions=partitions))
+        self.links = cache_links(copartition(self._split.links, scored, "part", partitions=partitions))
 
     def of(self, scores: DataFrame) -> DataFrame:
-        parts = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
-        sent = scores.join(self._split, "node", "left").select("node", parts.alias("part"), "score")
-        joined = self.links.join(sent, ["node", "part"])
+        sent = self._split.repeat(scores.withColumnRenamed("node", self._scored))
+        joined = self.links.join(sent, [self._scored, "part"])
         return joined.groupBy(F.col(self._summed).alias("node")).agg(F.sum(F.col("n") * F.col("score")).alias("score"))
 
 

@@ -1,5 +1,10 @@
 """Placement operators: co-placed joins move nothing, shards follow the JVM hash."""
 
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from linkrank.operators.graph import contributions, initial_ranks
 from linkrank.operators.layout import cache_links, copartition, shard_by_key
 
 
@@ -27,3 +32,21 @@ def test_cache_links_is_materialised(spark):
         assert df.is_cached and df.storageLevel.useDisk and not df.storageLevel.useMemory
     finally:
         df.unpersist()
+
+
+def test_links_of_a_busy_source_are_spread_over_tasks(spark):
+    # half of all links leave one source
+    edges = spark.range(2000).selectExpr("if(id < 1000, 'busy', concat('s', id)) AS src", "concat('t', id) AS dst")
+    ranks = initial_ranks(edges)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = contributions(edges, ranks, together=50).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {r.node: r.contribution for r in rows} == {f"t{i}": 0.001 if i < 1000 else 1.0 for i in range(2000)}
+    busy = Counter(r.task for r in rows if r.contribution == 0.001)
+    assert len(rows) == 2000 and max(busy.values()) < 500
