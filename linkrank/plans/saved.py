@@ -121,26 +121,33 @@ SAVED_PAGERANK_STEP_SQL = _resume_sql(1)
 
 
 def last_complete_round(lines: DataFrame) -> int | None:
-    """The greatest round whose part files are all there, judged by their numbers."""
-    numbers = lines.select(
+    """The greatest round whose part files are all there, judged by their numbers.
+
+    Partitions without rows leave no file, so numbers may have gaps.  A round is
+    complete if it has every number of the rounds before and adds none, or has
+    no gap.  The first round is also complete if another follows.
+    """
+    parts = lines.select(
         F.regexp_extract("file_name", r"round=(\d+)", 1).try_cast("int").alias("round"),
-        F.regexp_extract("file_name", r"part-(\d+)", 1).try_cast("int").alias("part"),
-    ).dropna()
-    rounds = numbers.groupBy("round").agg(F.count_distinct("part").alias("parts"), F.max("part").alias("last")).orderBy("round").collect()
-    most, complete = 0, None
-    for r in rounds:  # one row per round
-        if r.parts == r["last"] + 1 and r.parts >= most:
+        F.regexp_extract("file_name", r"part-(\d+)", 1).try_cast("decimal(38,0)").alias("part"),
+    ).dropna().distinct()
+    first_seen = parts.groupBy("part").agg(F.min("round").alias("round")).groupBy("round").agg(F.count("*").alias("new"))
+    rounds = parts.groupBy("round").agg(F.count("*").alias("parts"), F.max("part").alias("last"))
+    rounds = rounds.join(first_seen, "round", "left").fillna(0, ["new"]).orderBy("round").collect()
+    seen, complete = 0, None
+    for at, r in enumerate(rounds):  # one row per round
+        seen += r.new
+        whole = r.parts == r["last"] + 1 or r.new == 0 or (at == 0 and len(rounds) > 1)
+        if r.parts == seen and whole:
             complete = r["round"]
-        most = max(most, r["last"] + 1)
     return complete
 
 
 def wiki_pagerank_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finish a stopped five-round wiki ranking from its last saved round.
 
-    The last saved round is the greatest ``round=R`` that is complete: its part
-    files are numbered without a gap and are no fewer than those of the round
-    before.  The remaining rounds run over the wiki edges and the final ranks are written
+    The last saved round is the greatest ``round=R`` that is complete (see
+    :func:`last_complete_round`).  The remaining rounds run over the wiki edges and the final ranks are written
     as ``(node,rank)`` text to a new folder and returned.
     """
     saved = _saved(spark, tables_dir)

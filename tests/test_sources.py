@@ -120,6 +120,20 @@ def test_resume_passes_over_a_half_written_round(spark):
     assert last_complete_round(spark.createDataFrame([], "file_name string, value string")) is None
 
 
+def test_resume_accepts_numbers_that_no_round_has(spark):
+    from linkrank.plans.saved import last_complete_round
+
+    # made-up part files: partitions 1 and 3 never had rows; round 4 was cut off
+    for parts, last in (
+        ({2: [0, 2, 4], 3: [0, 2, 4]}, 3),
+        ({2: [0, 2, 4], 3: [0, 2, 4], 4: [0, 2]}, 3),
+        ({2: [10**12, 10**13], 3: [10**12, 10**13]}, 3),
+        ({2: [0, 2]}, None),
+    ):
+        lines = [(f"ranks/round={r}/part-{p:05d}", "(a,1.0)") for r, own in parts.items() for p in own]
+        assert last_complete_round(spark.createDataFrame(lines, "file_name string, value string")) == last
+
+
 def test_every_shard_has_a_part_file(spark, tmp_path):
     ranks = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "node string, rank double")
     for name, rows in (("two", ranks), ("none", ranks.limit(0))):
