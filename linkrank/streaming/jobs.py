@@ -279,15 +279,14 @@ def ingest_wiki_lines(
     quarantine = BatchTable(quarantine_dir, MALFORMED_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        lines = _as_lines(batch, input_format).persist()
-        try:
-            edges.write(cleaning.wiki_edges(lines, keep=("file_name", "line_no")), batch_id)
-            quarantine.write(cleaning.malformed_lines(lines), batch_id)
-        finally:
-            lines.unpersist()
+        lines = _as_lines(batch, input_format)
+        edges.write(cleaning.wiki_edges(lines, keep=("file_name", "line_no")), batch_id)
+        quarantine.write(cleaning.malformed_lines(lines), batch_id)
 
     lines = _line_stream(spark, source, input_format, file_glob, max_files_per_trigger)
-    return _run(lines.writeStream.foreachBatch(_each_batch(merge)), checkpoint, processing_time)
+    # line tables are read twice: cached, their lines take many times the room of the files
+    each = merge if input_format == "parquet" else _each_batch(merge)
+    return _run(lines.writeStream.foreachBatch(each), checkpoint, processing_time)
 
 
 # ------------------------------------------------------------------ running counts

@@ -218,3 +218,17 @@ def test_batch_rewrites_only_the_parts_it_touches(spark, scratch):
     assert folders[0] >= 5
     assert folders[1:] == [0, 0, 0, 2, 1] or folders[1:] == [0, 0, 0, 1, 1]
     assert table.next_id(spark) == 6
+
+
+def test_wiki_ingest_does_not_cache_line_tables(spark, scratch, monkeypatch):
+    plans, write = [], BatchTable.write
+
+    def noted(self, df, batch_id):
+        plans.append(df._jdf.queryExecution().toString())
+        write(self, df, batch_id)
+
+    monkeypatch.setattr(BatchTable, "write", noted)
+    lines = spark.createDataFrame([("f", 1, "A\tb"), ("f", 2, "c")], "file_name string, line_no bigint, value string")
+    lines.write.parquet(f"{scratch}/inbox")
+    jobs.ingest_wiki_lines(spark, f"{scratch}/inbox", f"{scratch}/edges", f"{scratch}/bad", f"{scratch}/ck")
+    assert len(plans) == 2 and not any("InMemory" in plan for plan in plans)
