@@ -47,6 +47,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.graph import valid_edges
 from linkrank.operators.layout import cache_links, copartition, storage_level
+from linkrank.operators.numbering import number_nodes, numbered_links
 from linkrank.workspace import ScratchTable, checkpoint_root
 
 BASE = 0.15
@@ -292,6 +293,18 @@ def pagerank(
         links.release()
 
 
+def pagerank_by_number(edges: DataFrame, rounds: int) -> DataFrame:
+    """:func:`pagerank` for many rounds or long node ids.
+
+    Each round moves about one row per link.  With numbers in place of ids
+    these rows are short, which soon outweighs numbering the nodes.
+    """
+    nodes = number_nodes(edges)
+    links = numbered_links(edges, nodes).select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), F.col("n_links").alias("n"))
+    ranks = pagerank(links, rounds).withColumnRenamed("node", "id")
+    return nodes.join(ranks, "id").select("node", "rank")
+
+
 def rank_history(
     edges: DataFrame,
     rounds: int,

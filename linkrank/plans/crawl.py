@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.urls import url_host
 from linkrank.operators import crawl
-from linkrank.operators.pagerank import pagerank
+from linkrank.operators.pagerank import pagerank, pagerank_by_number
 from linkrank.operators.stats import DISTINCT_RSD
 from linkrank.plans.sql import ranks_sql
 from linkrank.sources.tables import table
@@ -283,7 +283,7 @@ def crawl_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     links = ScratchTable(crawl.named_links(_pages(spark, tables_dir)), "named_links").rows
     edges = links.select(F.col("src_url").alias("src"), F.col("dst_url").alias("dst")).distinct()
     path = scratch_path(spark, "crawl_search_index")
-    crawl.write_word_index(crawl.link_words(links, pagerank(edges, CRAWL_ROUNDS)), path)
+    crawl.write_word_index(crawl.link_words(links, pagerank_by_number(edges, CRAWL_ROUNDS)), path)
     return spark.read.parquet(path)
 
 

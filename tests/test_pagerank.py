@@ -190,3 +190,14 @@ def test_join_ranks_is_inner(spark):
     ranks = spark.createDataFrame([("a", 2.0), ("z", 1.0)], "node string, rank double")
     rows = graph.join_ranks(adj, ranks).collect()
     assert [(r.src, sorted(r.dsts), r.rank) for r in rows] == [("a", ["b", "c"], 2.0)]
+
+
+def test_ranking_by_number_gives_the_same_ranks(spark):
+    from linkrank.operators.pagerank import pagerank, pagerank_by_number
+
+    links = [(f"n{i}", f"n{i * i % 23}") for i in range(40)] * 2 + [("n1", "n1"), ("", "n2"), (None, "n3"), ("n4", None)]
+    edges = spark.createDataFrame(links, "src string, dst string")
+    want = {r.node: r.rank for r in pagerank(edges, 4).collect()}
+    got = {r.node: r.rank for r in pagerank_by_number(edges, 4).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[node] - want[node]) < 1e-12 * want[node] for node in want)
