@@ -16,7 +16,7 @@ from linkrank.operators import cleaning, graph, stats
 from linkrank.operators.layout import shard_by_key
 from linkrank.operators.misspelt import link_repairs
 from linkrank.operators.numbering import number_nodes, numbered_links
-from linkrank.operators.pagerank import pagerank, rank_history
+from linkrank.operators.pagerank import pagerank, pagerank_by_number, rank_history
 from linkrank.operators.related import related_targets
 from linkrank.plans.sql import (
     WIKI_EDGES_BODY,
@@ -355,7 +355,7 @@ WIKI_PAGERANK_CATEGORY_SQL = ranks_sql(
 
 def wiki_pagerank_30_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Thirty rounds; writing each round's ranks keeps the plans short."""
-    return pagerank(_edges(spark, tables_dir), 30, storage="memory_and_disk")
+    return pagerank_by_number(_edges(spark, tables_dir), 30)
 
 
 WIKI_PAGERANK_30_ROUNDS_SQL = ranks_sql(WIKI_EDGES_BODY, 30)
