@@ -8,6 +8,8 @@ edit apart; a plain join then finds them.  Common beginnings cost nothing.
 A key holds no text but two 64-bit exclusive ors over the hashes of the
 characters with their places.  Such a sum follows from the whole title's by the
 change alone, so the work grows with the length of a title, not its square.
+What else two keys must agree in is hashed into both sums, which keeps the rows
+of the join short.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from linkrank.operators.numbering import number_nodes
 from linkrank.workspace import ScratchTable
 
 KEY = ("form", "length", "place", "first", "second")
+SUMS = ("first", "second")
 
 
 def _hashes(char: str, place: Column) -> tuple[Column, Column]:
@@ -78,7 +81,9 @@ def title_keys(titles: DataFrame) -> DataFrame:
         F.when(differs, _key("", size - 1, -1, removed).withField("form", shorter)),
         F.when(~article & differs & col("next").isNotNull(), _key("whole", size, -1, swapped)),
     )
-    return chars.select("id", "article", F.explode(F.array_compact(keys)).alias("key")).select("id", "article", "key.*")
+    found = chars.select("id", "article", F.explode(F.array_compact(keys)).alias("key")).select("id", "article", "key.*")
+    alike = (F.xxhash64("form", "length", "place"), F.xxhash64("place", "length", "form", F.lit("second")))
+    return found.select("id", "article", *(_xor(F.col(name), part).alias(name) for name, part in zip(SUMS, alike)))
 
 
 def link_repairs(edges: DataFrame) -> DataFrame:
@@ -92,15 +97,14 @@ def link_repairs(edges: DataFrame) -> DataFrame:
     used = edges.select(F.explode(F.array(F.struct(F.col("src").alias("node"), F.lit(0).alias("n")), F.struct(F.col("dst").alias("node"), F.lit(1).alias("n")))).alias("end"))
     used = used.groupBy("end.node").agg(F.sum("end.n").alias("n_links"), (F.min("end.n") == 0).alias("article"))
     titles = ScratchTable(used.join(number_nodes(edges), "node"), "titles").rows
-    keys = ScratchTable(title_keys(titles), "title_keys")
-    broken = keys.rows.where("not article").drop("article")
-    articles = keys.rows.where("article").drop("article").withColumnRenamed("id", "candidate")
-    pairs = broken.join(articles, list(KEY)).select("id", "candidate")
+    broken = title_keys(titles.where("not article")).drop("article")
+    articles = title_keys(titles.where("article")).drop("article").withColumnRenamed("id", "candidate")
+    # a title has many keys, so the size of the titles must not suggest a broadcast
+    pairs = broken.join(articles.hint("merge"), list(SUMS)).select("id", "candidate")
     liked = titles.select(F.col("id").alias("candidate"), F.col("n_links").alias("links_in"))
     # numbers follow the order of titles
     best = F.min(F.struct((-F.col("links_in")).alias("less"), "candidate"))
     found = pairs.join(liked, "candidate").groupBy("id").agg(F.count("*").alias("n_candidates"), best.alias("best"))
     found = ScratchTable(found.select("id", "n_candidates", "best.candidate"), "repairs").rows
-    keys.remove()
     names = titles.select(F.col("id").alias("candidate"), F.col("node").alias("suggestion"))
     return found.join(titles, "id").join(names, "candidate").select("node", "n_links", "n_candidates", "suggestion")

@@ -130,3 +130,13 @@ def test_link_repairs(spark):
     got = {r.node: (r.n_links, r.n_candidates, r.suggestion) for r in link_repairs(frame).collect()}
     assert got == expected and len(got) > 10
     assert link_repairs(frame.limit(0)).collect() == []
+
+
+def test_title_keys_are_two_numbers(spark):
+    from linkrank.operators.misspelt import title_keys
+
+    titles = spark.createDataFrame([(0, "abc", True), (1, "abd", False), (2, "xyz", False)], "id long, node string, article boolean")
+    keys = title_keys(titles)
+    assert dict(keys.dtypes) == {"id": "bigint", "article": "boolean", "first": "bigint", "second": "bigint"}
+    of = {i: {(r.first, r.second) for r in keys.collect() if r.id == i} for i in range(3)}
+    assert len(of[0] & of[1]) == 1 and not of[0] & of[2]
