@@ -1,11 +1,11 @@
 """Strongly connected components and the bow tie around the greatest.
 
-The component of a well linked node is found first, as what it reaches and is
-reached from; in a web graph that is most of the graph.  What is left loses all
-nodes that cannot lie on a cycle and has its plain paths shortened, over and
-over.  Where neither changes anything, every node takes the least id that
-reaches it as its colour, and what reaches the colour's own node within the
-colour is a component.
+The links lose all nodes that cannot lie on a cycle and have their plain paths
+shortened, over and over.  Where that changes little, every node takes the
+colour of the best linked node that reaches it, and what reaches the colour's
+own node within the colour is a component.  Best linked nodes mostly lie in the
+great components, so all of these are found at once, however many there are.
+Each component then counts as one node, and the core's neighbours are searched.
 """
 
 from __future__ import annotations
@@ -13,10 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.graph import node_ids
+from linkrank.operators.numbering import number_nodes, numbered_links
 from linkrank.operators.reach import Shortened, plain_links, spread
 from linkrank.workspace import ScratchTable
 
+#: A colour holds its node's number in so many bits, and above them its number of links, up to this one.
+NUMBER_BITS, MOST_LINKED = 42, (1 << 20) - 1
+
+#: Colours are given when shortening leaves more than this share of the links.
+STILL_LARGE = 0.9
+
 
 def _named(frame: DataFrame, **names: str) -> DataFrame:
     """``frame`` with only the columns named, each under its new name."""
@@ -35,14 +41,21 @@ def _within(links: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _coloured(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Components of the nodes that gave their id as a colour, and the links left among others."""
-    links = links.withColumn("length", F.lit(0))
+    """Components of the nodes that gave their own colour, and the links left among others."""
+    links = links.select("src", "dst", F.lit(0).alias("length"))
     same = lambda value, length: value
-    own = node_ids(links).withColumn("value", F.col("node"))
-    colours = ScratchTable(spread(links, own, same), "colours").rows
-    back = _named(_within(links, colours), src="dst", dst="src").withColumn("length", F.lit(0))
-    found = ScratchTable(spread(back, colours.where("node = value"), same), "components").rows
-    left = _within(links, colours)
+    count = lambda side: links.groupBy(F.col(side).alias("node")).agg(F.count("*").alias(side))
+    linked = F.least("src", "dst", F.lit(MOST_LINKED))
+    # less than zero, so never a node's number, and the less the better linked the node is
+    own = ScratchTable(count("src").join(count("dst"), "node").select("node", (F.col("node") - F.shiftleft(linked, NUMBER_BITS)).alias("value")), "own").rows
+    # a node with a better colour right before it need not send its own: the better one reaches all that it does
+    before = links.join(_named(own, src="node", value="value"), "src").groupBy(F.col("dst").alias("node")).agg(F.min("value").alias("better"))
+    first = own.join(before, "node", "left").where("better is null or better > value").select("node", "value")
+    colours = ScratchTable(spread(links, first, same), "colours").rows
+    inside = ScratchTable(_within(links, colours), "links").rows
+    back = inside.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(0).alias("length"))
+    found = ScratchTable(spread(back, colours.join(own, ["node", "value"], "left_semi"), same), "components").rows
+    left = inside
     for side in ("src", "dst"):
         left = left.join(_named(found, **{side: "node"}), side, "left_anti")
     return found, left.select("src", "dst")
@@ -51,7 +64,7 @@ def _coloured(links: DataFrame) -> tuple[DataFrame, DataFrame]:
 def cyclic_components(links: DataFrame) -> DataFrame:
     """``node, value``: one value for each component of more than one node, for all of its nodes.
 
-    ``links`` are distinct and without self-loops.
+    ``links`` are distinct, between numbered nodes and without self-loops.
     """
     found = [links.select(F.col("src").alias("node"), F.col("src").alias("value")).limit(0)]
     shortened: list[DataFrame] = []
@@ -64,7 +77,7 @@ def cyclic_components(links: DataFrame) -> DataFrame:
             found.append(_named(short.rings, node="node", value="least"))
         smaller = ScratchTable(plain_links(short.links), "links")
         left = smaller.rows.count()
-        if left == n:
+        if left > n * STILL_LARGE:
             components, others = _coloured(smaller.rows)
             found.append(components)
             smaller = ScratchTable(others, "links")
@@ -92,36 +105,33 @@ def bow_tie(edges: DataFrame) -> DataFrame:
     it) or ``other``.  Repeated links and self-loops of ``edges (src, dst)``
     change nothing; links without a source or target are none.
     """
-    nodes = ScratchTable(node_ids(edges), "nodes").rows
-    links = ScratchTable(plain_links(edges), "links").rows
-    degrees = lambda side: links.groupBy(F.col(side).alias("node")).agg(F.count("*").alias(side))
-    pivot = degrees("src").join(degrees("dst"), "node").orderBy(F.desc(F.least("src", "dst")), "node").select("node").first()
-    if pivot is None:  # no node has links both in and out, so there is no cycle
-        values = links.select(F.col("src").alias("node"), F.col("src").alias("value")).limit(0)
-        around = None
-    else:
-        around = ScratchTable(_around(links, nodes, pivot.node), "around").rows
-        core = around.where("after and before").select("node", F.lit(pivot.node).alias("value"))
-        side = around.select("node", F.concat(F.col("after").cast("string"), F.col("before").cast("string")).alias("value"))
-        rest = _within(links, side)
-        rest = rest.join(_named(core, src="node"), "src", "left_anti").select("src", "dst")
-        values = cyclic_components(rest).unionByName(core)
-    known = nodes.join(values, "node", "left").withColumn("value", F.coalesce("value", "node"))
-    known = ScratchTable(known, "components").rows
-    components = known.groupBy("value").agg(F.min("node").alias("component"), F.count("*").alias("n"))
-    greatest = components.orderBy(F.desc("n"), "component").first()
-    if greatest is None:
+    nodes = number_nodes(edges)
+    links = ScratchTable(_named(numbered_links(edges, nodes).where("src_id <> dst_id"), src="src_id", dst="dst_id"), "links").rows
+    values = _named(cyclic_components(links), id="node", value="value")
+    known = ScratchTable(nodes.join(values, "id", "left").select("node", "id", F.coalesce("value", "id").alias("value")), "components").rows
+    components = known.groupBy("value").agg(F.min("id").alias("id"), F.count("*").alias("n")).join(_named(nodes, id="id", component="node"), "id")
+    components = ScratchTable(components, "components").rows
+    core = components.orderBy(F.desc("n"), "id").first()
+    if core is None:
         return nodes.select("node", F.col("node").alias("component"), F.lit("core").alias("region"))
-    if around is None or greatest.value != pivot.node:
-        around = _around(links, nodes, greatest.component)
-    region = F.when(F.col("after") & F.col("before"), "core").when(F.col("before"), "in").when(F.col("after"), "out").otherwise("other")
-    return known.join(components, "value").join(around, "node").select("node", "component", region.alias("region"))
+    around = _around(_between(links, known), components.where(F.col("value") == core.value).select(F.col("value").alias("node")))
+    region = F.when(F.col("before"), "in").when(F.col("after"), "out").otherwise("other").alias("region")
+    others = components.join(around, "value", "left").select("value", "component", region)
+    # the core may hold nearly all nodes, too many for one task of a join
+    in_core = F.col("value") == core.value
+    others = known.where(~in_core).join(others, "value").select("node", "component", "region")
+    return known.where(in_core).select("node", F.lit(core.component).alias("component"), F.lit("core").alias("region")).unionByName(others)
+
+
+def _between(links: DataFrame, known: DataFrame) -> DataFrame:
+    """Links between components, each as one node named by its ``value``."""
+    ends = links.join(_named(known, src="id", one="value"), "src").join(_named(known, dst="id", other="value"), "dst")
+    return ScratchTable(plain_links(_named(ends, src="one", dst="other")), "links").rows
 
 
-def _around(links: DataFrame, nodes: DataFrame, node: str) -> DataFrame:
-    """For every node whether it comes ``after`` the given one on some path, and whether ``before`` it."""
-    seed = nodes.where(F.col("node") == node)
+def _around(links: DataFrame, seed: DataFrame) -> DataFrame:
+    """For every node that the seed reaches or is reached from whether it comes ``after`` it, and whether ``before``."""
     short = Shortened(links, keep=seed)
-    after = short.distances(seed).select("node", F.lit(True).alias("after"))
-    before = short.distances(seed, backwards=True).select("node", F.lit(True).alias("before"))
-    return nodes.join(after, "node", "left").join(before, "node", "left").fillna(False, ["after", "before"])
+    after = short.distances(seed).select(F.col("node").alias("value"), F.lit(True).alias("after"))
+    before = short.distances(seed, backwards=True).select(F.col("node").alias("value"), F.lit(True).alias("before"))
+    return after.join(before, "value", "full")
