@@ -1,11 +1,16 @@
 """Strongly connected components and the bow tie around the greatest.
 
-The links lose all nodes that cannot lie on a cycle and have their plain paths
+The best linked node comes first, as it mostly lies in the greatest component:
+what it reaches and what reaches it are searched once, and nodes in both are its
+component.  Only links between other nodes on the same side of it are left.
+
+These lose all nodes that cannot lie on a cycle and have their plain paths
 shortened, over and over.  Where that changes little, every node takes the
 colour of the best linked node that reaches it, and what reaches the colour's
 own node within the colour is a component.  Best linked nodes mostly lie in the
 great components, so all of these are found at once, however many there are.
-Each component then counts as one node, and the core's neighbours are searched.
+Where another component proves to be the greatest, each component counts as one
+node, and the core's neighbours are searched.
 """
 
 from __future__ import annotations
@@ -107,22 +112,49 @@ def bow_tie(edges: DataFrame) -> DataFrame:
     """
     nodes = number_nodes(edges)
     links = ScratchTable(_named(numbered_links(edges, nodes).where("src_id <> dst_id"), src="src_id", dst="dst_id"), "links").rows
-    values = _named(cyclic_components(links), id="node", value="value")
-    known = ScratchTable(nodes.join(values, "id", "left").select("node", "id", F.coalesce("value", "id").alias("value")), "components").rows
-    components = known.groupBy("value").agg(F.min("id").alias("id"), F.count("*").alias("n")).join(_named(nodes, id="id", component="node"), "id")
-    components = ScratchTable(components, "components").rows
+    first = best_linked(links)
+    around = _around(links, edges.sparkSession.range(first, first + 1).select(F.col("id").alias("node")))
+    sides = ScratchTable(nodes.join(_named(around, id="value", after="after", before="before"), "id", "left"), "sides").rows
+    with_first = F.col("after") & F.col("before")
+    values = _named(cyclic_components(apart_from_first(links, sides)), id="node", value="value")
+    rest = sides.where(~F.coalesce(with_first, F.lit(False))).join(values, "id", "left").withColumn("value", F.coalesce("value", "id"))
+    known = sides.where(with_first).withColumn("value", F.lit(first)).unionByName(rest.select("id", "node", "after", "before", "value"))
+    known = ScratchTable(known, "components").rows
+    components = known.groupBy("value").agg(F.min("id").alias("id"), F.count("*").alias("n"), F.first("after").alias("after"), F.first("before").alias("before"))
+    components = ScratchTable(components.join(_named(nodes, id="id", component="node"), "id"), "components").rows
     core = components.orderBy(F.desc("n"), "id").first()
     if core is None:
         return nodes.select("node", F.col("node").alias("component"), F.lit("core").alias("region"))
-    around = _around(_between(links, known), components.where(F.col("value") == core.value).select(F.col("value").alias("node")))
+    if core.value != first:
+        around = _around(_between(links, known), components.where(F.col("value") == core.value).select(F.col("value").alias("node")))
+        components = components.drop("after", "before").join(around, "value", "left")
     region = F.when(F.col("before"), "in").when(F.col("after"), "out").otherwise("other").alias("region")
-    others = components.join(around, "value", "left").select("value", "component", region)
+    others = components.select("value", "component", region)
     # the core may hold nearly all nodes, too many for one task of a join
     in_core = F.col("value") == core.value
-    others = known.where(~in_core).join(others, "value").select("node", "component", "region")
+    others = known.where(~in_core).select("node", "value").join(others, "value").select("node", "component", "region")
     return known.where(in_core).select("node", F.lit(core.component).alias("component"), F.lit("core").alias("region")).unionByName(others)
 
 
+def best_linked(links: DataFrame) -> int:
+    """The node with the most links in and out, whichever are fewer; -1 if none has both."""
+    count = lambda side: links.groupBy(F.col(side).alias("node")).agg(F.count("*").alias(side))
+    best = count("src").join(count("dst"), "node").orderBy(F.least("src", "dst").desc(), "node").first()
+    return best.node if best else -1
+
+
+def apart_from_first(links: DataFrame, sides: DataFrame) -> DataFrame:
+    """Links that may lie in a component other than that of the first node searched from.
+
+    ``sides`` has ``id, after, before``.  The nodes of one component lie on the
+    same side of the first node, and those on both sides are its own component.
+    """
+    side = F.when(F.col("after") & F.col("before"), 3).when(F.col("after"), 2).when(F.col("before"), 1).otherwise(0)
+    others = ScratchTable(sides.select("id", side.alias("side")).where("side < 3"), "others").rows
+    ends = links.join(_named(others, src="id", one="side"), "src").join(_named(others, dst="id", other="side"), "dst")
+    return ScratchTable(ends.where("one = other").select("src", "dst"), "links").rows
+
+
 def _between(links: DataFrame, known: DataFrame) -> DataFrame:
     """Links between components, each as one node named by its ``value``."""
     ends = links.join(_named(known, src="id", one="value"), "src").join(_named(known, dst="id", other="value"), "dst")

@@ -60,7 +60,8 @@ def spread(links: DataFrame, start: DataFrame, step: Callable[[Column, Column],
     path = scratch_path(spark, "reached")
     schema = start.select("node", "value").schema
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = cache_links(copartition(links, "src", partitions=partitions), "memory_and_disk")
+    # sorted once, as otherwise each round's join would sort all links anew
+    placed = cache_links(copartition(links, "src", partitions=partitions).sortWithinPartitions("src"), "memory_and_disk")
     try:
         start.groupBy("node").agg(F.min("value").alias("value")).write.parquet(f"{path}/round=0")
         for at in range(1, 1 << 62):

@@ -120,3 +120,15 @@ def test_follow(spark):
     assert {(got[x].end, got[x].hops) for x in ("r1", "r2", "r3", "to ring", "self")} == {(None, None)}
     assert {got[x].least for x in ("r1", "r2", "r3")} == {"r1"}
     assert follow(spark.createDataFrame([], "node string, next string")).where(F.lit(True)).collect() == []
+
+
+def test_bow_tie_leaves_only_links_apart_from_the_best_linked_node(spark):
+    from linkrank.operators.bow_tie import apart_from_first, best_linked
+
+    links = spark.createDataFrame([(1, 2), (2, 1), (1, 3), (3, 1), (3, 4), (4, 5), (5, 4), (6, 1), (7, 8)], "src long, dst long")
+    assert best_linked(links) == 1
+    assert best_linked(links.where("src = 7")) == -1
+    both, after, before, neither = (True, True), (True, None), (None, True), (None, None)
+    sides = [(1, *both), (2, *both), (3, *both), (4, *after), (5, *after), (6, *before), (7, *neither), (8, *neither)]
+    left = apart_from_first(links, spark.createDataFrame(sides, "id long, after boolean, before boolean"))
+    assert sorted(map(tuple, left.collect())) == [(4, 5), (5, 4), (7, 8)]
