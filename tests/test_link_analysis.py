@@ -77,6 +77,19 @@ def test_communities_are_as_good_as_the_sequential_ones(spark):
     assert [tuple(r) for r in communities(loops).collect()] == [("alone", "alone")]
 
 
+def test_only_nodes_that_may_move_compare_communities(spark):
+    from linkrank.operators.communities import may_move, near_communities
+
+    # every node links with all others and is a community of its own
+    links = spark.createDataFrame([(a, b, 1) for a in range(20) for b in range(20) if a != b], "src long, dst long, weight long")
+    nodes = spark.createDataFrame([(n, 19, 0, n, 0) for n in range(20)], "node long, degree long, inner long, community long, turn int")
+    moving = {r.node for r in nodes.where(may_move()).collect()}
+    assert 0 < len(moving) < 20
+    expected = {(n, c, int(n != c), 19) for n in range(20) for c in range(20) if n == c or n in moving}
+    got = near_communities(links, nodes).collect()
+    assert len(got) == len(expected) and set(map(tuple, got)) == expected
+
+
 @pytest.mark.parametrize("together", [1_000_000, 3])
 def test_hubs_and_authorities(spark, together):
     rng = random.Random(together)
